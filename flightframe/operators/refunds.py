@@ -91,21 +91,27 @@ def refundable_flights(t: Tables, tiers=DEFAULT_TIERS) -> DataFrame:
                                         F.col("rate").cast("double").alias("rate"))
 
 
-def _class_revenue(t: Tables) -> DataFrame:
+def class_revenue(t: Tables) -> DataFrame:
+    """(flight_id, seat_class) -> fares paid, summed exactly.  Bookings are reduced
+    to one row per cabin before any join."""
     return (t.booking.groupBy("flight_id", "seat_class")
             .agg(F.sum(F.col("price").cast("long")).cast("decimal(30,0)").alias("paid")))
 
 
 def flight_refunds(t: Tables, tiers=DEFAULT_TIERS) -> DataFrame:
     """Refund per refundable flight and booked seat class: rate times the fares paid."""
-    return (_refundable(t, tiers).join(_class_revenue(t), "flight_id")
+    return (_refundable(t, tiers).join(class_revenue(t), "flight_id")
             .select("flight_id", F.date_format("arrived_at", "yyyy").alias("year"), "seat_class",
                     (F.col("rate") * F.col("paid")).cast("double").alias("refund")))
 
 
-def delay_refunds(t: Tables, tiers=DEFAULT_TIERS) -> DataFrame:
-    """Total refunds per airline, year of actual arrival and seat class."""
-    owed = (_refundable(t, tiers).join(_class_revenue(t), "flight_id")
+def delay_refunds(t: Tables, tiers=DEFAULT_TIERS, revenue: DataFrame | None = None) -> DataFrame:
+    """Total refunds per airline, year of actual arrival and seat class.
+
+    ``revenue`` may supply :func:`class_revenue` precomputed (e.g. once for a
+    stream that recomputes refunds as events arrive)."""
+    rev = class_revenue(t) if revenue is None else revenue
+    owed = (_refundable(t, tiers).join(rev, "flight_id")
             .select("airline", F.date_format("arrived_at", "yyyy").alias("year"), "seat_class",
                     (F.col("rate") * F.col("paid")).alias("owed")))
     totals = owed.groupBy("airline", "year", "seat_class").agg(F.sum("owed").alias("refund"))

@@ -200,3 +200,64 @@ def upgrade_counts(spark, path):
 
 def apply_upgrades(spark, path):
     return upgrades.apply_upgrades(_t(spark, path, *_UPGRADE_TABLES))
+
+
+# -- checks and statistics ------------------------------------------------------------------
+def validate_air_travel_tables(spark, path):
+    from flightframe.operators.quality import validate_air_travel_tables as run
+    from flightframe.session import output_root
+    from flightframe.sources.store import input_fingerprint, publish, read_published
+    t = _t(spark, path, "passenger", "plane", "flight", "airport", "departure", "arrival",
+           "price", "booking", "booking_requests")
+    version = input_fingerprint(spark, [f"{path}/{n}.parquet" for n in t.names()])
+    root = output_root(spark)
+    publish(run(t), root, "validation_report", version)
+    return read_published(spark, root, "validation_report", version)
+
+
+def duplicate_seat_check(spark, path):
+    from flightframe.operators.quality import duplicate_seat_check as run
+    return run(_t(spark, path, "booking"))
+
+
+def top_routes_by_bookings(spark, path):
+    from flightframe.operators.insights import top_routes_by_bookings as run
+    return run(_t(spark, path, "booking", "flight"))
+
+
+def approx_distinct_passengers_per_airline(spark, path):
+    from flightframe.operators.insights import approx_distinct_passengers_per_airline as run
+    return run(_t(spark, path, "booking", "flight"))
+
+
+def approx_delay_quantiles(spark, path):
+    from flightframe.operators.insights import approx_delay_quantiles as run
+    return run(_t(spark, path, "departure", "flight"))
+
+
+# -- publishing jobs --------------------------------------------------------------------------
+def _run_version(spark, path, names, job):
+    from flightframe.sources.store import input_fingerprint
+    return job + "-" + input_fingerprint(spark, [f"{path}/{n}.parquet" for n in names])
+
+
+def report_tables_refresh(spark, path):
+    from flightframe.plans.batch import report_tables_refresh as run
+    from flightframe.session import output_root
+    names = ("passenger", "airline", "airport", "plane", "flight", "departure", "arrival", "booking")
+    return run(_t(spark, path, *names), output_root(spark),
+               _run_version(spark, path, names, "reports"))
+
+
+def booking_batch_run(spark, path):
+    from flightframe.plans.batch import booking_batch_run as run
+    from flightframe.session import output_root
+    return run(_t(spark, path, *_BOOKING_TABLES), output_root(spark),
+               _run_version(spark, path, _BOOKING_TABLES, "booking"))
+
+
+def upgrade_batch_run(spark, path):
+    from flightframe.plans.batch import upgrade_batch_run as run
+    from flightframe.session import output_root
+    return run(_t(spark, path, *_UPGRADE_TABLES), output_root(spark),
+               _run_version(spark, path, _UPGRADE_TABLES, "upgrade"))
