@@ -261,3 +261,38 @@ def upgrade_batch_run(spark, path):
     from flightframe.session import output_root
     return run(_t(spark, path, *_UPGRADE_TABLES), output_root(spark),
                _run_version(spark, path, _UPGRADE_TABLES, "upgrade"))
+
+
+# -- delay risk -------------------------------------------------------------------------------
+_RISK_TABLES = ("flight", "plane", "airport", "departure")
+
+
+def delay_risk_scores(spark, path):
+    """Train the delay-risk model, save it, and publish the scores."""
+    from flightframe.operators import risk
+    from flightframe.session import output_root
+    from pyspark.ml import PipelineModel
+    from flightframe.sources.store import exists, publish, read_published
+    t = _t(spark, path, *_RISK_TABLES)
+    version = _run_version(spark, path, _RISK_TABLES, "risk")
+    root = output_root(spark)
+    model_path = f"{root}/models/delay_risk/{version}"
+    model = None
+    if exists(spark, f"{model_path}/stages"):
+        try:
+            model = PipelineModel.load(model_path)
+        except Exception:
+            model = None
+    if model is None:
+        model = risk.train_delay_risk(t)
+        model.write().overwrite().save(model_path)
+    publish(risk.delay_risk_scores(t, model), root, "delay_risk_scores", version)
+    return read_published(spark, root, "delay_risk_scores", version)
+
+
+def refund_exposure_forecast(spark, path):
+    from flightframe.operators import risk
+    names = _RISK_TABLES + ("booking", "airline")
+    t = _t(spark, path, *names)
+    scores = delay_risk_scores(spark, path)
+    return risk.refund_exposure_forecast(t, scores)
