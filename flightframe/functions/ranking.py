@@ -17,16 +17,22 @@ from pyspark.sql import functions as F
 def bucketed_row_number(df: DataFrame, keys: list[str], time_col: str, tie_col: str,
                         out: str = "rank", unit: str = "minute") -> DataFrame:
     """Add ``out``: the 1-based rank of each row within ``keys`` by
-    (``time_col``, ``tie_col``).  ``keys`` may be empty for a global rank."""
+    (``time_col``, ``tie_col``).  ``keys`` may be empty for a global rank, and may
+    hold NULLs (NULL keys form their own group)."""
     bkt = "_rank_bucket"
     d = df.withColumn(bkt, F.date_trunc(unit, F.col(time_col)))
     local = Window.partitionBy(*keys, bkt).orderBy(F.col(time_col), F.col(tie_col))
     d = d.withColumn("_rank_local", F.row_number().over(local))
-    counts = d.groupBy(*keys, bkt).agg(F.count(F.lit(1)).alias("_rank_n"))
+    # Bucket sizes come from the ranked rows themselves (the largest local rank), so
+    # the input is read once; the per-bucket table is small.
+    counts = d.groupBy(*keys, bkt).agg(F.max("_rank_local").alias("_rank_n"))
     before = (Window.partitionBy(*keys).orderBy(bkt)
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*keys, bkt,
+    offsets = counts.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col(bkt).alias("_o_b"),
                             F.coalesce(F.sum("_rank_n").over(before), F.lit(0)).alias("_rank_off"))
-    return (d.join(offsets, [*keys, bkt])
+    cond = d[bkt] == offsets["_o_b"]
+    for k in keys:
+        cond = cond & d[k].eqNullSafe(offsets[f"_o_{k}"])
+    return (d.join(offsets, cond)
             .withColumn(out, (F.col("_rank_off") + F.col("_rank_local")).cast("long"))
-            .drop(bkt, "_rank_local", "_rank_off"))
+            .drop(bkt, "_rank_local", "_rank_off", "_o_b", *[f"_o_{k}" for k in keys]))

@@ -177,16 +177,18 @@ def _closure_sets(flights: DataFrame, sources: DataFrame, targets: DataFrame, ga
     Backward, symmetrically, only the latest take-off per airport matters.  Each
     round joins the flights to at most one row per airport."""
     def grow(seed, key_at, key_t, agg, cond):
-        current = seed.select("id")
+        seed_ids = seed.select("id")
+        current = seed_ids.distinct().checkpoint(eager=True)
+        size = current.count()
         for _ in range(max_steps):
             marks = (flights.join(current, "id").groupBy(F.col(key_at).alias("m_at"))
                      .agg(agg(key_t).alias("m_t")))
             nxt = (flights.join(F.broadcast(marks), cond(marks)).select("id")
-                   .unionByName(seed.select("id")).distinct())
-            nxt = nxt.checkpoint(eager=True)
-            if nxt.count() == current.count():
+                   .unionByName(seed_ids).distinct().checkpoint(eager=True))
+            new_size = nxt.count()
+            if new_size == size:
                 return nxt
-            current = nxt
+            current, size = nxt, new_size
         return current
 
     fwd = grow(sources, "inbound", "s_arv", F.min,
@@ -208,42 +210,45 @@ def airport_pair_min_flights(t: Tables, day=DEFAULT_DAY, min_layover_min: int =
     a flight is reachable from an origin within k+1 flights exactly when the
     earliest landing at its airport within k flights is ``gap`` before it leaves.
     That table has at most airports x airports rows, so each round joins the
-    candidate flights to a small broadcast side.  Candidates are first narrowed to
-    flights lying on some source-to-target itinerary."""
+    candidate flights to a small broadcast side, and the search stops when a round
+    improves no entry.  Candidates are first narrowed to flights lying on some
+    source-to-target itinerary."""
     gap = minutes(min_layover_min)
     d = F.lit(_day(day))
     flights = t.flight.select("id", "outbound", "inbound", "s_dep", "s_arv")
     sources = flights.filter(F.to_date("s_dep") == d)
     targets = flights.filter(F.to_date("s_arv") == d)
     keep = _closure_sets(flights, sources, targets, gap, max_steps)
-    cand = flights.join(keep, "id").withColumn("is_source", F.to_date("s_dep") == d) \
-        .withColumn("is_target", F.to_date("s_arv") == d)
-    cand = cand.checkpoint(eager=True)
+    cand = (flights.join(keep, "id").withColumn("is_source", F.to_date("s_dep") == d)
+            .withColumn("is_target", F.to_date("s_arv") == d).checkpoint(eager=True))
 
     level1 = cand.filter("is_source").select(F.col("outbound").alias("origin"), "id", "inbound",
                                             "s_arv", "is_target")
     reach = level1
     best = None
-    results = None
+    hits = []
     for k in range(1, max_steps + 1):
+        hits.append(reach.filter("is_target")
+                    .groupBy("origin", F.col("inbound").alias("destination"))
+                    .agg(F.min("s_arv").alias("earliest_arrival"))
+                    .withColumn("min_flights", F.lit(k)))
         earliest = (reach.groupBy("origin", F.col("inbound").alias("at"))
-                    .agg(F.min("s_arv").alias("e")))
-        earliest = earliest.checkpoint(eager=True)
-        hits = (reach.filter("is_target").groupBy("origin", F.col("inbound").alias("destination"))
-                .agg(F.min("s_arv").alias("earliest_arrival"))
-                .withColumn("min_flights", F.lit(k)))
-        results = hits if results is None else (
-            results.unionByName(hits).groupBy("origin", "destination")
-            .agg(F.min("min_flights").alias("min_flights"),
-                 F.min("earliest_arrival").alias("earliest_arrival")))
-        results = results.checkpoint(eager=True)
-        if best is not None and earliest.exceptAll(best).isEmpty():
-            break
+                    .agg(F.min("s_arv").alias("e")).checkpoint(eager=True))
+        if best is not None:
+            improved = earliest.join(best.withColumnRenamed("e", "prev"), ["origin", "at"], "left") \
+                .filter(F.col("prev").isNull() | (F.col("e") < F.col("prev")))
+            if improved.isEmpty():
+                break
         best = earliest
-        nxt = (cand.join(F.broadcast(earliest), (cand["outbound"] == earliest["at"])
-                         & (micros_between(earliest["e"], cand["s_dep"]) >= gap))
-               .select("origin", "id", "inbound", "s_arv", "is_target"))
-        reach = nxt.unionByName(level1).distinct()
-    return (results.filter(F.col("origin") != F.col("destination"))
-            .select("origin", "destination", F.col("min_flights").cast("int"),
-                    "earliest_arrival"))
+        reach = (cand.join(F.broadcast(earliest), (cand["outbound"] == earliest["at"])
+                           & (micros_between(earliest["e"], cand["s_dep"]) >= gap))
+                 .select("origin", "id", "inbound", "s_arv", "is_target")
+                 .unionByName(level1).distinct())
+    allh = hits[0]
+    for h in hits[1:]:
+        allh = allh.unionByName(h)
+    return (allh.filter(F.col("origin") != F.col("destination"))
+            .groupBy("origin", "destination")
+            .agg(F.min("min_flights").cast("int").alias("min_flights"),
+                 F.min("earliest_arrival").alias("earliest_arrival"))
+            .select("origin", "destination", "min_flights", "earliest_arrival"))

@@ -77,11 +77,19 @@ def classify_requests(t: Tables, requests: DataFrame | None = None) -> DataFrame
                     F.coalesce(F.col("booked"), F.lit(0)).cast("long").alias("booked"))
 
 
+def _ranked(t: Tables, requests, order_col: str) -> DataFrame:
+    """Every distinct request; valid ones carry ``position``, their place in the
+    cabin (bookings already there plus earlier valid requests).  Invalid requests
+    are ranked in a group of their own and their position is NULL."""
+    c = classify_requests(t, requests).withColumn("_valid", F.col("invalid").isNull())
+    ranked = bucketed_row_number(c, ["_valid", "flight_id", "seat_class"], order_col,
+                                 "request_id", out="_rn")
+    return ranked.withColumn(
+        "position", F.when(F.col("_valid"), F.col("booked") + F.col("_rn") - 1)).drop("_rn")
+
+
 def _ranked_valid(t: Tables, requests, order_col: str) -> DataFrame:
-    valid = classify_requests(t, requests).filter(F.col("invalid").isNull())
-    ranked = bucketed_row_number(valid, ["flight_id", "seat_class"], order_col, "request_id",
-                                 out="_rn")
-    return ranked.withColumn("position", F.col("booked") + F.col("_rn") - 1).drop("_rn")
+    return _ranked(t, requests, order_col).filter(F.col("_valid"))
 
 
 def cabin_request_positions(t: Tables, requests: DataFrame | None = None,
@@ -124,35 +132,30 @@ def book_seats(t: Tables, requests: DataFrame | None = None, layout: str = "dens
     order, the time of the request, the class fare and (when seated) a seat.
 
     ``order_col`` is the time that orders requests and dates the bookings
-    (``requested_at``, or ``received_at`` for requests decided as they arrive)."""
-    ranked = _ranked_valid(t, requests, order_col)
+    (``requested_at``, or ``received_at`` for requests decided as they arrive).
+
+    One pass: rank within cabins, decide, then rank the accepted requests for their
+    ids, each rank taken over all rows grouped by a flag, so the request table
+    flows through without being split and rejoined."""
     k, cap = F.col("position"), F.col("capacity")
-    status = (F.when(k < cap, "seated")
+    status = (F.when(~F.col("_valid"), F.col("invalid"))
+              .when(k < cap, "seated")
               .when((F.col("seat_class") == "economy") & (k < cap + ECONOMY_OVERBOOKING),
                     "overbooked")
               .otherwise("full"))
-    decided = ranked.withColumn("status", status)
-    accepted = bucketed_row_number(decided.filter(F.col("status").isin(*ACCEPTED_STATUSES)),
-                                   [], order_col, "request_id", out="_acc")
-    seated = F.col("status") == "seated"
+    decided = (_ranked(t, requests, order_col).withColumn("status", status)
+               .withColumn("_accepted", F.col("status").isin(*ACCEPTED_STATUSES)))
+    numbered = bucketed_row_number(decided, ["_accepted"], order_col, "request_id", out="_acc")
+    acc, seated = F.col("_accepted"), F.col("status") == "seated"
     start = cabin_start_row("seat_class", "capacity_first", "capacity_business", layout)
-    accepted = accepted.select(
-        "request_id", "status", (max_booking_id(t) + F.col("_acc")).alias("booking_id"),
-        "pass_id", "flight_id", F.col(order_col).alias("datetime"),
-        F.col("fare").cast("int").alias("price"), "seat_class",
+    return numbered.select(
+        "request_id", "status",
+        F.when(acc, max_booking_id(t) + F.col("_acc")).alias("booking_id"),
+        "pass_id", "flight_id",
+        F.when(acc, F.col(order_col)).cast("timestamp_ntz").alias("datetime"),
+        F.when(acc, F.col("fare")).cast("int").alias("price"), "seat_class",
         F.when(seated, seat_row(start, k, layout)).alias("row"),
         F.when(seated, seat_letter(k)).alias("letter"))
-    refused = (decided.filter(F.col("status") == "full").select("request_id", "status", *REQUEST_COLUMNS[1:4])
-               .unionByName(quarantine_bad_requests(t, requests)
-                            .select("request_id", F.col("reason").alias("status"),
-                                    *REQUEST_COLUMNS[1:4])))
-    refused = refused.select("request_id", "status", F.lit(None).cast("long").alias("booking_id"),
-                             "pass_id", "flight_id",
-                             F.lit(None).cast("timestamp_ntz").alias("datetime"),
-                             F.lit(None).cast("int").alias("price"), "seat_class",
-                             F.lit(None).cast("int").alias("row"),
-                             F.lit(None).cast("string").alias("letter"))
-    return accepted.unionByName(refused).select(*DECISION_COLUMNS)
 
 
 def book_seats_as_written(t: Tables, requests: DataFrame | None = None) -> DataFrame:
