@@ -13,11 +13,19 @@ from flightframe.sources.schemas import TABLE_SCHEMAS
 from flightframe.sources.store import SUCCESS, exists, list_names, _fs, _jpath
 
 
+MAX_FILES_CONF = "spark.flightframe.stream.maxFilesPerTrigger"
+
+
 def read_feed(spark: SparkSession, path: str, name: str,
               max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a feed with its declared schema.  ``<path>/<name>.parquet`` may be a
-    folder that files keep arriving in, or a single file in ``path``."""
+    folder that files keep arriving in, or a single file in ``path``.  Files are
+    taken oldest first; ``max_files_per_trigger`` (or the session setting
+    ``spark.flightframe.stream.maxFilesPerTrigger``) bounds each micro-batch."""
     location = f"{path.rstrip('/')}/{name}.parquet"
+    if max_files_per_trigger is None:
+        conf = spark.conf.get(MAX_FILES_CONF, None)
+        max_files_per_trigger = int(conf) if conf else None
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
