@@ -55,3 +55,23 @@ def approx_delay_quantiles(t: Tables) -> DataFrame:
     return (delays.groupBy("airline").agg(q.alias("q"))
             .select("airline", *[F.col("q")[i].cast("double").alias(name)
                                  for i, name in enumerate(("p50", "p90", "p99"))]))
+
+
+ON_TIME_MINUTES = 15
+
+
+def airline_punctuality(t: Tables) -> DataFrame:
+    """Per operating airline and month of scheduled departure (yyyy-MM): departed
+    flights, how many left within 15 minutes of schedule, that share, and the mean
+    departure delay in minutes.  Redelivered departure events count once."""
+    dep = event_times(t.departure, "departed_at")
+    f = (t.flight.select(F.col("id").alias("flight_id"), "airline", "s_dep").join(dep, "flight_id")
+         .select("airline", F.date_format("s_dep", "yyyy-MM").alias("month"),
+                 (micros_between("s_dep", "departed_at") / 60_000_000.0).alias("delay")))
+    return (f.groupBy("airline", "month")
+            .agg(F.count(F.lit(1)).cast("long").alias("departures"),
+                 F.count_if(F.col("delay") <= ON_TIME_MINUTES).cast("long").alias("on_time"),
+                 F.avg("delay").alias("avg_delay_min"))
+            .select("airline", "month", "departures", "on_time",
+                    (F.col("on_time") / F.col("departures")).alias("on_time_share"),
+                    "avg_delay_min"))

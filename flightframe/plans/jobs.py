@@ -296,3 +296,8 @@ def refund_exposure_forecast(spark, path):
     t = _t(spark, path, *names)
     scores = delay_risk_scores(spark, path)
     return risk.refund_exposure_forecast(t, scores)
+
+
+def airline_punctuality(spark, path):
+    from flightframe.operators.insights import airline_punctuality as run
+    return run(_t(spark, path, "departure", "flight"))
