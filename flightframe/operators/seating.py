@@ -53,9 +53,11 @@ def cabin_bookings(t: Tables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("booked"), F.max("row").alias("max_row")))
 
 
-def classify_requests(t: Tables, requests: DataFrame | None = None) -> DataFrame:
+def classify_requests(t: Tables, requests: DataFrame | None = None,
+                      cabin_counts: DataFrame | None = None) -> DataFrame:
     """Every distinct request with its refusal reason (``invalid``, NULL when valid),
-    the cabin's capacity, the fare and the bookings already in the cabin."""
+    the cabin's capacity, the fare and the bookings already in the cabin
+    (``cabin_counts`` may supply :func:`cabin_bookings` precomputed)."""
     r = distinct_requests(t.booking_requests if requests is None else requests)
     fl = known_flights(t).withColumn("_known_flight", F.lit(True))
     pr = t.price.select("flight_id", F.col("economy").alias("fare_economy"),
@@ -65,7 +67,8 @@ def classify_requests(t: Tables, requests: DataFrame | None = None) -> DataFrame
         .dropDuplicates(["pass_id"])
     j = (r.join(fl, "flight_id", "left").join(pr, "flight_id", "left")
          .join(ps, "pass_id", "left")
-         .join(cabin_bookings(t).drop("max_row"), ["flight_id", "seat_class"], "left"))
+         .join((cabin_bookings(t) if cabin_counts is None else cabin_counts)
+               .select("flight_id", "seat_class", "booked"), ["flight_id", "seat_class"], "left"))
     invalid = (F.when(~is_seat_class("seat_class"), "bad_class")
                .when(F.col("_known_flight").isNull(), "unknown_flight")
                .when(F.col("_priced").isNull(), "no_fare")
@@ -77,11 +80,11 @@ def classify_requests(t: Tables, requests: DataFrame | None = None) -> DataFrame
                     F.coalesce(F.col("booked"), F.lit(0)).cast("long").alias("booked"))
 
 
-def _ranked(t: Tables, requests, order_col: str) -> DataFrame:
+def _ranked(t: Tables, requests, order_col: str, cabin_counts=None) -> DataFrame:
     """Every distinct request; valid ones carry ``position``, their place in the
     cabin (bookings already there plus earlier valid requests).  Invalid requests
     are ranked in a group of their own and their position is NULL."""
-    c = classify_requests(t, requests).withColumn("_valid", F.col("invalid").isNull())
+    c = classify_requests(t, requests, cabin_counts).withColumn("_valid", F.col("invalid").isNull())
     ranked = bucketed_row_number(c, ["_valid", "flight_id", "seat_class"], order_col,
                                  "request_id", out="_rn")
     return ranked.withColumn(
@@ -124,7 +127,8 @@ def max_booking_id(t: Tables):
 
 
 def book_seats(t: Tables, requests: DataFrame | None = None, layout: str = "dense",
-               order_col: str = "requested_at") -> DataFrame:
+               order_col: str = "requested_at", cabin_counts: DataFrame | None = None,
+               last_id=None) -> DataFrame:
     """Decide every request: ``bad_class``, ``unknown_flight``, ``no_fare`` or
     ``unknown_passenger`` when it cannot be decided, else ``seated`` while the cabin
     has seats, ``overbooked`` for up to ten economy bookings beyond them, and
@@ -133,6 +137,8 @@ def book_seats(t: Tables, requests: DataFrame | None = None, layout: str = "dens
 
     ``order_col`` is the time that orders requests and dates the bookings
     (``requested_at``, or ``received_at`` for requests decided as they arrive).
+    ``cabin_counts`` and ``last_id`` (the largest booking id) may be supplied when
+    the caller keeps them up to date instead of rescanning the booking table.
 
     One pass: rank within cabins, decide, then rank the accepted requests for their
     ids, each rank taken over all rows grouped by a flag, so the request table
@@ -143,14 +149,15 @@ def book_seats(t: Tables, requests: DataFrame | None = None, layout: str = "dens
               .when((F.col("seat_class") == "economy") & (k < cap + ECONOMY_OVERBOOKING),
                     "overbooked")
               .otherwise("full"))
-    decided = (_ranked(t, requests, order_col).withColumn("status", status)
+    decided = (_ranked(t, requests, order_col, cabin_counts).withColumn("status", status)
                .withColumn("_accepted", F.col("status").isin(*ACCEPTED_STATUSES)))
     numbered = bucketed_row_number(decided, ["_accepted"], order_col, "request_id", out="_acc")
     acc, seated = F.col("_accepted"), F.col("status") == "seated"
     start = cabin_start_row("seat_class", "capacity_first", "capacity_business", layout)
     return numbered.select(
         "request_id", "status",
-        F.when(acc, max_booking_id(t) + F.col("_acc")).alias("booking_id"),
+        F.when(acc, (max_booking_id(t) if last_id is None else last_id) + F.col("_acc"))
+        .alias("booking_id"),
         "pass_id", "flight_id",
         F.when(acc, F.col(order_col)).cast("timestamp_ntz").alias("datetime"),
         F.when(acc, F.col("fare")).cast("int").alias("price"), "seat_class",

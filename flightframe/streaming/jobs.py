@@ -227,23 +227,36 @@ def streaming_book_seats(spark: SparkSession, path: str) -> DataFrame:
 
     Each batch sees the booking snapshot plus everything accepted by earlier
     batches, skips request ids decided before (client retries), and ranks its own
-    requests by (received_at, request_id).  Decisions and appended bookings of a
-    batch are written to that batch's own folder, rewritten whole on a replay, so
-    no request is ever decided or booked twice."""
+    requests by (received_at, request_id).  Decisions (whose accepted rows are the
+    appended bookings) are written to the batch's own folder, rewritten whole on a
+    replay, so no request is ever decided or booked twice.  The snapshot's cabin
+    counts and largest id are computed once per run; a batch adds only what
+    earlier batches accepted."""
     out, ck = stream_dirs(spark, "streaming_book_seats", path)
     t = load_tables(spark, path, ["flight", "plane", "price", "passenger", "booking"])
-    decisions_schema = _decision_schema()
-    decided = UpsertLog(out, "decisions", ["request_id"], decisions_schema)
+    version = input_fingerprint(spark, [f"{path}/booking.parquet"])
+    publish(seating.cabin_bookings(t).select("flight_id", "seat_class", "booked"),
+            out, "snapshot_cabins", version)
+    publish(t.booking.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("last_id")),
+            out, "snapshot_last_id", version)
+    base_cabins = read_published(spark, out, "snapshot_cabins", version)
+    base_last = read_published(spark, out, "snapshot_last_id", version)
+    decided = UpsertLog(out, "decisions", ["request_id"], _decision_schema())
 
     def decide(batch: DataFrame, epoch_id: int) -> None:
         before = decided.read(spark, below=epoch_id)
-        appended = (before.filter(F.col("status").isin(*seating.ACCEPTED_STATUSES))
-                    .select(F.col("booking_id").alias("id"), *BOOKING_SCHEMA.names[1:]))
+        appended = before.filter(F.col("status").isin(*seating.ACCEPTED_STATUSES))
+        cabins = (base_cabins.unionByName(
+            appended.groupBy("flight_id", "seat_class").agg(F.count(F.lit(1)).alias("booked")))
+            .groupBy("flight_id", "seat_class").agg(F.sum("booked").alias("booked")))
+        last_id = (base_last.select(F.col("last_id").alias("id"))
+                   .unionByName(appended.select(F.col("booking_id").alias("id")))
+                   .agg(F.max("id"))).scalar()
         fresh = seating.distinct_requests(batch).join(before.select("request_id"), "request_id",
-                                                      "left_anti")
-        fresh = fresh.cache()
-        tt = t.with_tables(booking=t.booking.unionByName(appended), booking_requests=fresh)
-        decided.write(seating.book_seats(tt, fresh, order_col="received_at"), epoch_id)
+                                                      "left_anti").cache()
+        tt = t.with_tables(booking_requests=fresh)
+        decided.write(seating.book_seats(tt, fresh, order_col="received_at", cabin_counts=cabins,
+                                         last_id=last_id), epoch_id)
         fresh.unpersist()
 
     run_available(read_feed(spark, path, "booking_requests").writeStream
