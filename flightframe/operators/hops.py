@@ -174,30 +174,33 @@ def _closure_sets(flights: DataFrame, sources: DataFrame, targets: DataFrame, ga
 
     Forward: a flight is reachable once some reachable flight lands at its airport
     ``gap`` before it leaves, so only the earliest landing per airport matters.
-    Backward, symmetrically, only the latest take-off per airport matters.  Each
-    round joins the flights to at most one row per airport."""
-    def grow(seed, key_at, key_t, agg, cond):
-        seed_ids = seed.select("id")
-        current = seed_ids.distinct().checkpoint(eager=True)
-        size = current.count()
-        for _ in range(max_steps):
-            marks = (flights.join(current, "id").groupBy(F.col(key_at).alias("m_at"))
-                     .agg(agg(key_t).alias("m_t")))
-            nxt = (flights.join(F.broadcast(marks), cond(marks)).select("id")
-                   .unionByName(seed_ids).distinct().checkpoint(eager=True))
-            new_size = nxt.count()
-            if new_size == size:
-                return nxt
-            current, size = nxt, new_size
-        return current
-
-    fwd = grow(sources, "inbound", "s_arv", F.min,
-               lambda m: (flights["outbound"] == m["m_at"])
-               & (micros_between(m["m_t"], flights["s_dep"]) >= gap))
-    bwd = grow(targets, "outbound", "s_dep", F.max,
-               lambda m: (flights["inbound"] == m["m_at"])
-               & (micros_between(flights["s_arv"], m["m_t"]) >= gap))
-    return fwd.join(bwd, "id")
+    Backward, symmetrically, only the latest take-off per airport matters.  Both
+    searches advance together, one round per Spark job, and each round joins the
+    flights to at most one row per airport and direction."""
+    seeds = (sources.select("id", F.lit("f").alias("dir"))
+             .unionByName(targets.select("id", F.lit("b").alias("dir"))))
+    current = seeds.distinct().checkpoint(eager=True)
+    size = current.count()
+    for _ in range(max_steps):
+        reached = flights.join(current, "id")
+        fwd = (reached.filter(F.col("dir") == "f").groupBy(F.col("inbound").alias("m_at"))
+               .agg(F.min("s_arv").alias("m_t")))
+        bwd = (reached.filter(F.col("dir") == "b").groupBy(F.col("outbound").alias("m_at"))
+               .agg(F.max("s_dep").alias("m_t")))
+        grow_f = flights.join(F.broadcast(fwd), (flights["outbound"] == fwd["m_at"])
+                              & (micros_between(fwd["m_t"], flights["s_dep"]) >= gap))
+        grow_b = flights.join(F.broadcast(bwd), (flights["inbound"] == bwd["m_at"])
+                              & (micros_between(flights["s_arv"], bwd["m_t"]) >= gap))
+        nxt = (grow_f.select("id", F.lit("f").alias("dir"))
+               .unionByName(grow_b.select("id", F.lit("b").alias("dir")))
+               .unionByName(seeds).distinct().checkpoint(eager=True))
+        new_size = nxt.count()
+        current = nxt
+        if new_size == size:
+            break
+        size = new_size
+    both = current.groupBy("id").agg(F.count_distinct("dir").alias("n"))
+    return both.filter(F.col("n") == 2).select("id")
 
 
 def airport_pair_min_flights(t: Tables, day=DEFAULT_DAY, min_layover_min: int = 30,
