@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightframe.operators import (flights, hops, passengers, refunds, routes, seating, upgrades,
                                    utilization)
+from flightframe.sources.schemas import BOOKING_SCHEMA, REPORT_SCHEMAS
 from flightframe.sources.tables import load_tables, table_row_counts
 
 
@@ -19,6 +20,21 @@ def _t(spark: SparkSession, path: str, *names: str):
     return load_tables(spark, path, names)
 
 
+def _written(spark: SparkSession, path: str, names, table: str, df: DataFrame,
+             schema=None) -> DataFrame:
+    """Publish ``df`` as the current version of ``table`` under the output root
+    (typed to ``schema`` when given), replacing the previous version whole, and
+    return the published table.  The version is named by the inputs, so rerunning
+    on unchanged inputs reuses it."""
+    from flightframe.plans.batch import typed
+    from flightframe.session import output_root
+    from flightframe.sources.store import input_fingerprint, publish, read_published
+    version = table + "-" + input_fingerprint(spark, [f"{path}/{n}.parquet" for n in names])
+    root = output_root(spark)
+    publish(typed(df, schema) if schema is not None else df, root, table, version)
+    return read_published(spark, root, table, version)
+
+
 # -- loading ---------------------------------------------------------------------
 def load_air_travel_tables(spark: SparkSession, path: str) -> DataFrame:
     return table_row_counts(load_tables(spark, path))
@@ -38,12 +54,19 @@ def flight_delays(spark, path):
 
 
 def dedupe_flight_events(spark, path):
-    return flights.dedupe_flight_events(_t(spark, path, "departure", "arrival"))
+    names = ("departure", "arrival")
+    events = flights.dedupe_flight_events(_t(spark, path, *names))
+    for event in names:
+        _written(spark, path, names, f"{event}_clean",
+                 events.filter(events["event"] == event).drop("event"))
+    return events
 
 
 def passenger_airline_counts(spark, path):
-    return passengers.passenger_airline_counts(
-        _t(spark, path, "passenger", "booking", "flight", "arrival"))
+    names = ("passenger", "booking", "flight", "arrival")
+    return _written(spark, path, names, "passenger_airline_counts",
+                    passengers.passenger_airline_counts(_t(spark, path, *names)),
+                    REPORT_SCHEMAS["passenger_airline_counts"])
 
 
 # -- refunds -------------------------------------------------------------------------
@@ -63,7 +86,9 @@ def flight_refunds(spark, path):
 
 
 def delay_refunds(spark, path):
-    return refunds.delay_refunds(_t(spark, path, *_REFUND_TABLES))
+    return _written(spark, path, _REFUND_TABLES, "delay_refunds",
+                    refunds.delay_refunds(_t(spark, path, *_REFUND_TABLES)),
+                    REPORT_SCHEMAS["delay_refunds"])
 
 
 # -- routes and itineraries ------------------------------------------------------------
@@ -84,7 +109,10 @@ def two_stop_routes(spark, path):
 
 
 def city_pair_connections(spark, path):
-    return routes.city_pair_connections(_t(spark, path, "airport", "flight"))
+    names = ("airport", "flight")
+    return _written(spark, path, names, "city_pair_connections",
+                    routes.city_pair_connections(_t(spark, path, *names)),
+                    REPORT_SCHEMAS["city_pair_connections"])
 
 
 def city_pair_connections_corrected(spark, path):
@@ -92,7 +120,8 @@ def city_pair_connections_corrected(spark, path):
 
 
 def flight_hops(spark, path):
-    return hops.flight_hops(_t(spark, path, "flight"))
+    return _written(spark, path, ("flight",), "flight_hops",
+                    hops.flight_hops(_t(spark, path, "flight")), REPORT_SCHEMAS["flight_hops"])
 
 
 def hop_path_counts(spark, path):
@@ -129,7 +158,10 @@ def flight_load_bands(spark, path):
 
 
 def plane_load_histogram(spark, path):
-    return utilization.plane_load_histogram(_t(spark, path, "plane", "flight", "booking"))
+    names = ("plane", "flight", "booking")
+    return _written(spark, path, names, "plane_load_histogram",
+                    utilization.plane_load_histogram(_t(spark, path, *names)),
+                    REPORT_SCHEMAS["plane_load_histogram"])
 
 
 def plane_load_histogram_corrected(spark, path):
@@ -154,7 +186,8 @@ def cabin_request_positions(spark, path):
 
 
 def quarantine_bad_requests(spark, path):
-    return seating.quarantine_bad_requests(_t(spark, path, *_BOOKING_TABLES))
+    return _written(spark, path, _BOOKING_TABLES, "booking_quarantine",
+                    seating.quarantine_bad_requests(_t(spark, path, *_BOOKING_TABLES)))
 
 
 def book_seats(spark, path):
@@ -171,7 +204,8 @@ def assign_booking_ids(spark, path):
 
 def apply_bookings(spark, path):
     t = _t(spark, path, *_BOOKING_TABLES)
-    return seating.apply_bookings(t, seating.book_seats(t))
+    return _written(spark, path, _BOOKING_TABLES, "booking_with_requests",
+                    seating.apply_bookings(t, seating.book_seats(t)), BOOKING_SCHEMA)
 
 
 def seat_plan(spark, path):
@@ -199,7 +233,8 @@ def upgrade_counts(spark, path):
 
 
 def apply_upgrades(spark, path):
-    return upgrades.apply_upgrades(_t(spark, path, *_UPGRADE_TABLES))
+    return _written(spark, path, _UPGRADE_TABLES, "booking_after_upgrades",
+                    upgrades.apply_upgrades(_t(spark, path, *_UPGRADE_TABLES)), BOOKING_SCHEMA)
 
 
 # -- checks and statistics ------------------------------------------------------------------

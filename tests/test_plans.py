@@ -1,38 +1,53 @@
-"""Plan shape: no Python in the hot path, no product of two tables, filters at the scan."""
+"""Plan shape: no Python in the hot path, no product of two tables, filters and
+column pruning at the scan."""
 
 import pytest
 
-from flightframe.plans import jobs
+from flightframe.operators import (hops, insights, passengers, quality, refunds, routes, seating,
+                                   upgrades, utilization)
+from flightframe.sources.tables import load_tables
 
+OPERATORS = {
+    "passenger_airline_counts": passengers.passenger_airline_counts,
+    "delay_refunds": refunds.delay_refunds,
+    "city_pair_connections": routes.city_pair_connections,
+    "flight_hops": hops.flight_hops,
+    "plane_load_histogram": utilization.plane_load_histogram,
+    "book_seats": seating.book_seats,
+    "upgrade_overbooked": upgrades.upgrade_overbooked,
+    "cabin_inventory": seating.cabin_inventory,
+    "validate_air_travel_tables": quality.validate_air_travel_tables,
+    "top_routes_by_bookings": insights.top_routes_by_bookings,
+}
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+
+@pytest.fixture(scope="module")
+def t(spark, data_dir):
+    return load_tables(spark, f"{data_dir}/sf0.001")
 
 
-CHEAP = ["passenger_airline_counts", "delay_refunds", "city_pair_connections", "flight_hops",
-         "plane_load_histogram", "book_seats", "upgrade_overbooked", "cabin_inventory",
-         "validate_air_travel_tables", "top_routes_by_bookings"]
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", CHEAP)
-def test_no_python_evaluation(spark, data_dir, name):
-    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+@pytest.mark.parametrize("name", sorted(OPERATORS))
+def test_no_python_evaluation(t, name):
+    plan = _plan(OPERATORS[name](t))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-@pytest.mark.parametrize("name", [n for n in CHEAP if n != "city_pair_connections"])
-def test_no_cartesian_product(spark, data_dir, name):
-    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+@pytest.mark.parametrize("name", sorted(n for n in OPERATORS if n != "city_pair_connections"))
+def test_no_cartesian_product(t, name):
+    plan = _plan(OPERATORS[name](t))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_day_filter_reaches_the_scan(spark, data_dir):
-    df = jobs.direct_routes(spark, f"{data_dir}/sf0.001")
-    plan = df._jdf.queryExecution().sparkPlan().toString()
+def test_day_filter_reaches_the_scan(t):
+    plan = routes.direct_routes(t)._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters" in plan and "s_dep" in plan
 
 
-def test_only_needed_columns_read(spark, data_dir):
-    df = jobs.passenger_airline_counts(spark, f"{data_dir}/sf0.001")
+def test_only_needed_columns_read(t):
+    df = passengers.passenger_airline_counts(t)
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "ReadSchema: struct<id:bigint,airline:string>" in plan
