@@ -10,6 +10,7 @@ from pyspark.sql.types import (DataType, IntegerType, LongType, StructType, Time
                                TimestampType)
 
 from flightframe.sources.schemas import TABLE_NAMES, TABLE_SCHEMAS
+from flightframe.sources.store import input_fingerprint
 
 
 class SchemaMismatch(ValueError):
@@ -76,12 +77,28 @@ def check_schema(name: str, stored: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+# Stored schemas already read in this process, keyed by location and the
+# fingerprint of its files (names, sizes, modification times).  Reading a Parquet
+# schema runs a Spark job over the footers; unchanged files need not be read again.
+_STORED_SCHEMAS: dict[tuple[str, str], StructType] = {}
+
+
+def stored_schema(spark: SparkSession, location: str) -> StructType:
+    """The schema the Parquet files at ``location`` are stored with."""
+    key = (location, input_fingerprint(spark, [location]))
+    schema = _STORED_SCHEMAS.get(key)
+    if schema is None:
+        schema = spark.read.parquet(location).schema
+        _STORED_SCHEMAS[key] = schema
+    return schema
+
+
 def read_table(spark: SparkSession, path: str, name: str, validate: bool = True) -> DataFrame:
     """Read ``<path>/<name>.parquet`` with its declared schema."""
     declared = TABLE_SCHEMAS[name]
     location = f"{path.rstrip('/')}/{name}.parquet"
     if validate:
-        check_schema(name, spark.read.parquet(location).schema, declared)
+        check_schema(name, stored_schema(spark, location), declared)
     return spark.read.schema(declared).parquet(location)
 
 

@@ -22,3 +22,14 @@ def test_schema_mismatch_fails(spark):
     spark.createDataFrame([("x",)], "code string").write.parquet(f"{folder}/airport.parquet")
     with pytest.raises(SchemaMismatch):
         load_tables(spark, folder, ["airport"])
+
+
+def test_rewritten_table_is_checked_again(spark):
+    folder = tempfile.mkdtemp(prefix="rewrite-")
+    spark.createDataFrame([("AC", "Air")], "code string, name string") \
+        .write.parquet(f"{folder}/airline.parquet")
+    assert load_tables(spark, folder, ["airline"]).airline.count() == 1
+    spark.createDataFrame([(1, "x")], "code long, name string") \
+        .write.mode("overwrite").parquet(f"{folder}/airline.parquet")
+    with pytest.raises(SchemaMismatch):
+        load_tables(spark, folder, ["airline"])
