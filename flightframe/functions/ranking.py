@@ -10,29 +10,47 @@ equals ``row_number()`` ordered by (time, tie-breaker) within the key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Bucket of rows whose time is NULL.  Ascending order puts NULL times first, and
+# this bucket sorts before every real one, so ranks stay in the window's order.
+NULL_TIME_BUCKET = dt.datetime(1, 1, 1)
+
 
 def bucketed_row_number(df: DataFrame, keys: list[str], time_col: str, tie_col: str,
-                        out: str = "rank", unit: str = "minute") -> DataFrame:
+                        out: str = "rank", unit: str = "minute",
+                        keys_nullable: bool = True) -> DataFrame:
     """Add ``out``: the 1-based rank of each row within ``keys`` by
-    (``time_col``, ``tie_col``).  ``keys`` may be empty for a global rank, and may
-    hold NULLs (NULL keys form their own group)."""
+    (``time_col``, ``tie_col``).  ``keys`` may be empty for a global rank.
+
+    ``df`` is read twice (for the ranks and for the bucket counts), so it should
+    be cheap to read again: a scan or a checkpoint, not a chain of joins.
+
+    With ``keys_nullable=False`` the caller guarantees the keys are never NULL;
+    the offsets are then joined on the keys themselves, which the ranked rows are
+    already partitioned by, so the large side is not shuffled a second time.
+    Otherwise NULL keys form their own group, matched null-safely."""
     bkt = "_rank_bucket"
-    d = df.withColumn(bkt, F.date_trunc(unit, F.col(time_col)))
+    d = df.withColumn(bkt, F.coalesce(F.date_trunc(unit, F.col(time_col)).cast("timestamp_ntz"),
+                                      F.lit(NULL_TIME_BUCKET).cast("timestamp_ntz")))
     local = Window.partitionBy(*keys, bkt).orderBy(F.col(time_col), F.col(tie_col))
-    d = d.withColumn("_rank_local", F.row_number().over(local))
-    # Bucket sizes come from the ranked rows themselves (the largest local rank), so
-    # the input is read once; the per-bucket table is small.
-    counts = d.groupBy(*keys, bkt).agg(F.max("_rank_local").alias("_rank_n"))
+    ranked = d.withColumn("_rank_local", F.row_number().over(local))
+    # Bucket sizes with a map-side partial count: one small row per key and bucket.
+    counts = d.groupBy(*keys, bkt).agg(F.count(F.lit(1)).alias("_rank_n"))
     before = (Window.partitionBy(*keys).orderBy(bkt)
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col(bkt).alias("_o_b"),
-                            F.coalesce(F.sum("_rank_n").over(before), F.lit(0)).alias("_rank_off"))
-    cond = d[bkt] == offsets["_o_b"]
-    for k in keys:
-        cond = cond & d[k].eqNullSafe(offsets[f"_o_{k}"])
-    return (d.join(offsets, cond)
-            .withColumn(out, (F.col("_rank_off") + F.col("_rank_local")).cast("long"))
-            .drop(bkt, "_rank_local", "_rank_off", "_o_b", *[f"_o_{k}" for k in keys]))
+    off = F.coalesce(F.sum("_rank_n").over(before), F.lit(0)).alias("_rank_off")
+    if keys_nullable:
+        offsets = counts.select(*[F.col(k).alias(f"_o_{k}") for k in keys],
+                                F.col(bkt).alias("_o_b"), off)
+        cond = ranked[bkt] == offsets["_o_b"]
+        for k in keys:
+            cond = cond & ranked[k].eqNullSafe(offsets[f"_o_{k}"])
+        joined = ranked.join(offsets, cond).drop("_o_b", *[f"_o_{k}" for k in keys])
+    else:
+        joined = ranked.join(counts.select(*keys, bkt, off), [*keys, bkt])
+    return (joined.withColumn(out, (F.col("_rank_off") + F.col("_rank_local")).cast("long"))
+            .drop(bkt, "_rank_local", "_rank_off"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from flightframe.functions.columns import micros_between, minutes
+from flightframe.session import checkpointed
 from flightframe.sources.tables import Tables
 
 DEFAULT_ORIGIN = "YYZ"
@@ -60,11 +61,7 @@ def _connect(states: DataFrame, flights: DataFrame, max_layover_h: float) -> Dat
 
 
 def _maybe_checkpoint(df: DataFrame, step: int) -> DataFrame:
-    if step % CHECKPOINT_EVERY == 0:
-        from flightframe.session import checkpoint_root
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
+    return checkpointed(df) if step % CHECKPOINT_EVERY == 0 else df
 
 
 def hop_path_counts(t: Tables, origin: str = DEFAULT_ORIGIN, day=DEFAULT_DAY, n: int = 3,
@@ -155,10 +152,10 @@ def earliest_arrivals_from_hub(t: Tables, origin: str = DEFAULT_ORIGIN, day=DEFA
         nxt = (_connect(states, flights, max_layover_h).select("id", "inbound", "s_arv").distinct()
                .join(reached.select("id"), "id", "left_anti")
                .withColumn("level", F.lit(level)))
-        nxt = nxt.checkpoint(eager=True)
+        nxt = checkpointed(nxt)
         reached = reached.unionByName(nxt)
         if level % CHECKPOINT_EVERY == 0:
-            reached = reached.checkpoint(eager=True)
+            reached = checkpointed(reached)
         return nxt, reached
 
     reached = _loop_until_empty(step, first, first, max_steps)
@@ -179,7 +176,7 @@ def _closure_sets(flights: DataFrame, sources: DataFrame, targets: DataFrame, ga
     flights to at most one row per airport and direction."""
     seeds = (sources.select("id", F.lit("f").alias("dir"))
              .unionByName(targets.select("id", F.lit("b").alias("dir"))))
-    current = seeds.distinct().checkpoint(eager=True)
+    current = checkpointed(seeds.distinct())
     size = current.count()
     for _ in range(max_steps):
         reached = flights.join(current, "id")
@@ -191,9 +188,9 @@ def _closure_sets(flights: DataFrame, sources: DataFrame, targets: DataFrame, ga
                               & (micros_between(fwd["m_t"], flights["s_dep"]) >= gap))
         grow_b = flights.join(F.broadcast(bwd), (flights["inbound"] == bwd["m_at"])
                               & (micros_between(flights["s_arv"], bwd["m_t"]) >= gap))
-        nxt = (grow_f.select("id", F.lit("f").alias("dir"))
-               .unionByName(grow_b.select("id", F.lit("b").alias("dir")))
-               .unionByName(seeds).distinct().checkpoint(eager=True))
+        nxt = checkpointed(grow_f.select("id", F.lit("f").alias("dir"))
+                           .unionByName(grow_b.select("id", F.lit("b").alias("dir")))
+                           .unionByName(seeds).distinct())
         new_size = nxt.count()
         current = nxt
         if new_size == size:
@@ -222,8 +219,8 @@ def airport_pair_min_flights(t: Tables, day=DEFAULT_DAY, min_layover_min: int =
     sources = flights.filter(F.to_date("s_dep") == d)
     targets = flights.filter(F.to_date("s_arv") == d)
     keep = _closure_sets(flights, sources, targets, gap, max_steps)
-    cand = (flights.join(keep, "id").withColumn("is_source", F.to_date("s_dep") == d)
-            .withColumn("is_target", F.to_date("s_arv") == d).checkpoint(eager=True))
+    cand = checkpointed(flights.join(keep, "id").withColumn("is_source", F.to_date("s_dep") == d)
+                        .withColumn("is_target", F.to_date("s_arv") == d))
 
     level1 = cand.filter("is_source").select(F.col("outbound").alias("origin"), "id", "inbound",
                                             "s_arv", "is_target")
@@ -235,8 +232,8 @@ def airport_pair_min_flights(t: Tables, day=DEFAULT_DAY, min_layover_min: int =
                     .groupBy("origin", F.col("inbound").alias("destination"))
                     .agg(F.min("s_arv").alias("earliest_arrival"))
                     .withColumn("min_flights", F.lit(k)))
-        earliest = (reach.groupBy("origin", F.col("inbound").alias("at"))
-                    .agg(F.min("s_arv").alias("e")).checkpoint(eager=True))
+        earliest = checkpointed(reach.groupBy("origin", F.col("inbound").alias("at"))
+                                .agg(F.min("s_arv").alias("e")))
         if best is not None:
             improved = earliest.join(best.withColumnRenamed("e", "prev"), ["origin", "at"], "left") \
                 .filter(F.col("prev").isNull() | (F.col("e") < F.col("prev")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flightframe.functions.columns import (ECONOMY_OVERBOOKING, SEAT_CLASSES, cabin_start_row,
                                            is_seat_class, seat_letter, seat_row)
 from flightframe.functions.ranking import bucketed_row_number
+from flightframe.session import checkpointed
 from flightframe.sources.schemas import BOOKING_SCHEMA
 from flightframe.sources.tables import Tables
 
@@ -83,12 +84,22 @@ def classify_requests(t: Tables, requests: DataFrame | None = None,
 def _ranked(t: Tables, requests, order_col: str, cabin_counts=None) -> DataFrame:
     """Every distinct request; valid ones carry ``position``, their place in the
     cabin (bookings already there plus earlier valid requests).  Invalid requests
-    are ranked in a group of their own and their position is NULL."""
-    c = classify_requests(t, requests, cabin_counts).withColumn("_valid", F.col("invalid").isNull())
-    ranked = bucketed_row_number(c, ["_valid", "flight_id", "seat_class"], order_col,
-                                 "request_id", out="_rn")
+    are ranked in a group of their own and their position is NULL.
+
+    The classified requests are saved once: the rank and the per-bucket counts
+    both read them, and recomputing means another dedupe of the requests and four
+    more lookups.  The cabin key is never NULL (a valid request has a known flight
+    and class; invalid ones only need a group of their own), so the offsets join
+    onto the ranked rows without shuffling them again."""
+    c = checkpointed(classify_requests(t, requests, cabin_counts)
+                     .withColumn("_valid", F.col("invalid").isNull())
+                     .withColumn("_cabin_flight", F.coalesce(F.col("flight_id"), F.lit(-1)))
+                     .withColumn("_cabin_class", F.coalesce(F.col("seat_class"), F.lit(""))))
+    ranked = bucketed_row_number(c, ["_valid", "_cabin_flight", "_cabin_class"], order_col,
+                                 "request_id", out="_rn", keys_nullable=False)
     return ranked.withColumn(
-        "position", F.when(F.col("_valid"), F.col("booked") + F.col("_rn") - 1)).drop("_rn")
+        "position", F.when(F.col("_valid"), F.col("booked") + F.col("_rn") - 1)) \
+        .drop("_rn", "_cabin_flight", "_cabin_class")
 
 
 def _ranked_valid(t: Tables, requests, order_col: str) -> DataFrame:
@@ -140,18 +151,21 @@ def book_seats(t: Tables, requests: DataFrame | None = None, layout: str = "dens
     ``cabin_counts`` and ``last_id`` (the largest booking id) may be supplied when
     the caller keeps them up to date instead of rescanning the booking table.
 
-    One pass: rank within cabins, decide, then rank the accepted requests for their
-    ids, each rank taken over all rows grouped by a flag, so the request table
-    flows through without being split and rejoined."""
+    Two saved stages: rank within cabins and decide, then rank the accepted
+    requests for their ids.  Each rank is taken over all rows grouped by a flag,
+    so the request table flows through without being split and rejoined, and each
+    reads the saved output of the stage before it."""
     k, cap = F.col("position"), F.col("capacity")
     status = (F.when(~F.col("_valid"), F.col("invalid"))
               .when(k < cap, "seated")
               .when((F.col("seat_class") == "economy") & (k < cap + ECONOMY_OVERBOOKING),
                     "overbooked")
               .otherwise("full"))
-    decided = (_ranked(t, requests, order_col, cabin_counts).withColumn("status", status)
-               .withColumn("_accepted", F.col("status").isin(*ACCEPTED_STATUSES)))
-    numbered = bucketed_row_number(decided, ["_accepted"], order_col, "request_id", out="_acc")
+    decided = checkpointed(_ranked(t, requests, order_col, cabin_counts)
+                           .withColumn("status", status)
+                           .withColumn("_accepted", F.col("status").isin(*ACCEPTED_STATUSES)))
+    numbered = bucketed_row_number(decided, ["_accepted"], order_col, "request_id", out="_acc",
+                                   keys_nullable=False)
     acc, seated = F.col("_accepted"), F.col("status") == "seated"
     start = cabin_start_row("seat_class", "capacity_first", "capacity_business", layout)
     return numbered.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job relies on: adaptive execution (runtime broadcast
 # decisions from measured sizes, skew-join splitting, partition coalescing), UTC
@@ -70,3 +70,13 @@ def output_root(spark: SparkSession) -> str:
         root = checkpoint_root(spark) + "/tables"
         spark.conf.set(OUTPUT_DIR_CONF, root)
     return root.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the checkpoint root, with its lineage
+    cut.  Later plans that read the result more than once (a rank and the offsets
+    joined back onto it, or the next round of an iterative search) read the saved
+    rows instead of recomputing them, and a lost executor costs a re-read, not a
+    recomputation from the sources."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
