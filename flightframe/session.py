@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job relies on: adaptive execution (runtime broadcast
 # decisions from measured sizes, skew-join splitting, partition coalescing), UTC
-# for the few conversions that touch a zone, and no web UI.
+# for the few conversions that touch a zone, no web UI, and streaming state kept
+# in RocksDB (off the JVM heap, one entry per flight or request for the life of a
+# stream) with changelog checkpoints, so each micro-batch uploads only its changes.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 OUTPUT_DIR_CONF = "spark.flightframe.output.dir"

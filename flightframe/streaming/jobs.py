@@ -5,8 +5,8 @@ trigger it keeps the same tables current as files arrive.
 
 No job uses a watermark: lateness never drops an event here, and copies are
 recognised however late they come, so keyed state (one entry per flight or
-request) is kept for the life of the stream.  The state store should be RocksDB
-on large inputs (see :mod:`flightframe.session`).
+request) is kept for the life of the stream, in the RocksDB state store that
+:mod:`flightframe.session` configures.
 """
 
 from __future__ import annotations
