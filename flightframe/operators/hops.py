@@ -164,40 +164,66 @@ def earliest_arrivals_from_hub(t: Tables, origin: str = DEFAULT_ORIGIN, day=DEFA
                  F.min("level").cast("int").alias("min_flights")))
 
 
-def _closure_sets(flights: DataFrame, sources: DataFrame, targets: DataFrame, gap: int,
-                  max_steps: int) -> DataFrame:
-    """Flights lying on some itinerary from a source flight to a target flight
-    (connections at least ``gap`` apart), found without tracking origins.
-
-    Forward: a flight is reachable once some reachable flight lands at its airport
-    ``gap`` before it leaves, so only the earliest landing per airport matters.
-    Backward, symmetrically, only the latest take-off per airport matters.  Both
-    searches advance together, one round per Spark job, and each round joins the
-    flights to at most one row per airport and direction."""
-    seeds = (sources.select("id", F.lit("f").alias("dir"))
-             .unionByName(targets.select("id", F.lit("b").alias("dir"))))
-    current = checkpointed(seeds.distinct())
-    size = current.count()
+def _path_summary(state: DataFrame, origin_time) -> tuple:
+    """Per direction, the entry count and the sum of times (micros after
+    ``origin_time``) of a search state.  Forward times only fall and backward times
+    only rise as a search advances, and entries are only added, so an unchanged
+    summary means an unchanged state."""
+    micros = micros_between(F.lit(origin_time), F.col("t")).cast("decimal(38,0)")
+    return tuple(state.agg(*[
+        agg for d in ("f", "b")
+        for agg in (F.count_if(F.col("dir") == d), F.sum(F.when(F.col("dir") == d, micros)))
+    ]).first())
+
+
+def _on_some_path(flights: DataFrame, gap: int, max_steps: int, origin_time) -> DataFrame:
+    """Flights (with ``is_source`` and ``is_target`` flags) lying on some itinerary
+    from a source flight to a target flight, connections at least ``gap`` apart.
+
+    Forward, a flight is reached when it is a source, or when some reached flight
+    lands at its airport ``gap`` before it leaves: only the earliest such landing per
+    airport matters.  Backward, symmetrically, only the latest take-off per airport
+    of a flight reaching a target matters.  The search state is therefore one row
+    per airport and direction (``dir``, ``at``, ``t``), bounded by the fixed airport
+    table and broadcast; each round is one scan of the flights, and the rounds stop
+    when the state no longer changes."""
+    def marked(state: DataFrame | None) -> DataFrame:
+        if state is None:
+            return (flights.withColumn("_in_f", F.col("is_source"))
+                    .withColumn("_in_b", F.col("is_target")))
+        fwd = F.broadcast(state.filter(F.col("dir") == "f")
+                          .select(F.col("at").alias("_f_at"), F.col("t").alias("_f_t")))
+        bwd = F.broadcast(state.filter(F.col("dir") == "b")
+                          .select(F.col("at").alias("_b_at"), F.col("t").alias("_b_t")))
+        m = (flights.join(fwd, flights["outbound"] == fwd["_f_at"], "left")
+             .join(bwd, flights["inbound"] == bwd["_b_at"], "left"))
+        in_f = F.col("is_source") | F.coalesce(micros_between("_f_t", "s_dep") >= gap, F.lit(False))
+        in_b = F.col("is_target") | F.coalesce(micros_between("s_arv", "_b_t") >= gap, F.lit(False))
+        return (m.withColumn("_in_f", in_f).withColumn("_in_b", in_b)
+                .drop("_f_at", "_f_t", "_b_at", "_b_t"))
+
+    def advance(m: DataFrame) -> DataFrame:
+        ends = m.select(F.explode(F.array(
+            F.when(F.col("_in_f"), F.struct(F.lit("f").alias("dir"), F.col("inbound").alias("at"),
+                                            F.col("s_arv").alias("t"))),
+            F.when(F.col("_in_b"), F.struct(F.lit("b").alias("dir"), F.col("outbound").alias("at"),
+                                            F.col("s_dep").alias("t"))))).alias("e"))
+        return checkpointed(
+            ends.filter(F.col("e").isNotNull()).groupBy("e.dir", "e.at")
+            .agg(F.min("e.t").alias("lo"), F.max("e.t").alias("hi"))
+            .select("dir", "at", F.when(F.col("dir") == "f", F.col("lo"))
+                    .otherwise(F.col("hi")).alias("t")))
+
+    state = advance(marked(None))
+    summary = _path_summary(state, origin_time)
     for _ in range(max_steps):
-        reached = flights.join(current, "id")
-        fwd = (reached.filter(F.col("dir") == "f").groupBy(F.col("inbound").alias("m_at"))
-               .agg(F.min("s_arv").alias("m_t")))
-        bwd = (reached.filter(F.col("dir") == "b").groupBy(F.col("outbound").alias("m_at"))
-               .agg(F.max("s_dep").alias("m_t")))
-        grow_f = flights.join(F.broadcast(fwd), (flights["outbound"] == fwd["m_at"])
-                              & (micros_between(fwd["m_t"], flights["s_dep"]) >= gap))
-        grow_b = flights.join(F.broadcast(bwd), (flights["inbound"] == bwd["m_at"])
-                              & (micros_between(flights["s_arv"], bwd["m_t"]) >= gap))
-        nxt = checkpointed(grow_f.select("id", F.lit("f").alias("dir"))
-                           .unionByName(grow_b.select("id", F.lit("b").alias("dir")))
-                           .unionByName(seeds).distinct())
-        new_size = nxt.count()
-        current = nxt
-        if new_size == size:
+        nxt = advance(marked(state))
+        nxt_summary = _path_summary(nxt, origin_time)
+        state = nxt
+        if nxt_summary == summary:
             break
-        size = new_size
-    both = current.groupBy("id").agg(F.count_distinct("dir").alias("n"))
-    return both.filter(F.col("n") == 2).select("id")
+        summary = nxt_summary
+    return marked(state).filter(F.col("_in_f") & F.col("_in_b")).drop("_in_f", "_in_b")
 
 
 def airport_pair_min_flights(t: Tables, day=DEFAULT_DAY, min_layover_min: int = 30,
@@ -216,11 +242,10 @@ def airport_pair_min_flights(t: Tables, day=DEFAULT_DAY, min_layover_min: int =
     gap = minutes(min_layover_min)
     d = F.lit(_day(day))
     flights = t.flight.select("id", "outbound", "inbound", "s_dep", "s_arv")
-    sources = flights.filter(F.to_date("s_dep") == d)
-    targets = flights.filter(F.to_date("s_arv") == d)
-    keep = _closure_sets(flights, sources, targets, gap, max_steps)
-    cand = checkpointed(flights.join(keep, "id").withColumn("is_source", F.to_date("s_dep") == d)
-                        .withColumn("is_target", F.to_date("s_arv") == d))
+    day_start = dt.datetime.combine(_day(day), dt.time())
+    flagged = (flights.withColumn("is_source", F.to_date("s_dep") == d)
+               .withColumn("is_target", F.to_date("s_arv") == d))
+    cand = checkpointed(_on_some_path(flagged, gap, max_steps, day_start))
 
     level1 = cand.filter("is_source").select(F.col("outbound").alias("origin"), "id", "inbound",
                                             "s_arv", "is_target")
@@ -234,12 +259,15 @@ def airport_pair_min_flights(t: Tables, day=DEFAULT_DAY, min_layover_min: int =
                     .withColumn("min_flights", F.lit(k)))
         earliest = checkpointed(reach.groupBy("origin", F.col("inbound").alias("at"))
                                 .agg(F.min("s_arv").alias("e")))
-        if best is not None:
-            improved = earliest.join(best.withColumnRenamed("e", "prev"), ["origin", "at"], "left") \
-                .filter(F.col("prev").isNull() | (F.col("e") < F.col("prev")))
-            if improved.isEmpty():
-                break
-        best = earliest
+        # Reach only grows from round to round, so entries are only added or
+        # lowered: an unchanged entry count and sum of times means no entry
+        # changed.  One scan of the saved rows, no join with the previous round.
+        summary = tuple(earliest.agg(
+            F.count(F.lit(1)),
+            F.sum(micros_between(F.lit(day_start), F.col("e")).cast("decimal(38,0)"))).first())
+        if summary == best:
+            break
+        best = summary
         reach = (cand.join(F.broadcast(earliest), (cand["outbound"] == earliest["at"])
                            & (micros_between(earliest["e"], cand["s_dep"]) >= gap))
                  .select("origin", "id", "inbound", "s_arv", "is_target")
