@@ -32,6 +32,15 @@ def micros_between(start, end) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
+def ntz_literal(value) -> Column:
+    """A wall-clock time computed on the driver (e.g. a scalar bound) as a
+    timestamp_ntz literal, written as text so no time zone is applied; NULL for
+    ``None``."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def seconds_between(start, end) -> Column:
     """``end - start`` in whole seconds, negative when ``end`` is earlier."""
     return F.timestamp_diff("SECOND", start, end)

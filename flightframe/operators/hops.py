@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from flightframe.functions.columns import micros_between, minutes
+from flightframe.functions.columns import micros_between, minutes, ntz_literal
 from flightframe.session import checkpointed
 from flightframe.sources.tables import Tables
 
@@ -122,16 +122,6 @@ def flight_hops(t: Tables, origin: str = DEFAULT_ORIGIN, day=DEFAULT_DAY, n: int
         .select("destination", "num_flights")
 
 
-def _loop_until_empty(step, frontier: DataFrame, reached: DataFrame, max_steps: int):
-    i = 1
-    while i < max_steps:
-        i += 1
-        frontier, reached = step(frontier, reached, i)
-        if frontier.isEmpty():
-            break
-    return reached
-
-
 def earliest_arrivals_from_hub(t: Tables, origin: str = DEFAULT_ORIGIN, day=DEFAULT_DAY,
                                max_layover_h: float = DEFAULT_MAX_LAYOVER_H,
                                max_steps: int = 100_000) -> DataFrame:
@@ -141,24 +131,38 @@ def earliest_arrivals_from_hub(t: Tables, origin: str = DEFAULT_ORIGIN, day=DEFA
     A breadth-first search over flights: a flight is reached at the first level any
     itinerary reaches it, and only flights reached for the first time are expanded
     further (their futures depend only on where and when they land).  The search
-    stops when a level reaches nothing new."""
+    stops when a level reaches nothing new.
+
+    Every flight of the next level leaves between the frontier's earliest landing
+    and its latest landing plus ``max_layover_h``.  Those two scalars (one small job
+    over the saved frontier, which also shows when it is empty) confine the scan of
+    the flights and the check against flights already reached to that window, so
+    a level's work follows the frontier, not the whole schedule or everything
+    reached so far."""
     flights = _departures_by_day(t)
-    first = (flights.filter((F.col("outbound") == origin) & (F.col("dep_day") == F.lit(_day(day))))
-             .select("id", "inbound", "s_arv", F.lit(1).alias("level")))
-    first = _maybe_checkpoint(first, 0)
-
-    def step(frontier, reached, level):
+    first = checkpointed(
+        flights.filter((F.col("outbound") == origin) & (F.col("dep_day") == F.lit(_day(day))))
+        .select("id", "inbound", "s_dep", "s_arv", F.lit(1).alias("level")))
+    reach_window = _interval_hours(max_layover_h)
+
+    def bounds(frontier: DataFrame):
+        return frontier.agg(F.min("s_arv"), F.max("s_arv")).first()
+
+    reached, frontier, level = first, first, 1
+    lo, hi = bounds(first)
+    while lo is not None and level < max_steps:
+        level += 1
+        window = (F.col("s_dep") >= ntz_literal(lo)) & (F.col("s_dep") <= ntz_literal(hi) + reach_window)
         states = frontier.select(F.col("inbound").alias("at"), F.col("s_arv").alias("t")).distinct()
-        nxt = (_connect(states, flights, max_layover_h).select("id", "inbound", "s_arv").distinct()
-               .join(reached.select("id"), "id", "left_anti")
-               .withColumn("level", F.lit(level)))
-        nxt = checkpointed(nxt)
-        reached = reached.unionByName(nxt)
+        frontier = checkpointed(
+            _connect(states, flights.filter(window), max_layover_h)
+            .select("id", "inbound", "s_dep", "s_arv").distinct()
+            .join(reached.filter(window).select("id"), "id", "left_anti")
+            .withColumn("level", F.lit(level)))
+        reached = reached.unionByName(frontier)
         if level % CHECKPOINT_EVERY == 0:
             reached = checkpointed(reached)
-        return nxt, reached
-
-    reached = _loop_until_empty(step, first, first, max_steps)
+        lo, hi = bounds(frontier)
     return (reached.groupBy(F.col("inbound").alias("airport"))
             .agg(F.min("s_arv").alias("earliest_arrival"),
                  F.min("level").cast("int").alias("min_flights")))
