@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from flightframe.session import checkpoint_root, output_root
 from flightframe.sources.schemas import TABLE_SCHEMAS
@@ -54,7 +54,8 @@ class UpsertLog:
     its own ``epoch=N`` folder, overwriting it if the epoch is replayed after a
     failure; Spark's commit marker shows the folder is whole.  The current table is
     the latest row per key over the committed folders.  Every ``compact_every``
-    epochs the current table is written as a base, and later reads start there.
+    epochs (never when 0, for logs that only add keys) the current table is
+    written as a base, and later reads start there.
     """
 
     def __init__(self, root: str, name: str, keys: list[str], schema: StructType,
@@ -83,7 +84,7 @@ class UpsertLog:
         cols = [f.name for f in self.schema.fields]
         if not paths:
             return spark.createDataFrame([], self.schema)
-        rows = spark.read.parquet(*paths)
+        rows = spark.read.schema(self._stored_schema()).parquet(*paths)
         values = [c for c in cols if c not in self.keys]
         if not values:
             return rows.select(*cols).dropDuplicates(self.keys)
@@ -92,6 +93,13 @@ class UpsertLog:
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]) \
             .select(*cols)
 
+    def read_epoch(self, spark: SparkSession, epoch_id: int) -> DataFrame:
+        """The rows one epoch wrote, as written."""
+        return spark.read.schema(self.schema).parquet(f"{self.path}/epoch={epoch_id:012d}")
+
+    def _stored_schema(self) -> StructType:
+        return StructType(self.schema.fields + [StructField("_epoch", LongType(), True)])
+
     def write(self, batch: DataFrame, epoch_id: int) -> None:
         cols = [f.name for f in self.schema.fields]
         (batch.select(*cols).withColumn("_epoch", F.lit(epoch_id).cast("long"))

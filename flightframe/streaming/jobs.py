@@ -221,17 +221,24 @@ def streaming_passenger_airline_counts(spark: SparkSession, path: str) -> DataFr
 
 
 # -- booking requests as they arrive --------------------------------------------------------------
+CABIN_ADDITIONS = _schema(("flight_id", L), ("seat_class", S), ("booked", L), ("max_id", L))
+
+
 def streaming_book_seats(spark: SparkSession, path: str) -> DataFrame:
     """Decide booking requests micro-batch by micro-batch in order of receipt and
     append the accepted ones to the booking table.
 
-    Each batch sees the booking snapshot plus everything accepted by earlier
-    batches, skips request ids decided before (client retries), and ranks its own
-    requests by (received_at, request_id).  Decisions (whose accepted rows are the
-    appended bookings) are written to the batch's own folder, rewritten whole on a
-    replay, so no request is ever decided or booked twice.  The snapshot's cabin
-    counts and largest id are computed once per run; a batch adds only what
-    earlier batches accepted."""
+    Client retries are dropped by the stream's own de-duplication state, however
+    late they come, so each request reaches a batch once.  A batch ranks its
+    requests by (received_at, request_id) against the cabin counts of the booking
+    snapshot plus what earlier batches accepted, and continues the booking ids.
+    Those running figures are kept as one row per cabin that has taken bookings
+    (accepted so far and the largest id given), so a batch reads a table bounded by
+    the cabins, not every decision made before it.
+
+    Decisions (whose accepted rows are the appended bookings) and the cabin rows
+    are written to the batch's own folders, rewritten whole on a replay, and read
+    below the batch's epoch, so no request is decided or booked twice."""
     out, ck = stream_dirs(spark, "streaming_book_seats", path)
     t = load_tables(spark, path, ["flight", "plane", "price", "passenger", "booking"])
     version = input_fingerprint(spark, [f"{path}/booking.parquet"])
@@ -241,26 +248,33 @@ def streaming_book_seats(spark: SparkSession, path: str) -> DataFrame:
             out, "snapshot_last_id", version)
     base_cabins = read_published(spark, out, "snapshot_cabins", version)
     base_last = read_published(spark, out, "snapshot_last_id", version)
-    decided = UpsertLog(out, "decisions", ["request_id"], _decision_schema())
+    # Each request is decided once, so the decision log is only appended to.
+    decided = UpsertLog(out, "decisions", ["request_id"], _decision_schema(), compact_every=0)
+    added = UpsertLog(out, "cabin_additions", ["flight_id", "seat_class"], CABIN_ADDITIONS)
+    cabin = ["flight_id", "seat_class"]
 
     def decide(batch: DataFrame, epoch_id: int) -> None:
-        before = decided.read(spark, below=epoch_id)
-        appended = before.filter(F.col("status").isin(*seating.ACCEPTED_STATUSES))
-        cabins = (base_cabins.unionByName(
-            appended.groupBy("flight_id", "seat_class").agg(F.count(F.lit(1)).alias("booked")))
-            .groupBy("flight_id", "seat_class").agg(F.sum("booked").alias("booked")))
+        prior = added.read(spark, below=epoch_id)
+        cabins = (base_cabins.unionByName(prior.select(*cabin, "booked"))
+                  .groupBy(*cabin).agg(F.sum("booked").alias("booked")))
         last_id = (base_last.select(F.col("last_id").alias("id"))
-                   .unionByName(appended.select(F.col("booking_id").alias("id")))
+                   .unionByName(prior.select(F.col("max_id").alias("id")))
                    .agg(F.max("id"))).scalar()
-        fresh = seating.distinct_requests(batch).join(before.select("request_id"), "request_id",
-                                                      "left_anti").cache()
+        fresh = batch.persist()
         tt = t.with_tables(booking_requests=fresh)
         decided.write(seating.book_seats(tt, fresh, order_col="received_at", cabin_counts=cabins,
                                          last_id=last_id), epoch_id)
         fresh.unpersist()
-
-    run_available(read_feed(spark, path, "booking_requests").writeStream
-                  .foreachBatch(decide).option("checkpointLocation", ck))
+        now = (decided.read_epoch(spark, epoch_id)
+               .filter(F.col("status").isin(*seating.ACCEPTED_STATUSES))
+               .groupBy(*cabin).agg(F.count(F.lit(1)).alias("n"), F.max("booking_id").alias("m")))
+        added.write(now.join(prior, cabin, "left").select(
+            *cabin, (F.coalesce(F.col("booked"), F.lit(0)) + F.col("n")).alias("booked"),
+            F.greatest(F.col("m"), F.coalesce(F.col("max_id"), F.col("m"))).alias("max_id")),
+            epoch_id)
+
+    requests = read_feed(spark, path, "booking_requests").dropDuplicates(["request_id"])
+    run_available(requests.writeStream.foreachBatch(decide).option("checkpointLocation", ck))
     return decided.read(spark).select(*seating.DECISION_COLUMNS)
 
 

@@ -87,3 +87,38 @@ def test_request_dedupe_in_batches(spark, feeds, one_file_per_batch):
     assert got.count() == got.select("request_id").distinct().count()
     t = load_tables(spark, feeds)
     assert got.count() == t.booking_requests.select("request_id").distinct().count()
+
+
+@pytest.fixture(scope="module")
+def late_retry_feeds(spark, data_dir):
+    """Requests in two files, the second also carrying exact copies of 40 requests
+    of the first, as client retries that arrive a batch later."""
+    src = f"{data_dir}/sf0.01"
+    dst = tempfile.mkdtemp(prefix="retry-feeds-")
+    for name in STATIC:
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{dst}/{name}.parquet")
+    req = spark.read.parquet(f"{src}/booking_requests.parquet")
+    cut = req.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    first = req.filter(F.col("received_at") < cut)
+    second = req.filter(F.col("received_at") >= cut).unionByName(
+        first.orderBy("request_id").limit(40))
+    folder = f"{dst}/booking_requests.parquet"
+    os.makedirs(folder)
+    for i, part in enumerate((first, second)):
+        tmp = tempfile.mkdtemp(prefix="part-")
+        part.coalesce(1).write.mode("overwrite").parquet(f"{tmp}/p")
+        for f in sorted(os.listdir(f"{tmp}/p")):
+            if f.endswith(".parquet"):
+                shutil.copy(f"{tmp}/p/{f}", f"{folder}/part-{i:03d}.parquet")
+                os.utime(f"{folder}/part-{i:03d}.parquet", (1_000_000 + i, 1_000_000 + i))
+    return dst
+
+
+def test_late_retries_are_decided_once(spark, late_retry_feeds, one_file_per_batch):
+    got = jobs.streaming_book_seats(spark, late_retry_feeds)
+    t = load_tables(spark, late_retry_feeds, ["flight", "plane", "price", "passenger", "booking",
+                                              "booking_requests"])
+    want = seating.book_seats(t, order_col="received_at").collect()
+    rows = got.collect()
+    assert len(rows) == len({r.request_id for r in rows})
+    assert not diff(rows, want), diff(rows, want)
