@@ -26,7 +26,8 @@ DEFAULT_ORIGIN = "YYZ"
 DEFAULT_DAY = dt.date(2021, 4, 30)
 DEFAULT_MAX_LAYOVER_H = 24
 PATHS_TYPE = DecimalType(38, 0)
-# Checkpoint iterative frontiers every this many steps to cut the plan's lineage.
+# The hub search merges the flights it has reached into one saved table every
+# this many levels, so the union of saved levels it reads stays short.
 CHECKPOINT_EVERY = 3
 
 
@@ -60,10 +61,6 @@ def _connect(states: DataFrame, flights: DataFrame, max_layover_h: float) -> Dat
             .filter((lay >= 0) & (lay <= int(max_layover_h * 3600 * 1_000_000))))
 
 
-def _maybe_checkpoint(df: DataFrame, step: int) -> DataFrame:
-    return checkpointed(df) if step % CHECKPOINT_EVERY == 0 else df
-
-
 def hop_path_counts(t: Tables, origin: str = DEFAULT_ORIGIN, day=DEFAULT_DAY, n: int = 3,
                     max_layover_h: float = DEFAULT_MAX_LAYOVER_H,
                     exact: bool = False) -> DataFrame:
@@ -82,7 +79,8 @@ def hop_path_counts(t: Tables, origin: str = DEFAULT_ORIGIN, day=DEFAULT_DAY, n:
         states = (_connect(states, flights, max_layover_h)
                   .groupBy(F.col("inbound").alias("at"), F.col("s_arv").alias("t"))
                   .agg(F.sum("paths").cast(ptype).alias("paths")))
-        states = _maybe_checkpoint(states, i)
+        # Saved every level: the next level and the final union both read it.
+        states = checkpointed(states)
         levels.append(states.withColumn("num_flights", F.lit(i)))
     allv = levels[0]
     for lv in levels[1:]:
