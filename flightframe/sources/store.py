@@ -87,13 +87,18 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS}")
 
 
-def publish(df: DataFrame, root: str, name: str, version: str) -> str:
+def publish(df: DataFrame, root: str, name: str, version: str,
+            partition_by: list[str] | None = None) -> str:
     """Write ``df`` as version ``version`` of table ``name`` (unless that version is
-    already committed) and make it current.  Returns the version's path."""
+    already committed), optionally in folders by ``partition_by``, and make it
+    current.  Returns the version's path."""
     spark = df.sparkSession
     path = version_path(root, name, version)
     if not is_committed(spark, path):
-        df.write.mode("overwrite").parquet(path)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
     write_text_atomic(spark, f"{root.rstrip('/')}/{name}/{CURRENT}", version)
     return path
 

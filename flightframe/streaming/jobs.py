@@ -20,7 +20,7 @@ from flightframe.functions.columns import seconds_between
 from flightframe.operators import refunds, seating
 from flightframe.operators.passengers import passenger_name
 from flightframe.sources.schemas import BOOKING_SCHEMA, REPORT_SCHEMAS, TABLE_SCHEMAS
-from flightframe.sources.store import input_fingerprint, publish, read_published
+from flightframe.sources.store import exists, input_fingerprint, publish, read_published
 from flightframe.sources.tables import Tables, load_tables
 from flightframe.streaming.feeds import UpsertLog, read_feed, run_available, stream_dirs
 
@@ -190,32 +190,61 @@ PAIRS = _schema(("pass_id", L), ("airline", S))
 COUNTS = _schema(("pass_id", L), ("airlines", L))
 
 
+def booked_pairs_by_arrival_day(t: Tables) -> DataFrame:
+    """(arv_day, flight_id, pass_id, airline): who booked each flight and which
+    airline operates it, one row per passenger and flight, to be stored in folders
+    by scheduled arrival day."""
+    return (t.booking.select("flight_id", "pass_id").distinct()
+            .join(t.flight.select(F.col("id").alias("flight_id"), "airline",
+                                  F.to_date("s_arv").alias("arv_day")), "flight_id"))
+
+
 def streaming_passenger_airline_counts(spark: SparkSession, path: str) -> DataFrame:
     """Each passenger's count of distinct airlines flown, kept current as arrival
-    events stream in.  Each micro-batch adds the (passenger, airline) pairs of the
-    newly arrived flights and recounts only the passengers it touched; counts are
-    rebuilt from the pairs, so no count can exceed the true one."""
+    events stream in.
+
+    Two chained streams.  The first drops redelivered arrivals with its
+    de-duplication state and, per micro-batch, appends the (passenger, airline)
+    pairs of the newly arrived flights, reading only the arrival-day folders of
+    the booked-pairs table those flights fall on.  The second keeps the distinct
+    pairs in its de-duplication state and each passenger's pair count in its
+    aggregation state, and upserts the counts that changed.  A replayed batch can
+    only append pairs again, which the second stream drops, so no count can exceed
+    the true one."""
     out, ck = stream_dirs(spark, "streaming_passenger_airline_counts", path)
     t = load_tables(spark, path, ["passenger", "booking", "flight"])
-    pairs_log = UpsertLog(out, "pairs", ["pass_id", "airline"], PAIRS)
+    version = input_fingerprint(spark, [f"{path}/booking.parquet", f"{path}/flight.parquet"])
+    publish(booked_pairs_by_arrival_day(t), out, "booked_pairs", version, partition_by=["arv_day"])
+    pairs_table = read_published(spark, out, "booked_pairs", version)
+    arrival_days = t.flight.select(F.col("id").alias("flight_id"), F.to_date("s_arv").alias("arv_day"))
+    pairs_dir = f"{out}/pairs"
     counts_log = UpsertLog(out, "counts", ["pass_id"], COUNTS)
-    arrived = read_feed(spark, path, "arrival").select("flight_id").dropDuplicates(["flight_id"])
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        new_pairs = (t.booking.select("pass_id", "flight_id").join(batch, "flight_id", "left_semi")
-                     .join(t.flight.select(F.col("id").alias("flight_id"), "airline"), "flight_id")
-                     .select("pass_id", "airline").distinct())
-        pairs_log.write(new_pairs, epoch_id)
-        touched = new_pairs.select("pass_id").distinct()
-        recount = (pairs_log.read(spark, below=epoch_id + 1).join(touched, "pass_id", "left_semi")
-                   .groupBy("pass_id").agg(F.count(F.lit(1)).alias("airlines")))
-        counts_log.write(recount, epoch_id)
-
-    run_available(arrived.writeStream.outputMode("append").foreachBatch(upsert)
-                  .option("checkpointLocation", ck))
-    counts = counts_log.read(spark)
+    def add_pairs(batch: DataFrame, epoch_id: int) -> None:
+        flights = batch.join(arrival_days, "flight_id").persist()
+        # The arrival days of this batch's flights: at most the days of the schedule.
+        days = [r.arv_day for r in flights.select("arv_day").distinct().collect()]
+        if days:
+            on_days = F.col("arv_day").isin([d for d in days if d is not None])
+            if None in days:
+                on_days = on_days | F.col("arv_day").isNull()
+            (pairs_table.filter(on_days)
+             .join(flights.select("flight_id"), "flight_id", "left_semi")
+             .select("pass_id", "airline").distinct()
+             .write.mode("append").parquet(pairs_dir))
+        flights.unpersist()
+
+    arrived = read_feed(spark, path, "arrival").select("flight_id").dropDuplicates(["flight_id"])
+    run_available(arrived.writeStream.foreachBatch(add_pairs)
+                  .option("checkpointLocation", f"{ck}/pairs"))
+    if exists(spark, pairs_dir):
+        counts = (spark.readStream.schema(PAIRS).parquet(pairs_dir)
+                  .dropDuplicates(["pass_id", "airline"])
+                  .groupBy("pass_id").agg(F.count(F.lit(1)).alias("airlines")))
+        run_available(counts.writeStream.outputMode("update").foreachBatch(counts_log.write)
+                      .option("checkpointLocation", f"{ck}/counts"))
     return (t.passenger.select(F.col("id").alias("pass_id"), passenger_name().alias("name"))
-            .join(counts, "pass_id", "left")
+            .join(counts_log.read(spark), "pass_id", "left")
             .select("pass_id", "name", F.coalesce("airlines", F.lit(0)).cast("long")
                     .alias("airlines")))
 

@@ -78,8 +78,11 @@ def test_refunds_and_counts_in_batches(spark, feeds, one_file_per_batch):
     t = load_tables(spark, feeds)
     got = jobs.streaming_delay_refunds(spark, feeds).collect()
     assert not diff(got, refunds.delay_refunds(t).collect())
+    want = passengers.passenger_airline_counts(t).collect()
     got = jobs.streaming_passenger_airline_counts(spark, feeds).collect()
-    assert not diff(got, passengers.passenger_airline_counts(t).collect())
+    assert not diff(got, want)
+    # A second run resumes from both streams' checkpoints and counts nothing again.
+    assert not diff(jobs.streaming_passenger_airline_counts(spark, feeds).collect(), want)
 
 
 def test_request_dedupe_in_batches(spark, feeds, one_file_per_batch):
