@@ -81,6 +81,12 @@ def _refundable(t: Tables, tiers) -> DataFrame:
     return rated.filter(F.col("rate").isNotNull() & F.col("not_made_up")).drop("not_made_up")
 
 
+def refund_rates(t: Tables, tiers=DEFAULT_TIERS) -> DataFrame:
+    """(flight_id, airline, arrived_at, rate) of the flights owed a refund, the rate
+    exact (decimal)."""
+    return _refundable(t, tiers)
+
+
 def refundable_flights(t: Tables, tiers=DEFAULT_TIERS) -> DataFrame:
     """Completed flights owed a refund, with the actual arrival and the rate.
 
@@ -114,8 +120,14 @@ def delay_refunds(t: Tables, tiers=DEFAULT_TIERS, revenue: DataFrame | None = No
     owed = (_refundable(t, tiers).join(rev, "flight_id")
             .select("airline", F.date_format("arrived_at", "yyyy").alias("year"), "seat_class",
                     (F.col("rate") * F.col("paid")).alias("owed")))
+    return refund_totals(owed, t.airline)
+
+
+def refund_totals(owed: DataFrame, airline: DataFrame) -> DataFrame:
+    """Sum exact ``owed`` amounts per (airline, year, seat_class) and name the
+    airline (fixed reference data, broadcast); cast to double once, at the end."""
     totals = owed.groupBy("airline", "year", "seat_class").agg(F.sum("owed").alias("refund"))
-    names = F.broadcast(t.airline.select(F.col("code").alias("airline"), "name"))
+    names = F.broadcast(airline.select(F.col("code").alias("airline"), "name"))
     return (totals.join(names, "airline")
             .select("airline", "name", "year", "seat_class",
                     F.col("refund").cast("double").alias("refund")))

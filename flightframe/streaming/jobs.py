@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
-                               TimestampNTZType)
+from pyspark.sql.types import (DecimalType, DoubleType, LongType, StringType, StructField,
+                               StructType, TimestampNTZType)
 
 from flightframe.functions.columns import seconds_between
 from flightframe.operators import refunds, seating
@@ -50,9 +50,6 @@ def _flight_events(spark: SparkSession, path: str) -> DataFrame:
         F.min(F.when(F.col("event") == "arrival", F.col("datetime"))).alias("arrived_at"))
 
 
-FLIGHT_EVENTS = _schema(("flight_id", L), ("departed_at", TS), ("arrived_at", TS))
-
-
 # -- request retries ----------------------------------------------------------------------
 def dedupe_booking_requests(spark: SparkSession, path: str) -> DataFrame:
     """Append each booking request once to a clean request table, however late a
@@ -152,29 +149,41 @@ def recording_lag_monitor(spark: SparkSession, path: str) -> DataFrame:
 
 
 # -- refunds -----------------------------------------------------------------------------------
+OWED = _schema(("flight_id", L), ("seat_class", S), ("airline", S), ("year", S),
+               ("owed", DecimalType(35, 2)))
+
+
 def streaming_delay_refunds(spark: SparkSession, path: str) -> DataFrame:
     """Delay-refund totals kept current as departure and arrival events arrive.
 
-    The stream keeps one row per flight with the events seen so far.  After each
-    micro-batch the totals are recomputed from those rows and published as a new
-    version, so a replayed batch rewrites the same version and nothing is counted
-    twice.  Fares per (flight, class) are summed once per run, not per batch."""
+    The stream's aggregation state holds one row per flight with the events seen
+    so far, and each micro-batch receives the flights it touched.  For those that
+    have both events, the amount owed per booked class is written to the batch's
+    own folder (NULL when the flight owes nothing, so a changed flight leaves no
+    stale amount); totals are then summed over the latest amount per (flight,
+    class) and published as a new version.  A replayed batch rewrites the same
+    folder and version, so nothing is counted twice, and a batch reads only the
+    flights it touched plus the owed amounts, not every flight seen so far.  Fares
+    per (flight, class) are summed once per run."""
     out, ck = stream_dirs(spark, "streaming_delay_refunds", path)
     t = load_tables(spark, path, ["flight", "airport", "booking", "airline"])
     revenue_version = input_fingerprint(spark, [f"{path}/booking.parquet"])
     publish(refunds.class_revenue(t), out, "class_revenue", revenue_version)
     revenue = read_published(spark, out, "class_revenue", revenue_version)
-    log = UpsertLog(out, "flight_events", ["flight_id"], FLIGHT_EVENTS)
+    owed_log = UpsertLog(out, "owed", ["flight_id", "seat_class"], OWED)
 
-    def totals(events: DataFrame) -> DataFrame:
-        both = events.filter(F.col("departed_at").isNotNull() & F.col("arrived_at").isNotNull())
+    def upsert(batch: DataFrame, epoch_id: int) -> None:
+        both = batch.filter(F.col("departed_at").isNotNull() & F.col("arrived_at").isNotNull())
         tt = t.with_tables(departure=both.select("flight_id", F.col("departed_at").alias("datetime")),
                            arrival=both.select("flight_id", F.col("arrived_at").alias("datetime")))
-        return refunds.delay_refunds(tt, revenue=revenue)
-
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        log.write(batch, epoch_id)
-        publish(totals(log.read(spark, below=epoch_id + 1)), out, "refunds", f"e{epoch_id:012d}")
+        owed = (revenue.join(both.select("flight_id"), "flight_id", "left_semi")
+                .join(refunds.refund_rates(tt), "flight_id", "left")
+                .select("flight_id", "seat_class", "airline",
+                        F.date_format("arrived_at", "yyyy").alias("year"),
+                        (F.col("rate") * F.col("paid")).alias("owed")))
+        owed_log.write(owed, epoch_id)
+        current = owed_log.read(spark, below=epoch_id + 1).filter(F.col("owed").isNotNull())
+        publish(refunds.refund_totals(current, t.airline), out, "refunds", f"e{epoch_id:012d}")
 
     run_available(_flight_events(spark, path).writeStream.outputMode("update")
                   .foreachBatch(upsert).option("checkpointLocation", ck))

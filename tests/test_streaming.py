@@ -76,8 +76,10 @@ def test_book_seats_in_batches_equals_batch_by_receipt(spark, feeds, one_file_pe
 
 def test_refunds_and_counts_in_batches(spark, feeds, one_file_per_batch):
     t = load_tables(spark, feeds)
+    want_refunds = refunds.delay_refunds(t).collect()
     got = jobs.streaming_delay_refunds(spark, feeds).collect()
-    assert not diff(got, refunds.delay_refunds(t).collect())
+    assert not diff(got, want_refunds)
+    assert not diff(jobs.streaming_delay_refunds(spark, feeds).collect(), want_refunds)
     want = passengers.passenger_airline_counts(t).collect()
     got = jobs.streaming_passenger_airline_counts(spark, feeds).collect()
     assert not diff(got, want)
