@@ -159,8 +159,8 @@ def streaming_delay_refunds(spark: SparkSession, path: str) -> DataFrame:
     The stream's aggregation state holds one row per flight with the events seen
     so far, and each micro-batch receives the flights it touched.  For those that
     have both events, the amount owed per booked class is written to the batch's
-    own folder (NULL when the flight owes nothing, so a changed flight leaves no
-    stale amount); totals are then summed over the latest amount per (flight,
+    own folder (NULL only to cancel an earlier amount, so a changed flight leaves
+    no stale amount); totals are then summed over the latest amount per (flight,
     class) and published as a new version.  A replayed batch rewrites the same
     folder and version, so nothing is counted twice, and a batch reads only the
     flights it touched plus the owed amounts, not every flight seen so far.  Fares
@@ -181,7 +181,12 @@ def streaming_delay_refunds(spark: SparkSession, path: str) -> DataFrame:
                 .select("flight_id", "seat_class", "airline",
                         F.date_format("arrived_at", "yyyy").alias("year"),
                         (F.col("rate") * F.col("paid")).alias("owed")))
-        owed_log.write(owed, epoch_id)
+        # Amounts owed, plus a NULL only where an earlier amount must be cancelled,
+        # so the table stays as small as the refundable flights.
+        prior = owed_log.read(spark, below=epoch_id).filter(F.col("owed").isNotNull())
+        cancelled = owed.filter(F.col("owed").isNull()).join(
+            prior.select("flight_id", "seat_class"), ["flight_id", "seat_class"], "left_semi")
+        owed_log.write(owed.filter(F.col("owed").isNotNull()).unionByName(cancelled), epoch_id)
         current = owed_log.read(spark, below=epoch_id + 1).filter(F.col("owed").isNotNull())
         publish(refunds.refund_totals(current, t.airline), out, "refunds", f"e{epoch_id:012d}")
 

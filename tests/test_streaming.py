@@ -127,3 +127,40 @@ def test_late_retries_are_decided_once(spark, late_retry_feeds, one_file_per_bat
     rows = got.collect()
     assert len(rows) == len({r.request_id for r in rows})
     assert not diff(rows, want), diff(rows, want)
+
+
+def _write_feed(spark, df_parts, folder):
+    """Each DataFrame of ``df_parts`` as one file of the feed folder, in order."""
+    os.makedirs(folder)
+    for i, part in enumerate(df_parts):
+        tmp = tempfile.mkdtemp(prefix="part-")
+        part.coalesce(1).write.mode("overwrite").parquet(f"{tmp}/p")
+        for f in sorted(os.listdir(f"{tmp}/p")):
+            if f.endswith(".parquet"):
+                shutil.copy(f"{tmp}/p/{f}", f"{folder}/part-{i:03d}.parquet")
+                os.utime(f"{folder}/part-{i:03d}.parquet", (1_000_000 + i, 1_000_000 + i))
+
+
+def test_refund_withdrawn_when_an_earlier_departure_arrives(spark, one_file_per_batch):
+    """A flight refunded after the first batch owes nothing once a later batch
+    brings an earlier (on-time) departure time for it; the stream's totals must
+    drop its amount, as the batch report over all rows does."""
+    import datetime as dt
+
+    from tests import fixture
+    t = fixture.build(spark)
+    dst = tempfile.mkdtemp(prefix="withdrawn-")
+    for name in ("airline", "airport", "flight", "booking"):
+        t[name].write.parquet(f"{dst}/{name}.parquet")
+    flight_1 = [f for f in fixture.FLIGHTS if f[0] == 1][0]
+    on_time = spark.createDataFrame([(1, flight_1[5], flight_1[5] + dt.timedelta(days=2))],
+                                    t.departure.schema)
+    _write_feed(spark, [t.departure, on_time], f"{dst}/departure.parquet")
+    _write_feed(spark, [t.arrival], f"{dst}/arrival.parquet")
+    before = {(r.airline, r.seat_class) for r in refunds.delay_refunds(t).collect()}
+    full = load_tables(spark, dst, ["airline", "airport", "flight", "booking", "departure",
+                                    "arrival"])
+    want = refunds.delay_refunds(full).collect()
+    assert {(r.airline, r.seat_class) for r in want} != before
+    got = jobs.streaming_delay_refunds(spark, dst).collect()
+    assert not diff(got, want), diff(got, want)
