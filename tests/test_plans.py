@@ -51,3 +51,33 @@ def test_only_needed_columns_read(t):
     df = passengers.passenger_airline_counts(t)
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "ReadSchema: struct<id:bigint,airline:string>" in plan
+
+
+def _unpartitioned_windows(df) -> list[str]:
+    """Window operators with no partition keys: one task would see all their rows."""
+    return [line.strip() for line in _plan(df).splitlines()
+            if "Window [" in line and line.count("], [") < 2]
+
+
+WINDOWED = {
+    "book_seats": seating.book_seats,
+    "book_seats_as_written": seating.book_seats_as_written,
+    "assign_booking_ids": seating.assign_booking_ids,
+    "cabin_request_positions": seating.cabin_request_positions,
+    "seat_plan": seating.seat_plan,
+    "overbooking_queue": upgrades.overbooking_queue,
+    "upgrade_overbooked": upgrades.upgrade_overbooked,
+    "apply_upgrades": upgrades.apply_upgrades,
+}
+
+
+@pytest.mark.parametrize("name", sorted(WINDOWED))
+def test_no_window_over_a_whole_table(t, name):
+    assert not _unpartitioned_windows(WINDOWED[name](t))
+
+
+def test_top_routes_ranks_only_the_top(t):
+    # The one unpartitioned window ranks the k rows left after the top-k limit.
+    plan = _plan(insights.top_routes_by_bookings(t))
+    assert len(_unpartitioned_windows(insights.top_routes_by_bookings(t))) == 1
+    assert "TakeOrderedAndProject" in plan or "Limit" in plan
