@@ -150,7 +150,8 @@ def earliest_arrivals_from_hub(t: Tables, origin: str = DEFAULT_ORIGIN, day=DEFA
     lo, hi = bounds(first)
     while lo is not None and level < max_steps:
         level += 1
-        window = (F.col("s_dep") >= ntz_literal(lo)) & (F.col("s_dep") <= ntz_literal(hi) + reach_window)
+        window = ((F.col("s_dep") >= ntz_literal(lo))
+                  & (F.col("s_dep") <= ntz_literal(hi) + reach_window))
         states = frontier.select(F.col("inbound").alias("at"), F.col("s_arv").alias("t")).distinct()
         frontier = checkpointed(
             _connect(states, flights.filter(window), max_layover_h)
@@ -171,7 +172,7 @@ def _path_summary(state: DataFrame, origin_time) -> tuple:
     ``origin_time``) of a search state.  Forward times only fall and backward times
     only rise as a search advances, and entries are only added, so an unchanged
     summary means an unchanged state."""
-    micros = micros_between(F.lit(origin_time), F.col("t")).cast("decimal(38,0)")
+    micros = micros_between(ntz_literal(origin_time), F.col("t")).cast("decimal(38,0)")
     return tuple(state.agg(*[
         agg for d in ("f", "b")
         for agg in (F.count_if(F.col("dir") == d), F.sum(F.when(F.col("dir") == d, micros)))
@@ -264,9 +265,8 @@ def airport_pair_min_flights(t: Tables, day=DEFAULT_DAY, min_layover_min: int =
         # Reach only grows from round to round, so entries are only added or
         # lowered: an unchanged entry count and sum of times means no entry
         # changed.  One scan of the saved rows, no join with the previous round.
-        summary = tuple(earliest.agg(
-            F.count(F.lit(1)),
-            F.sum(micros_between(F.lit(day_start), F.col("e")).cast("decimal(38,0)"))).first())
+        since_day = micros_between(ntz_literal(day_start), F.col("e")).cast("decimal(38,0)")
+        summary = tuple(earliest.agg(F.count(F.lit(1)), F.sum(since_day)).first())
         if summary == best:
             break
         best = summary
