@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightframe.functions.columns import micros_between, minutes
+from flightframe.session import checkpointed
 from flightframe.sources.tables import Tables
 
 DEFAULT_DAY = dt.date(2021, 4, 30)
@@ -157,12 +158,16 @@ def _route_counts(t: Tables, day, countries, min_layover_min: int,
     d = F.lit(_day(day))
     first = _first_legs(t, day, countries)
     # Level 1 states: (from_country, origin city, airport reached, landing time).
-    s1 = (first.groupBy(F.col("o_country").alias("from_country"), F.col("o_city").alias("origin"),
-                        F.col("inbound").alias("at"), F.col("s_arv").alias("t"))
-          .agg(F.count(F.lit(1)).alias("n")))
-    last = _last_legs(t, day, countries).select(
+    # Each frontier is saved once: it is read by the bounds on the middle legs, by
+    # the finished routes and by the next level, and recomputing it would scan
+    # the flights again.
+    s1 = checkpointed(
+        first.groupBy(F.col("o_country").alias("from_country"), F.col("o_city").alias("origin"),
+                      F.col("inbound").alias("at"), F.col("s_arv").alias("t"))
+        .agg(F.count(F.lit(1)).alias("n")))
+    last = checkpointed(_last_legs(t, day, countries).select(
         F.col("outbound").alias("at"), F.col("s_dep").alias("dep"), F.col("s_arv").alias("arv"),
-        F.col("d_country"), F.col("d_city"))
+        F.col("d_country"), F.col("d_city")))
 
     def finish(states: DataFrame, count_col: str, label: str) -> DataFrame:
         """States that already stand at an airport of the other country on the day."""
@@ -195,6 +200,7 @@ def _route_counts(t: Tables, day, countries, min_layover_min: int,
                                               F.col("n_exact")).otherwise(F.col("n")))
     else:
         s2 = s2.withColumn("n_report", F.col("n"))
+    s2 = checkpointed(s2)
     one = finish(s2, "n_report", "one_con")
 
     # Level 3: the last flight must land at the other country on the day.
