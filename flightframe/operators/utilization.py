@@ -89,3 +89,24 @@ def plane_load_histogram(t: Tables, corrected: bool = False) -> DataFrame:
 
 def plane_load_histogram_corrected(t: Tables) -> DataFrame:
     return plane_load_histogram(t, corrected=True)
+
+
+def route_load_factors(t: Tables) -> DataFrame:
+    """Per route (outbound, inbound) and month of scheduled departure (yyyy-MM),
+    over flights with a known plane: flights, seats in all three cabins, bookings
+    (seatless ones included) and bookings per seat, NULL when the flights have no
+    seats.  The route-level view of the per-plane load histogram, for sizing
+    aircraft to routes.  Bookings are counted per flight before the join."""
+    p = t.plane.select("tail_number", plane_capacity(corrected=True).alias("seats"))
+    f = t.flight.select(F.col("id").alias("flight_id"), "outbound", "inbound",
+                        F.date_format("s_dep", "yyyy-MM").alias("month"),
+                        F.col("plane").alias("tail_number"))
+    per_route = (f.join(p, "tail_number").join(bookings_per_flight(t), "flight_id", "left")
+                 .groupBy("outbound", "inbound", "month")
+                 .agg(F.count(F.lit(1)).cast("long").alias("flights"),
+                      F.sum("seats").cast("long").alias("seats"),
+                      F.sum(F.coalesce(F.col("booked"), F.lit(0))).cast("long").alias("bookings")))
+    return per_route.select(
+        "outbound", "inbound", "month", "flights", "seats", "bookings",
+        F.try_divide(F.col("bookings").cast("double"), F.col("seats").cast("double"))
+        .alias("load_factor"))

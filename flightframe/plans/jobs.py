@@ -336,3 +336,7 @@ def refund_exposure_forecast(spark, path):
 def airline_punctuality(spark, path):
     from flightframe.operators.insights import airline_punctuality as run
     return run(_t(spark, path, "departure", "flight"))
+
+
+def route_load_factors(spark, path):
+    return utilization.route_load_factors(_t(spark, path, "flight", "plane", "booking"))

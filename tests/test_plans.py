@@ -18,6 +18,7 @@ OPERATORS = {
     "cabin_inventory": seating.cabin_inventory,
     "validate_air_travel_tables": quality.validate_air_travel_tables,
     "top_routes_by_bookings": insights.top_routes_by_bookings,
+    "route_load_factors": utilization.route_load_factors,
 }
 
 
