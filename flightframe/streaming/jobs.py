@@ -205,9 +205,9 @@ COUNTS = _schema(("pass_id", L), ("airlines", L))
 
 
 def booked_pairs_by_arrival_day(t: Tables) -> DataFrame:
-    """(arv_day, flight_id, pass_id, airline): who booked each flight and which
-    airline operates it, one row per passenger and flight, to be stored in folders
-    by scheduled arrival day."""
+    """(flight_id, pass_id, airline, arv_day): who booked each flight and which
+    airline operates it, one row per passenger and flight, with the flight's
+    scheduled arrival day."""
     return (t.booking.select("flight_id", "pass_id").distinct()
             .join(t.flight.select(F.col("id").alias("flight_id"), "airline",
                                   F.to_date("s_arv").alias("arv_day")), "flight_id"))
@@ -219,8 +219,8 @@ def streaming_passenger_airline_counts(spark: SparkSession, path: str) -> DataFr
 
     Two chained streams.  The first drops redelivered arrivals with its
     de-duplication state and, per micro-batch, appends the (passenger, airline)
-    pairs of the newly arrived flights, reading only the arrival-day folders of
-    the booked-pairs table those flights fall on.  The second keeps the distinct
+    pairs of the newly arrived flights, reading only the parts of the booked-pairs
+    table (stored in arrival-day order) on those flights' arrival days.  The second keeps the distinct
     pairs in its de-duplication state and each passenger's pair count in its
     aggregation state, and upserts the counts that changed.  A replayed batch can
     only append pairs again, which the second stream drops, so no count can exceed
@@ -228,7 +228,11 @@ def streaming_passenger_airline_counts(spark: SparkSession, path: str) -> DataFr
     out, ck = stream_dirs(spark, "streaming_passenger_airline_counts", path)
     t = load_tables(spark, path, ["passenger", "booking", "flight"])
     version = input_fingerprint(spark, [f"{path}/booking.parquet", f"{path}/flight.parquet"])
-    publish(booked_pairs_by_arrival_day(t), out, "booked_pairs", version, partition_by=["arv_day"])
+    # Stored in arrival-day order (range-partitioned on day and flight, so a busy
+    # day spreads over several files): a batch's day filter reaches the Parquet
+    # scan, which skips the files and row groups of other days by their statistics.
+    publish(booked_pairs_by_arrival_day(t).repartitionByRange("arv_day", "flight_id")
+            .sortWithinPartitions("arv_day", "flight_id"), out, "booked_pairs", version)
     pairs_table = read_published(spark, out, "booked_pairs", version)
     arrival_days = t.flight.select(F.col("id").alias("flight_id"), F.to_date("s_arv").alias("arv_day"))
     pairs_dir = f"{out}/pairs"
