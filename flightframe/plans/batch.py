@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flightframe.operators import hops, passengers, refunds, routes, seating, upgrades, utilization
 from flightframe.sources.schemas import BOOKING_SCHEMA, REPORT_SCHEMAS
-from flightframe.sources.store import publish, read_published
+from flightframe.sources.store import publish, publish_built, read_published
 from flightframe.sources.tables import Tables
 
 # The five report tables, by the names the original scripts gave them.
@@ -44,11 +44,13 @@ def _counts(spark, parts: list[tuple[str, DataFrame]], label: str, value: str) -
 
 def report_tables_refresh(t: Tables, root: str, version: str) -> DataFrame:
     """Rebuild the five typed report tables q1..q5; returns their row counts."""
+    spark = t.flight.sparkSession
     written = []
     for table, report, build in REPORT_TABLES:
-        publish(typed(build(t), REPORT_SCHEMAS[report]), root, table, version)
-        written.append((table, read_published(t.flight.sparkSession, root, table, version)))
-    return _counts(t.flight.sparkSession, written, "table_name", "row_count")
+        publish_built(spark, lambda b=build, r=report: typed(b(t), REPORT_SCHEMAS[r]),
+                      root, table, version)
+        written.append((table, read_published(spark, root, table, version)))
+    return _counts(spark, written, "table_name", "row_count")
 
 
 def booking_batch_run(t: Tables, root: str, version: str) -> DataFrame:
@@ -56,7 +58,7 @@ def booking_batch_run(t: Tables, root: str, version: str) -> DataFrame:
     quarantine of undecidable requests, and the new booking snapshot.  Returns the
     number of requests per status."""
     spark = t.flight.sparkSession
-    publish(seating.book_seats(t), root, "booking_decisions", version)
+    publish_built(spark, lambda: seating.book_seats(t), root, "booking_decisions", version)
     decisions = read_published(spark, root, "booking_decisions", version)
     quarantine = (decisions.filter(F.col("status").isin(*seating.INVALID_STATUSES))
                   .select("request_id", F.col("status").alias("reason"))
@@ -73,7 +75,8 @@ def upgrade_batch_run(t: Tables, root: str, version: str) -> DataFrame:
     decisions, the per-flight results and the new booking snapshot.  Returns the
     bookings per outcome."""
     spark = t.flight.sparkSession
-    publish(upgrades.upgrade_overbooked(t), root, "upgrade_decisions", version)
+    publish_built(spark, lambda: upgrades.upgrade_overbooked(t), root, "upgrade_decisions",
+                  version)
     decisions = read_published(spark, root, "upgrade_decisions", version)
     publish(upgrades.upgrade_counts(t, decisions), root, "upgrade_results", version)
     publish(typed(upgrades.apply_upgrades(t, decisions), BOOKING_SCHEMA),

@@ -20,18 +20,23 @@ def _t(spark: SparkSession, path: str, *names: str):
     return load_tables(spark, path, names)
 
 
-def _written(spark: SparkSession, path: str, names, table: str, df: DataFrame,
-             schema=None) -> DataFrame:
-    """Publish ``df`` as the current version of ``table`` under the output root
-    (typed to ``schema`` when given), replacing the previous version whole, and
-    return the published table.  The version is named by the inputs, so rerunning
-    on unchanged inputs reuses it."""
+def _written(spark: SparkSession, path: str, names, table: str, df, schema=None) -> DataFrame:
+    """Publish ``df`` (a DataFrame, or a function building one, called only when
+    needed) as the current version of ``table`` under the output root (typed to
+    ``schema`` when given), replacing the previous version whole, and return the
+    published table.  The version is named by the inputs, so rerunning on
+    unchanged inputs reuses it without building the table again."""
     from flightframe.plans.batch import typed
     from flightframe.session import output_root
-    from flightframe.sources.store import input_fingerprint, publish, read_published
+    from flightframe.sources.store import input_fingerprint, publish_built, read_published
     version = table + "-" + input_fingerprint(spark, [f"{path}/{n}.parquet" for n in names])
     root = output_root(spark)
-    publish(typed(df, schema) if schema is not None else df, root, table, version)
+
+    def build() -> DataFrame:
+        built = df() if callable(df) else df
+        return typed(built, schema) if schema is not None else built
+
+    publish_built(spark, build, root, table, version)
     return read_published(spark, root, table, version)
 
 
@@ -111,7 +116,7 @@ def two_stop_routes(spark, path):
 def city_pair_connections(spark, path):
     names = ("airport", "flight")
     return _written(spark, path, names, "city_pair_connections",
-                    routes.city_pair_connections(_t(spark, path, *names)),
+                    lambda: routes.city_pair_connections(_t(spark, path, *names)),
                     REPORT_SCHEMAS["city_pair_connections"])
 
 
@@ -121,7 +126,8 @@ def city_pair_connections_corrected(spark, path):
 
 def flight_hops(spark, path):
     return _written(spark, path, ("flight",), "flight_hops",
-                    hops.flight_hops(_t(spark, path, "flight")), REPORT_SCHEMAS["flight_hops"])
+                    lambda: hops.flight_hops(_t(spark, path, "flight")),
+                    REPORT_SCHEMAS["flight_hops"])
 
 
 def hop_path_counts(spark, path):
@@ -205,7 +211,7 @@ def assign_booking_ids(spark, path):
 def apply_bookings(spark, path):
     t = _t(spark, path, *_BOOKING_TABLES)
     return _written(spark, path, _BOOKING_TABLES, "booking_with_requests",
-                    seating.apply_bookings(t, seating.book_seats(t)), BOOKING_SCHEMA)
+                    lambda: seating.apply_bookings(t, seating.book_seats(t)), BOOKING_SCHEMA)
 
 
 def seat_plan(spark, path):

@@ -90,10 +90,16 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 def publish(df: DataFrame, root: str, name: str, version: str) -> str:
     """Write ``df`` as version ``version`` of table ``name`` (unless that version is
     already committed) and make it current.  Returns the version's path."""
-    spark = df.sparkSession
+    return publish_built(df.sparkSession, lambda: df, root, name, version)
+
+
+def publish_built(spark: SparkSession, build, root: str, name: str, version: str) -> str:
+    """:func:`publish` for the table ``build()`` returns, calling it only when the
+    version is not committed yet, so builders that run Spark jobs when called
+    (saved stages, fitted models) cost nothing on a restart."""
     path = version_path(root, name, version)
     if not is_committed(spark, path):
-        df.write.mode("overwrite").parquet(path)
+        build().write.mode("overwrite").parquet(path)
     write_text_atomic(spark, f"{root.rstrip('/')}/{name}/{CURRENT}", version)
     return path
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flightframe.operators import seating, upgrades
 from flightframe.plans import batch
-from flightframe.sources.store import publish, read_published, version_path
+from flightframe.sources.store import publish, publish_built, read_published, version_path
 from flightframe.sources.tables import load_tables
 
 
@@ -24,6 +24,17 @@ def test_publish_skips_committed_version(spark):
     assert read_published(spark, root, "t", "v1").count() == 3
 
 
+def test_committed_version_is_not_built_again(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    publish_built(spark, lambda: spark.range(3), root, "t", "v1")
+
+    def must_not_run():
+        raise AssertionError("a committed version was built again")
+
+    publish_built(spark, must_not_run, root, "t", "v1")
+    assert read_published(spark, root, "t").count() == 3
+
+
 def test_booking_run_restarts_to_identical_outputs(spark, data_dir):
     t = load_tables(spark, f"{data_dir}/sf0.001")
     root = tempfile.mkdtemp(prefix="run-")
