@@ -66,9 +66,11 @@ STATUS_SCHEMA = _schema(("flight_id", L), ("status", S), ("departed_at", TS), ("
                         ("dep_delay", L), ("arr_delay", L))
 
 
-def _status_rows(events: DataFrame, flights: DataFrame) -> DataFrame:
+def _status_rows(events: DataFrame, flights: DataFrame, how: str = "left") -> DataFrame:
+    """Status rows of every flight (``how="left"``) or only of the flights with
+    events (``how="inner"``)."""
     j = flights.select(F.col("id").alias("flight_id"), "s_dep", "s_arv").join(
-        events, "flight_id", "left")
+        events, "flight_id", how)
     status = (F.when(F.col("arrived_at").isNotNull(), "arrived")
               .when(F.col("departed_at").isNotNull(), "departed").otherwise("scheduled"))
     return j.select("flight_id", status.alias("status"), "departed_at", "arrived_at",
@@ -84,9 +86,8 @@ def live_flight_status(spark: SparkSession, path: str) -> DataFrame:
     log = UpsertLog(out, "status", ["flight_id"], STATUS_SCHEMA)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        known = batch.join(flights.select(F.col("id").alias("flight_id")), "flight_id", "left_semi")
-        log.write(_status_rows(known, flights).join(known.select("flight_id"), "flight_id",
-                                                    "left_semi"), epoch_id)
+        # Only the flights this batch touched, and only known ones.
+        log.write(_status_rows(batch, flights, how="inner"), epoch_id)
 
     run_available(_flight_events(spark, path).writeStream.outputMode("update")
                   .foreachBatch(upsert).option("checkpointLocation", ck))

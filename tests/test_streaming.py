@@ -164,3 +164,13 @@ def test_refund_withdrawn_when_an_earlier_departure_arrives(spark, one_file_per_
     assert {(r.airline, r.seat_class) for r in want} != before
     got = jobs.streaming_delay_refunds(spark, dst).collect()
     assert not diff(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("job", ["live_flight_status", "hourly_departure_delays",
+                                 "recording_lag_monitor"])
+def test_flight_event_streams_do_not_depend_on_batching(spark, data_dir, feeds,
+                                                       one_file_per_batch, job):
+    run = getattr(jobs, job)
+    in_batches = run(spark, feeds).collect()
+    whole = run(spark, f"{data_dir}/sf0.01").collect()
+    assert not diff(in_batches, whole), diff(in_batches, whole)
