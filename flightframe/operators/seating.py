@@ -54,30 +54,50 @@ def cabin_bookings(t: Tables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("booked"), F.max("row").alias("max_row")))
 
 
+def _cabins(t: Tables, cabin_counts: DataFrame | None = None) -> DataFrame:
+    """One row per cabin (flight_id, seat_class) of every flight with a known plane:
+    its capacity, the first and business capacities (for seat rows), the fare
+    (NULL when the flight has no fare row) and the bookings already in it.  Built
+    from flight-sized tables, so requests meet all flight-side facts in one join."""
+    fl = known_flights(t)
+    cabins = fl.select("flight_id", "capacity_first", "capacity_business", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("seat_class"), F.col(f"capacity_{c}").alias("capacity"))
+        for c in SEAT_CLASSES])).alias("c")).select(
+        "flight_id", "c.seat_class", "c.capacity", "capacity_first", "capacity_business")
+    pr = t.price.select("flight_id", F.col("economy").alias("fare_economy"),
+                        F.col("business").alias("fare_business"),
+                        F.col("first").alias("fare_first"), F.lit(True).alias("_priced"))
+    counts = (cabin_bookings(t) if cabin_counts is None else cabin_counts) \
+        .select("flight_id", "seat_class", "booked")
+    return (cabins.join(pr, "flight_id", "left")
+            .join(counts, ["flight_id", "seat_class"], "left")
+            .select("flight_id", "seat_class", "capacity", "capacity_first", "capacity_business",
+                    _by_class("fare_").alias("fare"), "_priced",
+                    F.coalesce(F.col("booked"), F.lit(0)).cast("long").alias("booked"),
+                    F.lit(True).alias("_known_flight")))
+
+
 def classify_requests(t: Tables, requests: DataFrame | None = None,
                       cabin_counts: DataFrame | None = None) -> DataFrame:
     """Every distinct request with its refusal reason (``invalid``, NULL when valid),
     the cabin's capacity, the fare and the bookings already in the cabin
-    (``cabin_counts`` may supply :func:`cabin_bookings` precomputed)."""
+    (``cabin_counts`` may supply :func:`cabin_bookings` precomputed).
+
+    Requests are joined once to the per-cabin table on (flight, class) and once to
+    the passengers; a request with a bad class matches no cabin and is refused
+    for its class first."""
     r = distinct_requests(t.booking_requests if requests is None else requests)
-    fl = known_flights(t).withColumn("_known_flight", F.lit(True))
-    pr = t.price.select("flight_id", F.col("economy").alias("fare_economy"),
-                        F.col("business").alias("fare_business"),
-                        F.col("first").alias("fare_first"), F.lit(True).alias("_priced"))
     ps = t.passenger.select(F.col("id").alias("pass_id"), F.lit(True).alias("_known_pass")) \
         .dropDuplicates(["pass_id"])
-    j = (r.join(fl, "flight_id", "left").join(pr, "flight_id", "left")
-         .join(ps, "pass_id", "left")
-         .join((cabin_bookings(t) if cabin_counts is None else cabin_counts)
-               .select("flight_id", "seat_class", "booked"), ["flight_id", "seat_class"], "left"))
+    j = (r.join(_cabins(t, cabin_counts), ["flight_id", "seat_class"], "left")
+         .join(ps, "pass_id", "left"))
     invalid = (F.when(~is_seat_class("seat_class"), "bad_class")
                .when(F.col("_known_flight").isNull(), "unknown_flight")
                .when(F.col("_priced").isNull(), "no_fare")
                .when(F.col("_known_pass").isNull(), "unknown_passenger"))
     return j.select(*REQUEST_COLUMNS, invalid.alias("invalid"),
-                    _by_class("capacity_").alias("capacity"),
-                    "capacity_first", "capacity_business",
-                    _by_class("fare_").alias("fare"),
+                    F.col("capacity").cast("int").alias("capacity"),
+                    "capacity_first", "capacity_business", "fare",
                     F.coalesce(F.col("booked"), F.lit(0)).cast("long").alias("booked"))
 
 
