@@ -9,7 +9,7 @@ compare with capacity, number the seats and give the accepted requests gap-free
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightframe.functions.columns import (ECONOMY_OVERBOOKING, SEAT_CLASSES, cabin_start_row,
@@ -237,13 +237,15 @@ def cabin_inventory(t: Tables) -> DataFrame:
 
 def seat_plan(t: Tables, layout: str = "dense") -> DataFrame:
     """The seat each booking should hold given its place in its cabin's booking
-    order by (datetime, id); NULL beyond the cabin's seats.  A cabin holds at most
-    its seats plus the overbooking allowance, so the per-cabin window is small."""
+    order by (datetime, id); NULL beyond the cabin's seats.  Places are ranked per
+    (cabin, minute) with running offsets, so even a cabin holding a large share of
+    all bookings is not sorted in one task; flight and booking keys are never NULL."""
     b = t.booking.select(F.col("id").alias("booking_id"), "flight_id", "seat_class", "datetime")
-    j = b.join(known_flights(t), "flight_id")
-    w = Window.partitionBy("flight_id", "seat_class").orderBy("datetime", "booking_id")
-    j = j.withColumn("position", (F.row_number().over(w) - 1).cast("long")) \
-        .withColumn("capacity", _by_class("capacity_"))
+    ranked = bucketed_row_number(b, ["flight_id", "seat_class"], "datetime", "booking_id",
+                                 out="_rn", keys_nullable=False)
+    j = (ranked.join(known_flights(t), "flight_id")
+         .withColumn("position", (F.col("_rn") - 1).cast("long"))
+         .withColumn("capacity", _by_class("capacity_")))
     inside = F.col("position") < F.col("capacity")
     start = cabin_start_row("seat_class", "capacity_first", "capacity_business", layout)
     return j.select("booking_id", "position",

@@ -2,16 +2,18 @@
 
 An overbooked booking is economy with no row and no letter.  On each eligible flight
 the waiting queue (oldest first) fills the free business seats, then the free first
-seats, and whoever is left is removed.  A flight's queue is at most the economy
-overbooking allowance, so the per-flight window is small.
+seats, and whoever is left is removed.  Queue places are ranked per (flight,
+minute) with running offsets, so no flight's queue is sorted in one task however
+long it grows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightframe.functions.columns import cabin_start_row, seat_letter, seat_row
+from flightframe.functions.ranking import bucketed_row_number
 from flightframe.sources.schemas import BOOKING_SCHEMA
 from flightframe.sources.tables import Tables
 
@@ -26,11 +28,13 @@ def is_overbooked():
 
 def overbooking_queue(t: Tables) -> DataFrame:
     """Seatless economy bookings of every flight, ranked oldest first by
-    (datetime, id)."""
-    w = Window.partitionBy("flight_id").orderBy("datetime", "id")
-    return (t.booking.filter(is_overbooked())
-            .select("flight_id", F.col("id").alias("booking_id"),
-                    F.row_number().over(w).cast("long").alias("position")))
+    (datetime, id).  Ranked per (flight, minute) with running offsets, so a flight
+    with a very long queue is not sorted in one task."""
+    waiting = t.booking.filter(is_overbooked()).select(
+        "flight_id", F.col("id").alias("booking_id"), "datetime")
+    return (bucketed_row_number(waiting, ["flight_id"], "datetime", "booking_id", out="position",
+                                keys_nullable=False)
+            .select("flight_id", "booking_id", "position"))
 
 
 def _flight_state(t: Tables) -> DataFrame:
