@@ -256,12 +256,15 @@ def airport_pair_min_flights(t: Tables, day=DEFAULT_DAY, min_layover_min: int =
     best = None
     hits = []
     for k in range(1, max_steps + 1):
-        hits.append(reach.filter("is_target")
-                    .groupBy("origin", F.col("inbound").alias("destination"))
-                    .agg(F.min("s_arv").alias("earliest_arrival"))
-                    .withColumn("min_flights", F.lit(k)))
+        # Per (origin, airport): the earliest landing within k flights, and the
+        # earliest landing of a flight that ends on the day (a finished itinerary).
         earliest = checkpointed(reach.groupBy("origin", F.col("inbound").alias("at"))
-                                .agg(F.min("s_arv").alias("e")))
+                                .agg(F.min("s_arv").alias("e"),
+                                     F.min(F.when(F.col("is_target"), F.col("s_arv")))
+                                     .alias("hit")))
+        hits.append(earliest.filter(F.col("hit").isNotNull())
+                    .select("origin", F.col("at").alias("destination"),
+                            F.col("hit").alias("earliest_arrival"), F.lit(k).alias("min_flights")))
         # Reach only grows from round to round, so entries are only added or
         # lowered: an unchanged entry count and sum of times means no entry
         # changed.  One scan of the saved rows, no join with the previous round.
@@ -270,8 +273,9 @@ def airport_pair_min_flights(t: Tables, day=DEFAULT_DAY, min_layover_min: int =
         if summary == best:
             break
         best = summary
-        reach = (cand.join(F.broadcast(earliest), (cand["outbound"] == earliest["at"])
-                           & (micros_between(earliest["e"], cand["s_dep"]) >= gap))
+        known = F.broadcast(earliest.select("origin", "at", "e"))
+        reach = (cand.join(known, (cand["outbound"] == known["at"])
+                           & (micros_between(known["e"], cand["s_dep"]) >= gap))
                  .select("origin", "id", "inbound", "s_arv", "is_target")
                  .unionByName(level1).distinct())
     allh = hits[0]
