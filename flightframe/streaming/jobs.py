@@ -175,8 +175,9 @@ def streaming_delay_refunds(spark: SparkSession, path: str) -> DataFrame:
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         both = batch.filter(F.col("departed_at").isNotNull() & F.col("arrived_at").isNotNull())
-        tt = t.with_tables(departure=both.select("flight_id", F.col("departed_at").alias("datetime")),
-                           arrival=both.select("flight_id", F.col("arrived_at").alias("datetime")))
+        tt = t.with_tables(
+            departure=both.select("flight_id", F.col("departed_at").alias("datetime")),
+            arrival=both.select("flight_id", F.col("arrived_at").alias("datetime")))
         owed = (revenue.join(both.select("flight_id"), "flight_id", "left_semi")
                 .join(refunds.refund_rates(tt), "flight_id", "left")
                 .select("flight_id", "seat_class", "airline",
@@ -220,10 +221,11 @@ def streaming_passenger_airline_counts(spark: SparkSession, path: str) -> DataFr
 
     Two chained streams.  The first drops redelivered arrivals with its
     de-duplication state and, per micro-batch, appends the (passenger, airline)
-    pairs of the newly arrived flights, reading only the parts of the booked-pairs
-    table (stored in arrival-day order) on those flights' arrival days.  The second keeps the distinct
-    pairs in its de-duplication state and each passenger's pair count in its
-    aggregation state, and upserts the counts that changed.  A replayed batch can
+    pairs of the newly arrived flights, reading only the parts of the
+    booked-pairs table (stored in arrival-day order) on those flights' arrival
+    days.  The second keeps the distinct pairs in its de-duplication state and
+    each passenger's pair count in its aggregation state, and upserts the counts
+    that changed.  A replayed batch can
     only append pairs again, which the second stream drops, so no count can exceed
     the true one."""
     out, ck = stream_dirs(spark, "streaming_passenger_airline_counts", path)
@@ -235,7 +237,8 @@ def streaming_passenger_airline_counts(spark: SparkSession, path: str) -> DataFr
     publish(booked_pairs_by_arrival_day(t).repartitionByRange("arv_day", "flight_id")
             .sortWithinPartitions("arv_day", "flight_id"), out, "booked_pairs", version)
     pairs_table = read_published(spark, out, "booked_pairs", version)
-    arrival_days = t.flight.select(F.col("id").alias("flight_id"), F.to_date("s_arv").alias("arv_day"))
+    arrival_days = t.flight.select(F.col("id").alias("flight_id"),
+                                   F.to_date("s_arv").alias("arv_day"))
     pairs_dir = f"{out}/pairs"
     counts_log = UpsertLog(out, "counts", ["pass_id"], COUNTS)
 

@@ -39,9 +39,11 @@ def _world(seed: int) -> dict[str, list[tuple]]:
             for k in range(rnd.randint(0, most)):
                 bid += rnd.choice([1, 1, 2])
                 seated = k < caps[f[2]][c]
+                row, letter = (1 + k // 6, "ABCDEF"[k % 6]) if seated else (None, None)
                 bookings.append((bid, rnd.randint(1, 5), f[0], T0 - dt.timedelta(days=1), 90, c,
-                                 1 + k // 6 if seated else None, "ABCDEF"[k % 6] if seated else None))
-    odd_classes = ["economy"] * 6 + ["business"] * 2 + ["first", "Economy", None, "premium", " first"]
+                                 row, letter))
+    odd_classes = (["economy"] * 6 + ["business"] * 2
+                   + ["first", "Economy", None, "premium", " first"])
     requests = []
     for rid in range(1, 121):
         flight = 1 if rid % 3 == 0 else rnd.randint(1, 9)
@@ -150,7 +152,8 @@ def _upgrade_one_flight_at_a_time(world):
             else:
                 out.append((b[0], f[0], "removed", None, None, None))
                 continue
-            out.append((b[0], f[0], "upgraded", cls, _start_row(cls, cap) + k // 6, "ABCDEF"[k % 6]))
+            seat_row = _start_row(cls, cap) + k // 6
+            out.append((b[0], f[0], "upgraded", cls, seat_row, "ABCDEF"[k % 6]))
     return sorted(out)
 
 
@@ -159,7 +162,8 @@ UPGRADE_SEEDS = [7, 8, 15, 20]
 
 
 def test_upgrade_worlds_cover_every_outcome():
-    outcomes = {(r[2], r[3]) for s in UPGRADE_SEEDS for r in _upgrade_one_flight_at_a_time(_world(s))}
+    outcomes = {(r[2], r[3]) for s in UPGRADE_SEEDS
+                for r in _upgrade_one_flight_at_a_time(_world(s))}
     assert outcomes == {("upgraded", "business"), ("upgraded", "first"), ("removed", None)}
 
 

@@ -17,8 +17,10 @@ AIRPORTS = ["YYZ", "YUL", "BOS", "SEA", "JFK", "LAX", "ORD", "YVR", "MIA", "DEN"
 # A keying error lets the second flight of an itinerary leave the day before:
 # 901 is keyed to land before it leaves, and 902 connects to it.
 KEYED_BACKWARDS = [
-    (901, "NA", None, "YYZ", "YUL", dt.datetime(2021, 4, 30, 23, 0), dt.datetime(2021, 4, 29, 22, 0)),
-    (902, "NA", None, "YUL", "MIA", dt.datetime(2021, 4, 29, 23, 0), dt.datetime(2021, 4, 30, 1, 0)),
+    (901, "NA", None, "YYZ", "YUL",
+     dt.datetime(2021, 4, 30, 23, 0), dt.datetime(2021, 4, 29, 22, 0)),
+    (902, "NA", None, "YUL", "MIA",
+     dt.datetime(2021, 4, 29, 23, 0), dt.datetime(2021, 4, 30, 1, 0)),
 ]
 
 
