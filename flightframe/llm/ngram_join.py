@@ -3,11 +3,12 @@
 Two sets that are similar enough share a known number of shingles (T).  The steps:
 
 1. Documents with equal sets become one class, so copies are never compared.
-2. Shingles are put in one order, the frequent ones last, by a counting sketch of fixed size.
+2. Shingles are put in one order, the rarest first, by a counting sketch of fixed size.
    Similar sets then share at least ``COMMON`` shingles among their first few, the prefix.
    Only prefixes are indexed, and common passages do not appear in them.
-3. Each class is first compared with the smallest class on each of its inverted lists.  That
-   joins large groups of near copies without looking at all their pairs.
+3. Each class is first compared with one other: of the smallest classes on its inverted lists
+   the one it meets most often.  That joins large groups of near copies without looking at all
+   their pairs.
 4. Then classes of different components that share enough of their prefixes are compared.
 5. A comparison is a DivideSkip search: short inverted lists are merged and counted, and long
    ones are probed by binary search for the candidates that can still reach T.
@@ -34,8 +35,8 @@ from flightframe.session import checkpointed
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 COMMON = 3
-COUNTERS = 1 << 20
-_BLOCKS = 16
+COUNTERS = 1 << 22
+_BLOCKS = 64
 
 
 def shingle_sets(texts: pa.Array, k: int) -> list[np.ndarray]:
@@ -61,13 +62,14 @@ _CLASSES = "id long, set_a long, set_b long, n int, block int, counts binary"
 
 
 def _classes(rows: DataFrame, k: int) -> tuple[DataFrame, np.ndarray]:
-    """Two hashes and the size of each document's set, and the frequency class of each counter."""
+    """Two hashes and the size of each document's set, and a rank from 0 to 63 for each counter,
+    higher where it counted more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for piece in pieces(batch, "text"):
                 sets = shingle_sets(piece["text"], k)
-                counts += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS).astype(np.uint32)
+                np.add.at(counts, _counter(np.concatenate(sets)), np.uint32(1))
                 a, b = (np.array([mix(s ^ np.uint64(salt)).sum(dtype=np.uint64) for s in sets],
                                  np.uint64).view(np.int64) for salt in (1, 2))
                 n = len(sets)
@@ -94,8 +96,8 @@ def _classes(rows: DataFrame, k: int) -> tuple[DataFrame, np.ndarray]:
     counts = np.zeros((_BLOCKS, COUNTERS // _BLOCKS))
     for row in sums:
         counts[row["block"]] = np.frombuffer(row["total"], np.int64)
-    usual = 1.5 * counts.mean() + 8
-    rank = np.ceil(np.log2(np.maximum(counts.ravel() / usual, 1))).astype(np.uint8)
+    times_usual = np.maximum(counts.ravel(), 1) / max(1, counts.mean())
+    rank = np.clip(16 + np.round(8 * np.log2(times_usual)), 0, 63).astype(np.uint8)
     return done.where("block is null").select("id", "set_a", "set_b", "n"), rank
 
 
@@ -109,16 +111,17 @@ def _prefixes(rows: DataFrame, k: int, percent: int, rank: np.ndarray) -> DataFr
         for s in shingle_sets(batch["text"], k):
             if len(s):
                 found.setdefault(int(mix(s ^ np.uint64(1)).sum(dtype=np.uint64)), s)
-        first = []
+        first = [np.zeros(0, np.uint64)]
         for s in found.values():
             order = held.value[_counter(s)].astype(np.uint64) << np.uint64(58) | s >> np.uint64(6)
-            size = min(len(s), len(s) + -(-percent * len(s) // -100) + COMMON)
+            size = min(len(s), len(s) - -(-percent * len(s) // 100) + COMMON)
             first.append(s[np.argsort(order, kind="stable")[:size]])
-        keys = np.fromiter(found, np.uint64, len(found)).view(np.int64)
-        return record(shingle=np.concatenate([*first, np.zeros(0, np.uint64)]).view(np.int64),
-                      set_a=np.repeat(keys, [*map(len, first)]))
+        keys = np.fromiter([0, *found], np.uint64, len(first)).view(np.int64)
+        return record(shingle=np.concatenate(first).view(np.int64),
+                      set_a=np.repeat(keys, [*map(len, first)]),
+                      place=np.concatenate([np.arange(len(f), dtype=np.int32) for f in first]))
 
-    return map_texts(rows.select("text"), "text", run, "shingle long, set_a long")
+    return map_texts(rows.select("text"), "text", run, "shingle long, set_a long, place int")
 
 
 def occurrence_search(query: np.ndarray, members: list[np.ndarray], need: np.ndarray) -> np.ndarray:
@@ -205,18 +208,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared = (prefixes.groupBy("shingle").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high"))
               .where("low < high").select("shingle"))
     index = checkpointed(prefixes.join(shared, "shingle", "left_semi").distinct()
-                         .join(classes.select("set_a", "node", "n"), "set_a").select("shingle", "node", "n"))
-    enough = f"least({COMMON}, {_needed('n_a', 'n_b', percent)})"
-    sizes = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+                         .join(classes.select("set_a", "node", "n"), "set_a").select("shingle", "node", "n", "place"))
+    # The first COMMON of T common shingles have all others behind them in both sets.
+    needed = _needed("n_a", "n_b", percent)
+    early = (f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+             f" and place_a < n_a - {needed} + {COMMON} and place_b < n_b - {needed} + {COMMON}")
 
     def counted(pairs: DataFrame) -> DataFrame:
-        return (pairs.where(sizes).groupBy("a", "b", "n_a", "n_b").count()
-                .where(f"count >= {enough}").select("a", "b"))
+        return (pairs.where(early).groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("common"))
+                .where(f"common >= least({COMMON}, {needed})"))
 
-    heads = index.groupBy("shingle").agg(F.min(F.struct("node", "n")).alias("head"))
+    heads = index.groupBy("shingle").agg(F.min(F.struct("node", "n", "place")).alias("head"))
     stars = checkpointed(counted(index.join(heads, "shingle").where("node > head.node").select(
         F.col("head.node").alias("a"), F.col("node").alias("b"), F.col("head.n").alias("n_a"),
-        F.col("n").alias("n_b"))))
+        F.col("n").alias("n_b"), F.col("head.place").alias("place_a"), F.col("place").alias("place_b")))
+        .groupBy("b").agg(F.max_by("a", F.struct("common", -F.col("a"))).alias("a")))
     links = _similar(stars, rows, shingle_words, percent)
 
     joined = components(links)
@@ -225,10 +231,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     groups = placed.select("shingle", "component").distinct()
     meet = (groups.withColumnRenamed("component", "one").join(
         groups.withColumnRenamed("component", "other"), "shingle").where("one < other"))
-    left = placed.select("shingle", F.col("component").alias("one"), F.col("node").alias("a"), F.col("n").alias("n_a"))
-    right = placed.select("shingle", F.col("component").alias("other"), F.col("node").alias("b"), F.col("n").alias("n_b"))
+    left, right = (placed.select("shingle", F.col("component").alias(group), *(
+        F.col(c).alias(new) for c, new in (("node", side), ("n", f"n_{side}"), ("place", f"place_{side}"))))
+        for group, side in (("one", "a"), ("other", "b")))
     across = (counted(meet.join(left, ["shingle", "one"]).join(right, ["shingle", "other"]))
-              .join(stars, ["a", "b"], "left_anti"))
+              .select("a", "b").join(stars, ["a", "b"], "left_anti"))
     links = links.unionByName(_similar(checkpointed(across), rows, shingle_words, percent))
     same_id = (sets.where("n > 0").join(classes, ["set_a", "set_b", "n"])
                .where("id <> node").select(F.col("id").alias("a"), F.col("node").alias("b")))
