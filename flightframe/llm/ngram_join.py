@@ -34,7 +34,7 @@ from flightframe.session import checkpointed
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-COMMON = 3
+COMMON = 1
 COUNTERS = 1 << 22
 _BLOCKS = 64
 
