@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightframe.session import checkpointed
+from flightframe.llm.selection import saved
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -21,13 +21,13 @@ def components(edges: DataFrame) -> DataFrame:
         low = pairs.groupBy("u").agg(F.min("v").alias("low"))
         return pairs.join(low.select("u", F.least("u", "low").alias("low")), "u")
 
-    state, before = checkpointed(edges.where("a <> b").select(
+    state, before = saved(edges.where("a <> b").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()), None
     while True:
         both = state.unionByName(state.select(F.col("v").alias("u"), F.col("u").alias("v")))
         larger = hang(both).where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         smaller = hang(larger)
-        state = checkpointed(
+        state = saved(
             smaller.where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
             .unionByName(smaller.select("u", F.col("low").alias("v"))).distinct())
         now = state.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()

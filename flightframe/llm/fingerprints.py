@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightframe.llm.text import mix, pieces, range_hashes, record, utf8
-from flightframe.session import checkpointed
+from flightframe.llm.selection import saved
 
 WINDOW = 7
 CHUNKS = 64
@@ -178,7 +178,7 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     order = F.col("id").desc(), F.col("text")
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    done = checkpointed(rows.repartitionByRange(F.col("id").desc()).sortWithinPartitions(*order)
+    done = saved(rows.repartitionByRange(F.col("id").desc()).sortWithinPartitions(*order)
                         .withColumn("part", F.spark_partition_id()).mapInArrow(_neighbours, _PAIRS))
     # Two rows per partition are left: each last text meets the first of the next partition.
     firsts = done.where("edge = 1").select("part", F.col("text").alias("following"))

@@ -28,9 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightframe.llm.components import components
-from flightframe.llm.selection import join_ids
+from flightframe.llm.selection import join_ids, saved
 from flightframe.llm.text import gram_hashes, map_texts, mix, pieces, record, words
-from flightframe.session import checkpointed
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -90,7 +89,7 @@ def _classes(rows: DataFrame, k: int) -> tuple[DataFrame, np.ndarray]:
                 total += np.frombuffer(zlib.decompress(c), np.uint32)
         yield record(block=np.array([block], np.int32), total=[total.tobytes()])
 
-    done = checkpointed(rows.mapInArrow(run, _CLASSES))
+    done = saved(rows.mapInArrow(run, _CLASSES))
     sums = (done.where("block is not null").select("block", "counts").groupBy("block")
             .applyInArrow(add, "block int, total binary").collect())
     counts = np.zeros((_BLOCKS, COUNTERS // _BLOCKS))
@@ -181,13 +180,13 @@ def _similar(pairs: DataFrame, rows: DataFrame, k: int, percent: int) -> DataFra
                 keep.append(occurrence_search(query, members, -(-percent * total // (100 + percent))))
             yield batch.select(["a", "b"]).filter(pa.array(np.concatenate(keep)))
 
-    ids = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    found = checkpointed(map_texts(join_ids(rows, ids, "left_semi"), "text", sets,
+    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    found = saved(map_texts(join_ids(rows, ids, "left_semi"), "text", sets,
                                    "id long, shingles binary"))
     with_sets = (pairs.join(found.select(F.col("id").alias("b"), F.col("shingles").alias("set_of_b")), "b")
                  .join(found.select(F.col("id").alias("a"), F.col("shingles").alias("set_of_a")), "a"))
     with _batches_of(rows.sparkSession, 500):
-        return checkpointed(with_sets.select("a", "b", "set_of_a", "set_of_b")
+        return saved(with_sets.select("a", "b", "set_of_a", "set_of_b")
                             .mapInArrow(search, "a long, b long"))
 
 
@@ -203,11 +202,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = docs.select(F.col(id_column).cast("long").alias("id"),
                        F.col(text_column).alias("text")).where("id is not null")
     sets, rank = _classes(rows, shingle_words)
-    classes = checkpointed(sets.where("n > 0").groupBy("set_a", "set_b", "n").agg(F.min("id").alias("node")))
+    classes = saved(sets.where("n > 0").groupBy("set_a", "set_b", "n").agg(F.min("id").alias("node")))
     prefixes = _prefixes(rows, shingle_words, percent, rank)
     shared = (prefixes.groupBy("shingle").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high"))
               .where("low < high").select("shingle"))
-    index = checkpointed(prefixes.join(shared, "shingle", "left_semi").distinct()
+    index = saved(prefixes.join(shared, "shingle", "left_semi").distinct()
                          .join(classes.select("set_a", "node", "n"), "set_a").select("shingle", "node", "n", "place"))
     # The first COMMON of T common shingles have all others behind them in both sets.
     needed = _needed("n_a", "n_b", percent)
@@ -219,14 +218,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 .where(f"common >= least({COMMON}, {needed})"))
 
     heads = index.groupBy("shingle").agg(F.min(F.struct("node", "n", "place")).alias("head"))
-    stars = checkpointed(counted(index.join(heads, "shingle").where("node > head.node").select(
+    stars = saved(counted(index.join(heads, "shingle").where("node > head.node").select(
         F.col("head.node").alias("a"), F.col("node").alias("b"), F.col("head.n").alias("n_a"),
         F.col("n").alias("n_b"), F.col("head.place").alias("place_a"), F.col("place").alias("place_b")))
         .groupBy("b").agg(F.max_by("a", F.struct("common", -F.col("a"))).alias("a")))
     links = _similar(stars, rows, shingle_words, percent)
 
     joined = components(links)
-    placed = checkpointed(index.join(joined.withColumnRenamed("id", "node"), "node", "left")
+    placed = saved(index.join(joined.withColumnRenamed("id", "node"), "node", "left")
                           .withColumn("component", F.coalesce("component", "node")))
     groups = placed.select("shingle", "component").distinct()
     meet = (groups.withColumnRenamed("component", "one").join(
@@ -236,7 +235,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         for group, side in (("one", "a"), ("other", "b")))
     across = (counted(meet.join(left, ["shingle", "one"]).join(right, ["shingle", "other"]))
               .select("a", "b").join(stars, ["a", "b"], "left_anti"))
-    links = links.unionByName(_similar(checkpointed(across), rows, shingle_words, percent))
+    links = links.unionByName(_similar(saved(across), rows, shingle_words, percent))
     same_id = (sets.where("n > 0").join(classes, ["set_a", "set_b", "n"])
                .where("id <> node").select(F.col("id").alias("a"), F.col("node").alias("b")))
     found = components(links.unionByName(same_id))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightframe.session import checkpointed
+from flightframe.llm.selection import saved
 
 _ROW_BITS = 33  # monotonically_increasing_id(): partition above, row within it below
 
@@ -20,7 +20,7 @@ def with_running_totals(df: DataFrame, order: list[str], totals: dict[str, str])
     function narrow rows.
     """
     row = F.monotonically_increasing_id()
-    saved = checkpointed(df.repartitionByRange(*order).sortWithinPartitions(*order)
+    saved = saved(df.repartitionByRange(*order).sortWithinPartitions(*order)
                          .withColumn("_row", row)
                          .withColumn("_part", F.shiftright("_row", _ROW_BITS)))
     earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

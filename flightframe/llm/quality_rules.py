@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flightframe.llm.text import (SPACE, gram_hashes, map_texts, mix, range_hashes, record, sums,
                                   words)
-from flightframe.session import checkpointed
+from flightframe.llm.selection import saved
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 WINDOW = 8
@@ -102,7 +102,7 @@ def limits(measured: DataFrame) -> DataFrame:
     """The largest usual value of each measure per language and source, from sketches of the
     documents that pass the base rules."""
     names = list(SLACK)
-    sketches = checkpointed(
+    sketches = saved(
         measured.where("not base_failed").withColumns(_shares()).groupBy("lang", "source")
         .agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(c).alias(c) for c in names)))
 
@@ -127,8 +127,8 @@ def limits(measured: DataFrame) -> DataFrame:
 def judge(docs: DataFrame, **columns: str) -> DataFrame:
     """``measures`` of every document with ``kept``: false where the base rules fail or a
     measure exceeds the limit of the document's language and source."""
-    measured = checkpointed(measures(docs, **columns))
-    most = checkpointed(limits(measured))
+    measured = saved(measures(docs, **columns))
+    most = saved(limits(measured))
     if most.count() <= BROADCAST_GROUPS:
         most = F.broadcast(most)
     most = most.withColumnsRenamed({"lang": "for_lang", "source": "for_source"})

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightframe.session import checkpoint_root
+
 # Up to this many ids (8 bytes each) are sent to every task; more are joined by shuffling.
 BROADCAST_IDS = 500_000
 
@@ -13,3 +17,12 @@ def join_ids(df: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """``df`` joined with the one column of ``ids``, a saved table; ``how`` is ``left_semi`` to
     keep the listed rows or ``left_anti`` to drop them."""
     return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, ids.columns[0], how)
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as a Parquet table of its own on the shared storage, for
+    plans that read it more than once.  A lost executor costs a new read, and Parquet takes a
+    third of the space that a checkpoint of the same rows does."""
+    path = f"{checkpoint_root(df.sparkSession)}/stage-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

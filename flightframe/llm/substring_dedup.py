@@ -23,12 +23,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from flightframe.llm.text import gram_hashes, map_texts, range_hashes, record, sums, words
-from flightframe.session import checkpointed
+from flightframe.llm.text import PIECE_BYTES, gram_hashes, map_texts, range_hashes, record, sums, words
+from flightframe.llm.selection import saved
 
 SPAN = 50
 SEED = 10
@@ -100,22 +101,34 @@ def _edges(batch: pa.RecordBatch, span: int) -> pa.RecordBatch:
                   version=batch["version"].take(text), start=start.astype(np.int32))
 
 
+@F.arrow_udf("binary")
+def _packed(texts: pa.Array) -> pa.Array:
+    pack = zstandard.ZstdCompressor(level=6).compress
+    return pa.array([None if t is None else pack(t.encode()) for t in texts.to_pylist()], pa.binary())
+
+
+def _unpacked(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch with its texts as they were before :func:`_packed`."""
+    open_ = zstandard.ZstdDecompressor().decompress
+    at = batch.schema.get_field_index("text")
+    texts = [None if t is None else open_(t).decode() for t in batch["text"].to_pylist()]
+    return batch.set_column(at, "text", pa.array(texts, pa.string()))
+
+
 def _keyed(docs: DataFrame, id_column: str, text_column: str, carry: list[str]) -> DataFrame:
-    """Documents dealt by id and a checksum of the text, which tells apart rows that share
-    an id.  Both joins with whole texts read this one exchange."""
-    return (docs.select(F.col(id_column).cast("long").alias("id"),
-                        F.coalesce(F.crc32(F.col(text_column)), F.lit(0)).alias("version"),
-                        F.col(text_column).alias("text"),
-                        F.struct(F.lit(True).alias("_"), *carry).alias("row")))
+    """Documents with a checksum of the text, which tells apart rows that share an id."""
+    return docs.select(F.col(id_column).cast("long").alias("id"),
+                       F.coalesce(F.crc32(F.col(text_column)), F.lit(0)).alias("version"),
+                       F.col(text_column).alias("text"), F.struct(F.lit(True).alias("_"), *carry).alias("row"))
 
 
-def _spans(rows: DataFrame, dealt: DataFrame, span: int, seed: int) -> DataFrame:
+def _spans(rows: DataFrame, texts: DataFrame, span: int, seed: int) -> DataFrame:
     paths = map_texts(rows.select("id", "version", "text").where("id is not null"), "text",
                       lambda batch: _paths(batch, span, seed), _PATHS)
     path, edge, doc = ["seed", "path_a", "path_b"], ["edge_a", "edge_b"], ["id", "version"]
     seeds = (paths.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high"))
              .where("low < high").select("seed"))
-    shared = checkpointed(paths.join(seeds, "seed", "left_semi"))
+    shared = saved(paths.join(seeds, "seed", "left_semi"))
     owners = shared.groupBy(*path).agg(F.min("id").alias("owner"))
     branching = (owners.groupBy("seed")
                  .agg(*(f(c).alias(f"{f.__name__}_{c}") for c in path[1:] for f in (F.min, F.max)))
@@ -125,8 +138,9 @@ def _spans(rows: DataFrame, dealt: DataFrame, span: int, seed: int) -> DataFrame
         *doc, "start", (F.col("edges") + F.lit(span - 1)).alias("words"))
     first = (walks.where("id = owner").join(branching, "seed", "left_semi")
              .groupBy(*doc).agg(F.collect_list(F.struct("start", "edges")).alias("paths")))
-    edges = checkpointed(map_texts(
-        dealt.select(*doc, "text").join(first, doc), "text", lambda batch: _edges(batch, span), _EDGES))
+    edges = saved(map_texts(
+        texts.select(*doc, "text").join(first, doc), "text",
+        lambda batch: _edges(_unpacked(batch), span), _EDGES, PIECE_BYTES // 2))
     earliest = (edges.groupBy(*edge).agg(F.min("id").alias("owner"), F.max("id").alias("high"))
                 .where("owner < high").drop("high"))
     return later.unionByName(edges.join(earliest, edge).where("id > owner")
@@ -170,8 +184,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     they take nothing from one another.
     """
     rows = _keyed(docs, id_column, text_column, carry or [])
-    dealt = rows.repartition("id", "version")
-    spans = (_spans(rows, dealt, span, seed).groupBy("id", "version")
+    texts = rows.withColumn("text", _packed("text"))  # whole texts are shuffled compressed
+    spans = (_spans(rows, texts, span, seed).groupBy("id", "version")
              .agg(F.collect_list(F.struct("start", "words")).alias("spans")))
     schema = StructType([rows.schema["id"], rows.schema["row"], *_TEXTS])
-    return map_texts(dealt.join(spans, ["id", "version"], "left"), "text", _without, schema)
+    return map_texts(texts.join(spans, ["id", "version"], "left"), "text",
+                     lambda batch: _without(_unpacked(batch)), schema, PIECE_BYTES // 2)

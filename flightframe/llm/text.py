@@ -168,11 +168,11 @@ def pieces(batch: pa.RecordBatch, column: str,
 
 
 def map_texts(df: DataFrame, column: str, function: Callable[[pa.RecordBatch], pa.RecordBatch],
-              schema: str | StructType) -> DataFrame:
-    """Apply ``function`` to runs of rows of about ``PIECE_BYTES`` of text, on the executors."""
+              schema: str | StructType, limit: int = PIECE_BYTES) -> DataFrame:
+    """Apply ``function`` to runs of rows of about ``limit`` bytes of text, on the executors."""
     def run(batches):
         for batch in batches:
-            for piece in pieces(batch, column):
+            for piece in pieces(batch, column, limit):
                 yield function(piece)
 
     return df.mapInArrow(run, schema)
