@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from flightframe.llm import language_id, ngram_join, packing, quality_rules, substring_dedup
 from flightframe.llm.queries import WORD_TOKENIZER, tokenizer_file
-from flightframe.llm.selection import join_ids
-from flightframe.session import checkpoint_root, checkpointed
+from flightframe.llm.selection import join_ids, saved
+from flightframe.session import checkpoint_root
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    ids = checkpointed(rejected.select(F.col("id").alias("doc_id")).distinct())
+    ids = saved(rejected.select(F.col("id").alias("doc_id")).distinct())
     return join_ids(docs, ids, "left_anti").select(docs.columns)
 
 
