@@ -26,10 +26,10 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from flightframe.llm.text import PIECE_BYTES, gram_hashes, map_texts, range_hashes, record, sums, words
 from flightframe.llm.selection import saved
+from flightframe.llm.text import PIECE_BYTES, gram_hashes, map_texts, range_hashes, record, sums, words
 
 SPAN = 50
 SEED = 10
@@ -101,7 +101,7 @@ def _edges(batch: pa.RecordBatch, span: int) -> pa.RecordBatch:
                   version=batch["version"].take(text), start=start.astype(np.int32))
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def _packed(texts: pa.Array) -> pa.Array:
     pack = zstandard.ZstdCompressor(level=6).compress
     return pa.array([None if t is None else pack(t.encode()) for t in texts.to_pylist()], pa.binary())
