@@ -109,9 +109,8 @@ class Model:
             rows = self.costs[length].find(keys)
             cost[left] += self.costs[length].rows[rows]
             left, keys = left[rows < 0], keys[rows < 0]
-            if length > 1:
-                context = _context(keys, length)
-                cost[left] += self.escapes[length - 1].rows[self.escapes[length - 1].find(context)]
+            escapes = self.escapes[length - 1]
+            cost[left] += escapes.rows[escapes.find(_context(keys, length))]
         cost[left] += 8
         np.cumsum(cost, axis=0, out=total[1:])
         return total[at[1:]] - total[at[:-1]]
@@ -154,7 +153,7 @@ def build_model(counts: pd.DataFrame) -> Model:
         else:
             shorter = costs[length - 1]
             lower = shorter.rows[shorter.find(_shorter(keys, length - 1))]
-            escapes[length - 1] = _Table(contexts, escape.astype(np.float32))
+        escapes[length - 1] = _Table(contexts, escape.astype(np.float32))
         cost = np.where(seen > 0, cost, escape[of] + lower)
         costs[length] = _Table(keys, cost.astype(np.float32))
     return Model(languages, costs, escapes)

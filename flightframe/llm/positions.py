@@ -20,17 +20,17 @@ def with_running_totals(df: DataFrame, order: list[str], totals: dict[str, str])
     function narrow rows.
     """
     row = F.monotonically_increasing_id()
-    saved = saved(df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = saved(df.repartitionByRange(*order).sortWithinPartitions(*order)
                          .withColumn("_row", row)
                          .withColumn("_part", F.shiftright("_row", _ROW_BITS)))
     earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = (Window.partitionBy("_part").orderBy("_row")
                     .rowsBetween(Window.unboundedPreceding, -1))
     zero = F.lit(0).cast("long")
-    parts = saved.groupBy("_part").agg(*(F.sum(c).alias(f"_sum_{n}") for n, c in totals.items()))
+    parts = rows.groupBy("_part").agg(*(F.sum(c).alias(f"_sum_{n}") for n, c in totals.items()))
     offsets = parts.select("_part", *(F.coalesce(F.sum(f"_sum_{n}").over(earlier_parts), zero)
                                       .alias(f"_offset_{n}") for n in totals))
-    return (saved.withColumns({n: F.coalesce(F.sum(c).over(earlier_rows), zero)
+    return (rows.withColumns({n: F.coalesce(F.sum(c).over(earlier_rows), zero)
                                for n, c in totals.items()})
             .join(offsets, "_part")
             .withColumns({n: F.col(n) + F.col(f"_offset_{n}") for n in totals})
