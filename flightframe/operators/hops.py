@@ -13,6 +13,7 @@ one hash key per day instead of one key for the whole schedule.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,12 +103,15 @@ REPEAT_BLOCK = 4096
 
 
 def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
-    """Each row repeated ``count_col`` times (the column is dropped)."""
+    """Each row repeated ``count_col`` times (the column is dropped).  The few counted
+    rows are dealt out in blocks before they grow into the full result."""
     blocks = df.withColumn("_blk", F.explode(F.sequence(
         F.lit(0).cast("long"), F.floor((F.col(count_col) - 1) / REPEAT_BLOCK).cast("long"))))
     size = F.least(F.lit(REPEAT_BLOCK).cast("long"),
                    F.col(count_col).cast("long") - F.col("_blk") * REPEAT_BLOCK)
-    return (blocks.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), size)))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (blocks.repartition(tasks)
+            .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), size)))
             .drop("_blk", "_i", count_col))
 
 
@@ -121,8 +125,7 @@ def flight_hops(t: Tables, origin: str = DEFAULT_ORIGIN, day=DEFAULT_DAY, n: int
 
 
 def earliest_arrivals_from_hub(t: Tables, origin: str = DEFAULT_ORIGIN, day=DEFAULT_DAY,
-                               max_layover_h: float = DEFAULT_MAX_LAYOVER_H,
-                               max_steps: int = 100_000) -> DataFrame:
+                               max_layover_h: float = DEFAULT_MAX_LAYOVER_H) -> DataFrame:
     """Earliest arrival and fewest flights to each airport from ``origin``, starting
     on ``day``, with any number of connections of 0 to ``max_layover_h`` hours.
 
@@ -148,7 +151,7 @@ def earliest_arrivals_from_hub(t: Tables, origin: str = DEFAULT_ORIGIN, day=DEFA
 
     reached, frontier, level = first, first, 1
     lo, hi = bounds(first)
-    while lo is not None and level < max_steps:
+    while lo is not None:
         level += 1
         window = ((F.col("s_dep") >= ntz_literal(lo))
                   & (F.col("s_dep") <= ntz_literal(hi) + reach_window))
@@ -179,7 +182,7 @@ def _path_summary(state: DataFrame, origin_time) -> tuple:
     ]).first())
 
 
-def _on_some_path(flights: DataFrame, gap: int, max_steps: int, origin_time) -> DataFrame:
+def _on_some_path(flights: DataFrame, gap: int, origin_time) -> DataFrame:
     """Flights (with ``is_source`` and ``is_target`` flags) lying on some itinerary
     from a source flight to a target flight, connections at least ``gap`` apart.
 
@@ -219,7 +222,7 @@ def _on_some_path(flights: DataFrame, gap: int, max_steps: int, origin_time) ->
 
     state = advance(marked(None))
     summary = _path_summary(state, origin_time)
-    for _ in range(max_steps):
+    while True:
         nxt = advance(marked(state))
         nxt_summary = _path_summary(nxt, origin_time)
         state = nxt
@@ -229,8 +232,7 @@ def _on_some_path(flights: DataFrame, gap: int, max_steps: int, origin_time) ->
     return marked(state).filter(F.col("_in_f") & F.col("_in_b")).drop("_in_f", "_in_b")
 
 
-def airport_pair_min_flights(t: Tables, day=DEFAULT_DAY, min_layover_min: int = 30,
-                             max_steps: int = 10_000) -> DataFrame:
+def airport_pair_min_flights(t: Tables, day=DEFAULT_DAY, min_layover_min: int = 30) -> DataFrame:
     """For every ordered pair of airports joined by an itinerary that starts and ends
     on ``day`` (connections at least ``min_layover_min`` apart, any length), the
     fewest flights and the earliest arrival.
@@ -238,9 +240,8 @@ def airport_pair_min_flights(t: Tables, day=DEFAULT_DAY, min_layover_min: int =
     Rounds of a Bellman-Ford relaxation over (origin, airport) -> earliest landing:
     a flight is reachable from an origin within k+1 flights exactly when the
     earliest landing at its airport within k flights is ``gap`` before it leaves.
-    That table has at most airports x airports rows, so each round joins the
-    candidate flights to a small broadcast side, and the search stops when a round
-    improves no entry.  Candidates are first narrowed to flights lying on some
+    That table has at most airports x airports rows, and the search stops when a
+    round improves no entry.  Candidates are first narrowed to flights lying on some
     source-to-target itinerary."""
     gap = minutes(min_layover_min)
     d = F.lit(_day(day))
@@ -248,14 +249,14 @@ def airport_pair_min_flights(t: Tables, day=DEFAULT_DAY, min_layover_min: int =
     day_start = dt.datetime.combine(_day(day), dt.time())
     flagged = (flights.withColumn("is_source", F.to_date("s_dep") == d)
                .withColumn("is_target", F.to_date("s_arv") == d))
-    cand = checkpointed(_on_some_path(flagged, gap, max_steps, day_start))
+    cand = checkpointed(_on_some_path(flagged, gap, day_start))
 
     level1 = cand.filter("is_source").select(F.col("outbound").alias("origin"), "id", "inbound",
                                             "s_arv", "is_target")
     reach = level1
     best = None
     hits = []
-    for k in range(1, max_steps + 1):
+    for k in itertools.count(1):
         # Per (origin, airport): the earliest landing within k flights, and the
         # earliest landing of a flight that ends on the day (a finished itinerary).
         earliest = checkpointed(reach.groupBy("origin", F.col("inbound").alias("at"))
@@ -273,11 +274,11 @@ def airport_pair_min_flights(t: Tables, day=DEFAULT_DAY, min_layover_min: int =
         if summary == best:
             break
         best = summary
-        known = F.broadcast(earliest.select("origin", "at", "e"))
+        known = earliest.select("origin", "at", "e")
         reach = (cand.join(known, (cand["outbound"] == known["at"])
                            & (micros_between(known["e"], cand["s_dep"]) >= gap))
                  .select("origin", "id", "inbound", "s_arv", "is_target")
-                 .unionByName(level1).distinct())
+                 .unionByName(level1))
     allh = hits[0]
     for h in hits[1:]:
         allh = allh.unionByName(h)

@@ -97,16 +97,20 @@ def refundable_flights(t: Tables, tiers=DEFAULT_TIERS) -> DataFrame:
                                         F.col("rate").cast("double").alias("rate"))
 
 
-def class_revenue(t: Tables) -> DataFrame:
-    """(flight_id, seat_class) -> fares paid, summed exactly.  Bookings are reduced
-    to one row per cabin before any join."""
-    return (t.booking.groupBy("flight_id", "seat_class")
+def class_revenue(t: Tables, flights: DataFrame | None = None) -> DataFrame:
+    """(flight_id, seat_class) -> fares paid, summed exactly, for all flights or those
+    in ``flights``.  Bookings are reduced to one row per cabin before they meet others."""
+    booking = t.booking
+    if flights is not None:
+        booking = booking.join(flights.select("flight_id"), "flight_id", "left_semi")
+    return (booking.groupBy("flight_id", "seat_class")
             .agg(F.sum(F.col("price").cast("long")).cast("decimal(30,0)").alias("paid")))
 
 
 def flight_refunds(t: Tables, tiers=DEFAULT_TIERS) -> DataFrame:
     """Refund per refundable flight and booked seat class: rate times the fares paid."""
-    return (_refundable(t, tiers).join(class_revenue(t), "flight_id")
+    flights = _refundable(t, tiers)
+    return (flights.join(class_revenue(t, flights), "flight_id")
             .select("flight_id", F.date_format("arrived_at", "yyyy").alias("year"), "seat_class",
                     (F.col("rate") * F.col("paid")).cast("double").alias("refund")))
 
@@ -116,8 +120,9 @@ def delay_refunds(t: Tables, tiers=DEFAULT_TIERS, revenue: DataFrame | None = No
 
     ``revenue`` may supply :func:`class_revenue` precomputed (e.g. once for a
     stream that recomputes refunds as events arrive)."""
-    rev = class_revenue(t) if revenue is None else revenue
-    owed = (_refundable(t, tiers).join(rev, "flight_id")
+    flights = _refundable(t, tiers)
+    rev = class_revenue(t, flights) if revenue is None else revenue
+    owed = (flights.join(rev, "flight_id")
             .select("airline", F.date_format("arrived_at", "yyyy").alias("year"), "seat_class",
                     (F.col("rate") * F.col("paid")).alias("owed")))
     return refund_totals(owed, t.airline)

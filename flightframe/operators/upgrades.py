@@ -26,20 +26,27 @@ def is_overbooked():
             & F.col("letter").isNull())
 
 
-def overbooking_queue(t: Tables) -> DataFrame:
-    """Seatless economy bookings of every flight, ranked oldest first by
-    (datetime, id).  Ranked per (flight, minute) with running offsets, so a flight
-    with a very long queue is not sorted in one task."""
+def overbooking_queue(t: Tables, flights: DataFrame | None = None) -> DataFrame:
+    """Seatless economy bookings of every flight, or of those in ``flights``, ranked
+    oldest first by (datetime, id).  Ranked per (flight, minute) with running offsets,
+    so a flight with a very long queue is not sorted in one task."""
     waiting = t.booking.filter(is_overbooked()).select(
         "flight_id", F.col("id").alias("booking_id"), "datetime")
+    if flights is not None:
+        waiting = waiting.join(flights.select("flight_id"), "flight_id", "left_semi")
     return (bucketed_row_number(waiting, ["flight_id"], "datetime", "booking_id", out="position",
                                 keys_nullable=False)
             .select("flight_id", "booking_id", "position"))
 
 
-def _flight_state(t: Tables) -> DataFrame:
-    """Per flight: booking counts by class, the queue length, capacities and whether
-    it has departed."""
+def _flight_state(t: Tables, flights: DataFrame | None = None) -> DataFrame:
+    """Per flight (all, or those in ``flights``): booking counts by class, the queue
+    length, capacities and whether it has departed."""
+    if flights is not None:
+        chosen = flights.select("flight_id").distinct()
+        t = t.with_tables(
+            flight=t.flight.join(chosen.withColumnRenamed("flight_id", "id"), "id", "left_semi"),
+            booking=t.booking.join(chosen, "flight_id", "left_semi"))
     counts = t.booking.groupBy("flight_id").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.count_if(is_overbooked()).alias("waiting"),
@@ -61,22 +68,24 @@ def _flight_state(t: Tables) -> DataFrame:
     return f.withColumn("waiting", waiting).withColumn("verdict", verdict)
 
 
-def upgrade_eligibility(t: Tables) -> DataFrame:
-    """For every flight, its queue length and whether it would be processed, or why
-    not: no_bookings, none_overbooked, departed, room_in_economy, else process."""
-    return _flight_state(t).select("flight_id", "waiting", "verdict")
+def upgrade_eligibility(t: Tables, flights: DataFrame | None = None) -> DataFrame:
+    """For every flight (or those in ``flights``), its queue length and whether it would
+    be processed, or why not: no_bookings, none_overbooked, departed, room_in_economy,
+    else process."""
+    return _flight_state(t, flights).select("flight_id", "waiting", "verdict")
 
 
-def upgrade_overbooked(t: Tables) -> DataFrame:
-    """One row per overbooked booking on a processed flight: ``upgraded`` with its
+def upgrade_overbooked(t: Tables, flights: DataFrame | None = None) -> DataFrame:
+    """One row per overbooked booking on a processed flight, of all flights or of those
+    in ``flights`` (a ``flight_id`` column): ``upgraded`` with its
     new class and seat, or ``removed``.  Queue position p goes to business while
     p <= b, to first while p <= b + f (b, f the free seats, floored at 0), and is
     removed beyond that.  Upgrades take consecutive seats after the cabin's current
     bookings."""
-    f = (_flight_state(t).filter(F.col("verdict") == "process")
+    f = (_flight_state(t, flights).filter(F.col("verdict") == "process")
          .withColumn("free_b", F.greatest(F.lit(0), F.col("capacity_business") - F.col("n_business")))
          .withColumn("free_f", F.greatest(F.lit(0), F.col("capacity_first") - F.col("n_first"))))
-    q = overbooking_queue(t).join(f, "flight_id")
+    q = overbooking_queue(t, f).join(f, "flight_id")
     p = F.col("position")
     to_b = p <= F.col("free_b")
     to_f = p <= F.col("free_b") + F.col("free_f")
@@ -91,12 +100,13 @@ def upgrade_overbooked(t: Tables) -> DataFrame:
                     F.when(to_f, seat_letter(seat_pos)).alias("letter"))
 
 
-def upgrade_counts(t: Tables, decisions: DataFrame | None = None) -> DataFrame:
-    """Per flight: passengers upgraded, or -1 when the flight is not eligible (no
-    booking, nobody overbooked, or departed)."""
-    d = upgrade_overbooked(t) if decisions is None else decisions
+def upgrade_counts(t: Tables, decisions: DataFrame | None = None,
+                   flights: DataFrame | None = None) -> DataFrame:
+    """Per flight (all, or those in ``flights``): passengers upgraded, or -1 when the
+    flight is not eligible (no booking, nobody overbooked, or departed)."""
+    d = upgrade_overbooked(t, flights) if decisions is None else decisions
     ups = d.groupBy("flight_id").agg(F.count_if(F.col("action") == "upgraded").alias("ups"))
-    s = _flight_state(t).select("flight_id", "verdict").join(ups, "flight_id", "left")
+    s = _flight_state(t, flights).select("flight_id", "verdict").join(ups, "flight_id", "left")
     return s.select("flight_id",
                     F.when(F.col("verdict").isin("no_bookings", "none_overbooked", "departed"), -1)
                     .otherwise(F.coalesce(F.col("ups"), F.lit(0))).cast("int").alias("result"))

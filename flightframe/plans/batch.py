@@ -5,7 +5,8 @@ files), writes every output as that version and skips outputs already committed
 under it.  A run stopped part-way and started again therefore finishes the missing
 steps and produces exactly the same tables; readers only ever see whole versions
 (see :mod:`flightframe.sources.store`).  Inputs are never modified: new booking
-snapshots are new tables.
+snapshots are new tables, one per kind of run (``booking`` and ``booking_upgraded``).
+To go on from a published snapshot, pass it in as the bundle's booking table.
 """
 
 from __future__ import annotations
@@ -80,5 +81,5 @@ def upgrade_batch_run(t: Tables, root: str, version: str) -> DataFrame:
     decisions = read_published(spark, root, "upgrade_decisions", version)
     publish(upgrades.upgrade_counts(t, decisions), root, "upgrade_results", version)
     publish(typed(upgrades.apply_upgrades(t, decisions), BOOKING_SCHEMA),
-            root, "booking", version)
+            root, "booking_upgraded", version)
     return upgrades.upgrade_outcomes(decisions)

@@ -9,6 +9,7 @@ their summary.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightframe.operators import (flights, hops, passengers, refunds, routes, seating, upgrades,
                                    utilization)
@@ -16,6 +17,11 @@ from flightframe.sources.schemas import BOOKING_SCHEMA, REPORT_SCHEMAS
 from flightframe.sources.tables import load_tables, table_row_counts
 
 
+# Part of every published version's name.  Raise it when a query's rules or fixed
+# parameters change, so tables are built anew from unchanged inputs.
+RULES_VERSION = 2
+
+
 def _t(spark: SparkSession, path: str, *names: str):
     return load_tables(spark, path, names)
 
@@ -29,7 +35,8 @@ def _written(spark: SparkSession, path: str, names, table: str, df, schema=None)
     from flightframe.plans.batch import typed
     from flightframe.session import output_root
     from flightframe.sources.store import input_fingerprint, publish_built, read_published
-    version = table + "-" + input_fingerprint(spark, [f"{path}/{n}.parquet" for n in names])
+    inputs = input_fingerprint(spark, [f"{path}/{n}.parquet" for n in names])
+    version = f"{table}-{RULES_VERSION}-{inputs}"
     root = output_root(spark)
 
     def build() -> DataFrame:
@@ -61,10 +68,10 @@ def flight_delays(spark, path):
 def dedupe_flight_events(spark, path):
     names = ("departure", "arrival")
     events = flights.dedupe_flight_events(_t(spark, path, *names))
-    for event in names:
-        _written(spark, path, names, f"{event}_clean",
-                 events.filter(events["event"] == event).drop("event"))
-    return events
+    clean = [_written(spark, path, names, f"{event}_clean",
+                      events.filter(events["event"] == event).drop("event"))
+             .withColumn("event", F.lit(event)) for event in names]
+    return clean[0].unionByName(clean[1]).select(events.columns)
 
 
 def passenger_airline_counts(spark, path):

@@ -26,9 +26,14 @@ def read_table_jdbc(spark: SparkSession, url: str, name: str, properties: dict |
     props = dict(properties or {})
     table = f"{namespace}.{name}" if namespace else name
     key = PARTITION_KEYS.get(name)
-    reader = spark.read.format("jdbc").option("url", url).options(**props)
+
+    def connect():
+        # A reader keeps its options, and "query" and "dbtable" exclude each other.
+        return spark.read.format("jdbc").option("url", url).options(**props)
+
+    reader = connect()
     if key and partitions > 1:
-        bounds = (reader.option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}")
+        bounds = (connect().option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}")
                   .load().first())
         if bounds is not None and bounds["lo"] is not None:
             reader = (reader.option("partitionColumn", key)

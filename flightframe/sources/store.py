@@ -96,14 +96,24 @@ def publish(df: DataFrame, root: str, name: str, version: str) -> str:
 def publish_built(spark: SparkSession, build, root: str, name: str, version: str) -> str:
     """:func:`publish` for the table ``build()`` returns, calling it only when the
     version is not committed yet, so builders that run Spark jobs when called
-    (saved stages, fitted models) cost nothing on a restart."""
+    (saved stages, fitted models) cost nothing on a restart.  A rerun never makes an
+    older version current again."""
     path = version_path(root, name, version)
     if not is_committed(spark, path):
         build().write.mode("overwrite").parquet(path)
-    write_text_atomic(spark, f"{root.rstrip('/')}/{name}/{CURRENT}", version)
+    current = current_version(spark, root, name)
+    if current is None or (_committed_at(spark, version_path(root, name, current))
+                           < _committed_at(spark, path)):
+        write_text_atomic(spark, f"{root.rstrip('/')}/{name}/{CURRENT}", version)
     return path
 
 
+def _committed_at(spark: SparkSession, path: str) -> int:
+    """When a committed version was completed, in milliseconds."""
+    marker = f"{path}/{SUCCESS}"
+    return _fs(spark, marker).getFileStatus(_jpath(spark, marker)).getModificationTime()
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     text = read_text(spark, f"{root.rstrip('/')}/{name}/{CURRENT}")
     return text.strip() if text else None

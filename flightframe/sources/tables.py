@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,18 +80,26 @@ def check_schema(name: str, stored: StructType, declared: StructType) -> None:
 
 # Stored schemas already read in this process, keyed by location and the
 # fingerprint of its files (names, sizes, modification times).  Reading a Parquet
-# schema runs a Spark job over the footers; unchanged files need not be read again.
-_STORED_SCHEMAS: dict[tuple[str, str], StructType] = {}
+# schema runs a Spark job over a footer; unchanged files need not be read again.
+_STORED_SCHEMAS: dict[tuple[str, str], list[StructType]] = {}
+# Footers read at the same time.
+_FOOTER_JOBS = 16
 
 
-def stored_schema(spark: SparkSession, location: str) -> StructType:
-    """The schema the Parquet files at ``location`` are stored with."""
+def stored_schemas(spark: SparkSession, location: str) -> list[StructType]:
+    """The schema of every Parquet file at ``location``."""
     key = (location, input_fingerprint(spark, [location]))
-    schema = _STORED_SCHEMAS.get(key)
-    if schema is None:
-        schema = spark.read.parquet(location).schema
-        _STORED_SCHEMAS[key] = schema
-    return schema
+    schemas = _STORED_SCHEMAS.get(key)
+    if schemas is None:
+        stored = spark.read.parquet(location)
+        files = stored.inputFiles()
+        if len(files) > 1:
+            with ThreadPoolExecutor(_FOOTER_JOBS) as jobs:
+                schemas = [*jobs.map(lambda file: spark.read.parquet(file).schema, files)]
+        else:
+            schemas = [stored.schema]
+        _STORED_SCHEMAS[key] = schemas
+    return schemas
 
 
 def read_table(spark: SparkSession, path: str, name: str, validate: bool = True) -> DataFrame:
@@ -98,7 +107,8 @@ def read_table(spark: SparkSession, path: str, name: str, validate: bool = True)
     declared = TABLE_SCHEMAS[name]
     location = f"{path.rstrip('/')}/{name}.parquet"
     if validate:
-        check_schema(name, stored_schema(spark, location), declared)
+        for stored in stored_schemas(spark, location):
+            check_schema(name, stored, declared)
     return spark.read.schema(declared).parquet(location)
 
 

@@ -24,6 +24,19 @@ def test_schema_mismatch_fails(spark):
         load_tables(spark, folder, ["airport"])
 
 
+def test_every_file_of_a_table_is_checked(spark):
+    """A good first file does not cover for a later one without a column or with another type."""
+    good = spark.createDataFrame([("AC", "Air")], "code string, name string").coalesce(1)
+    for bad in (spark.createDataFrame([("WS",)], "code string"),
+                spark.createDataFrame([("WS", 1)], "code string, name int")):
+        folder = tempfile.mkdtemp(prefix="files-")
+        good.write.parquet(f"{folder}/airline.parquet")
+        assert load_tables(spark, folder, ["airline"]).airline.count() == 1
+        bad.coalesce(1).write.mode("append").parquet(f"{folder}/airline.parquet")
+        with pytest.raises(SchemaMismatch):
+            load_tables(spark, folder, ["airline"])
+
+
 def test_rewritten_table_is_checked_again(spark):
     folder = tempfile.mkdtemp(prefix="rewrite-")
     spark.createDataFrame([("AC", "Air")], "code string, name string") \

@@ -52,12 +52,43 @@ def test_booking_run_restarts_to_identical_outputs(spark, data_dir):
     assert ids.filter("count > 1").count() == 0
 
 
+def test_a_rerun_does_not_bring_back_an_older_version(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    publish(spark.range(3), root, "t", "v1")
+    publish(spark.range(5), root, "t", "v2")
+    publish(spark.range(3), root, "t", "v1")
+    assert read_published(spark, root, "t").count() == 5
+
+
+def test_booking_and_upgrade_runs_keep_their_own_snapshots(spark, data_dir):
+    t = load_tables(spark, f"{data_dir}/sf0.001")
+    root = tempfile.mkdtemp(prefix="run-")
+    batch.booking_batch_run(t, root, "b").collect()
+    booked = _sorted(read_published(spark, root, "booking"))
+    batch.upgrade_batch_run(t, root, "u").collect()
+    upgraded = _sorted(read_published(spark, root, "booking_upgraded"))
+    batch.booking_batch_run(t, root, "b").collect()
+    assert _sorted(read_published(spark, root, "booking")) == booked
+    assert _sorted(read_published(spark, root, "booking_upgraded")) == upgraded
+    assert len(booked) > t.booking.count() > len(upgraded)
+
+
+def test_upgrading_chosen_flights_leaves_others_alone(spark, data_dir):
+    t = load_tables(spark, f"{data_dir}/sf0.01")
+    every = _sorted(upgrades.upgrade_overbooked(t).fillna(0).fillna(""))
+    one = every[0][1]
+    chosen = spark.createDataFrame([(one,)], "flight_id long")
+    assert _sorted(upgrades.upgrade_overbooked(t, chosen).fillna(0).fillna("")) == [
+        r for r in every if r[1] == one]
+    assert [r.flight_id for r in upgrades.upgrade_counts(t, flights=chosen).collect()] == [one]
+
+
 def test_upgrade_run_then_nothing_left(spark, data_dir):
     t = load_tables(spark, f"{data_dir}/sf0.01")
     root = tempfile.mkdtemp(prefix="run-")
     outcomes = {r.outcome: r.bookings for r in batch.upgrade_batch_run(t, root, "u1").collect()}
     assert set(outcomes) == {"to_business", "to_first", "removed"}
-    after = t.with_tables(booking=read_published(spark, root, "booking", "u1"))
+    after = t.with_tables(booking=read_published(spark, root, "booking_upgraded", "u1"))
     assert upgrades.upgrade_overbooked(after).count() == 0
     processed = (upgrades.upgrade_counts(t).filter(F.col("result") >= 0)
                  .join(upgrades.upgrade_eligibility(t).filter(F.col("verdict") == "process"),
