@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightframe.llm.positions import with_running_totals
+from flightframe.llm.selection import saved
 from flightframe.llm.text import map_texts, record
 from flightframe.llm.tokens import encoder, with_end_token
 
@@ -87,8 +88,9 @@ def pack(docs: DataFrame, tokenizer: str, end_token: int = 0, capacity: int = SE
     itself.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    cut = map_texts(rows, "text", lambda batch: _cut(batch, tokenizer, end_token, capacity),
-                    "id long, piece int, start long, length long, ids_crc32 long")
+    # Saved, since drawing the range boundaries reads the pieces once more.
+    cut = saved(map_texts(rows, "text", lambda batch: _cut(batch, tokenizer, end_token, capacity),
+                          "id long, piece int, start long, length long, ids_crc32 long"))
     ranked = with_running_totals(cut.withColumn("one", F.lit(1)),
                                  ["length", "id", "piece", "ids_crc32"], {"place": "one"})
     histogram = {r["length"]: r["count"] for r in ranked.groupBy("length").count().collect()}
