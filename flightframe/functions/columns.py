@@ -110,14 +110,15 @@ def seat_row(start, position, layout: str = "dense") -> Column:
     return row.cast("int")
 
 
-def load_band(booked, capacity) -> Column:
+def load_band(booked, capacity, bands=LOAD_BANDS) -> Column:
     """Band of ``booked / capacity * 100`` by exact integer comparison, so an edge
-    value falls in the upper band; NULL when capacity is 0 or NULL."""
+    value falls in the upper band; NULL when capacity is 0 or NULL.  ``bands`` are
+    (name, lower edge in whole percent), lowest first."""
     bk = (F.col(booked) if isinstance(booked, str) else booked).cast("long")
     cap = (F.col(capacity) if isinstance(capacity, str) else capacity).cast("long")
     pct100 = bk * 100
     expr = None
-    for name, edge in reversed(LOAD_BANDS):
+    for name, edge in reversed(bands):
         cond = pct100 >= cap * edge
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return F.when(cap.isNull() | (cap == 0), F.lit(None).cast("string")).otherwise(expr)

@@ -2,55 +2,57 @@
 
 ``row_number()`` over a window partitioned by a key sorts each key's rows in one
 task, so a key holding a third of the rows becomes a third of the work on one core,
-and a global rank runs entirely on one core.  Here rows are ranked inside
-(key, time bucket) partitions, and each bucket's offset is a running count over the
-small table of per-bucket row counts (one row per key and bucket).  The result
-equals ``row_number()`` ordered by (time, tie-breaker) within the key.
+and a global rank runs entirely on one core.  Here the rows are dealt out by range of
+(key, time, tie-breaker), so a hot key spreads over several partitions however its
+times lie.  Rows are ranked inside their key and partition, and the earlier partitions
+of the key are added as an offset.  The offsets come from a table of at most one row
+per key and one per partition.  The result equals ``row_number()`` ordered by
+(time, tie-breaker) within the key.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bucket of rows whose time is NULL.  Ascending order puts NULL times first, and
-# this bucket sorts before every real one, so ranks stay in the window's order.
-NULL_TIME_BUCKET = dt.datetime(1, 1, 1)
+from flightframe.session import checkpointed
+
+_BUCKET = "_rank_bucket"
+
+
+def range_buckets(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` with ``_rank_bucket``: the number of the row's range of ``order``, later
+    ranges higher.  Saved, so that every reader sees the same ranges."""
+    return checkpointed(df.repartitionByRange(*order).withColumn(_BUCKET, F.spark_partition_id()))
 
 
 def bucketed_row_number(df: DataFrame, keys: list[str], time_col: str, tie_col: str,
-                        out: str = "rank", unit: str = "minute",
-                        keys_nullable: bool = True) -> DataFrame:
+                        out: str = "rank", keys_nullable: bool = True) -> DataFrame:
     """Add ``out``: the 1-based rank of each row within ``keys`` by
     (``time_col``, ``tie_col``).  ``keys`` may be empty for a global rank.
 
-    ``df`` is read twice (for the ranks and for the bucket counts), so it should
+    ``df`` is read twice (to find the ranges and to deal out the rows), so it should
     be cheap to read again: a scan or a checkpoint, not a chain of joins.
 
     With ``keys_nullable=False`` the caller guarantees the keys are never NULL;
     the offsets are then joined on the keys themselves, which the ranked rows are
-    already partitioned by, so the large side is not shuffled a second time.
-    Otherwise NULL keys form their own group, matched null-safely."""
-    bkt = "_rank_bucket"
-    d = df.withColumn(bkt, F.coalesce(F.date_trunc(unit, F.col(time_col)).cast("timestamp_ntz"),
-                                      F.lit(NULL_TIME_BUCKET).cast("timestamp_ntz")))
-    local = Window.partitionBy(*keys, bkt).orderBy(F.col(time_col), F.col(tie_col))
+    already partitioned by, so the large side is not shuffled again.  Otherwise NULL
+    keys form their own group, matched null-safely."""
+    d = range_buckets(df, [*keys, time_col, tie_col])
+    local = Window.partitionBy(*keys, _BUCKET).orderBy(F.col(time_col), F.col(tie_col))
     ranked = d.withColumn("_rank_local", F.row_number().over(local))
-    # Bucket sizes with a map-side partial count: one small row per key and bucket.
-    counts = d.groupBy(*keys, bkt).agg(F.count(F.lit(1)).alias("_rank_n"))
-    before = (Window.partitionBy(*keys).orderBy(bkt)
+    counts = d.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_rank_n"))
+    before = (Window.partitionBy(*keys).orderBy(_BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
     off = F.coalesce(F.sum("_rank_n").over(before), F.lit(0)).alias("_rank_off")
     if keys_nullable:
         offsets = counts.select(*[F.col(k).alias(f"_o_{k}") for k in keys],
-                                F.col(bkt).alias("_o_b"), off)
-        cond = ranked[bkt] == offsets["_o_b"]
+                                F.col(_BUCKET).alias("_o_b"), off)
+        cond = ranked[_BUCKET] == offsets["_o_b"]
         for k in keys:
             cond = cond & ranked[k].eqNullSafe(offsets[f"_o_{k}"])
         joined = ranked.join(offsets, cond).drop("_o_b", *[f"_o_{k}" for k in keys])
     else:
-        joined = ranked.join(counts.select(*keys, bkt, off), [*keys, bkt])
+        joined = ranked.join(counts.select(*keys, _BUCKET, off), [*keys, _BUCKET])
     return (joined.withColumn(out, (F.col("_rank_off") + F.col("_rank_local")).cast("long"))
-            .drop(bkt, "_rank_local", "_rank_off"))
+            .drop(_BUCKET, "_rank_local", "_rank_off"))

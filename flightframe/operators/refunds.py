@@ -136,3 +136,21 @@ def refund_totals(owed: DataFrame, airline: DataFrame) -> DataFrame:
     return (totals.join(names, "airline")
             .select("airline", "name", "year", "seat_class",
                     F.col("refund").cast("double").alias("refund")))
+
+
+def airline_revenue_after_refunds(t: Tables, tiers=DEFAULT_TIERS) -> DataFrame:
+    """Fares taken, delay refunds owed and what remains, per operating airline, month of
+    scheduled departure and seat class.  Bookings are summed per cabin of a flight before
+    they meet the flights, and money stays decimal until the end."""
+    fares = t.booking.groupBy("flight_id", "seat_class").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").cast("decimal(30,0)").alias("paid"))
+    flights = t.flight.select(F.col("id").alias("flight_id"), "airline",
+                              F.trunc("s_dep", "month").alias("month"))
+    totals = (fares.join(flights, "flight_id")
+              .join(_refundable(t, tiers).select("flight_id", "rate"), "flight_id", "left")
+              .groupBy("airline", "month", "seat_class")
+              .agg(F.sum("n").alias("bookings"), F.sum("paid").alias("fares"),
+                   F.coalesce(F.sum(F.col("rate") * F.col("paid")), F.lit(0)).alias("refunds")))
+    return totals.select("airline", "month", "seat_class", "bookings", F.col("fares").cast("long"),
+                         F.col("refunds").cast("double"),
+                         (F.col("fares") - F.col("refunds")).cast("double").alias("net"))

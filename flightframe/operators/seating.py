@@ -211,12 +211,15 @@ def assign_booking_ids(t: Tables, requests: DataFrame | None = None) -> DataFram
             .select("request_id", "booking_id"))
 
 
+def accepted_bookings(decisions: DataFrame) -> DataFrame:
+    """The accepted decisions as rows of the booking table."""
+    return (decisions.filter(F.col("status").isin(*ACCEPTED_STATUSES))
+            .withColumnRenamed("booking_id", "id").select(*BOOKING_SCHEMA.names))
+
+
 def apply_bookings(t: Tables, decisions: DataFrame) -> DataFrame:
     """The booking table with the accepted decisions appended."""
-    new = (decisions.filter(F.col("status").isin(*ACCEPTED_STATUSES))
-           .select(F.col("booking_id").alias("id"), "pass_id", "flight_id", "datetime", "price",
-                   "seat_class", "row", "letter"))
-    return t.booking.select(*BOOKING_SCHEMA.names).unionByName(new)
+    return t.booking.select(*BOOKING_SCHEMA.names).unionByName(accepted_bookings(decisions))
 
 
 def cabin_inventory(t: Tables) -> DataFrame:
@@ -237,9 +240,9 @@ def cabin_inventory(t: Tables) -> DataFrame:
 
 def seat_plan(t: Tables, layout: str = "dense") -> DataFrame:
     """The seat each booking should hold given its place in its cabin's booking
-    order by (datetime, id); NULL beyond the cabin's seats.  Places are ranked per
-    (cabin, minute) with running offsets, so even a cabin holding a large share of
-    all bookings is not sorted in one task; flight and booking keys are never NULL."""
+    order by (datetime, id); NULL beyond the cabin's seats.  Places are ranked by
+    ranges with running offsets, so even a cabin holding a large share of all
+    bookings is not sorted in one task; flight and booking keys are never NULL."""
     b = t.booking.select(F.col("id").alias("booking_id"), "flight_id", "seat_class", "datetime")
     ranked = bucketed_row_number(b, ["flight_id", "seat_class"], "datetime", "booking_id",
                                  out="_rn", keys_nullable=False)

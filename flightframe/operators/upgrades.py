@@ -2,9 +2,9 @@
 
 An overbooked booking is economy with no row and no letter.  On each eligible flight
 the waiting queue (oldest first) fills the free business seats, then the free first
-seats, and whoever is left is removed.  Queue places are ranked per (flight,
-minute) with running offsets, so no flight's queue is sorted in one task however
-long it grows.
+seats, and whoever is left is removed.  Queue places are ranked by
+ranges of the queue with running offsets, so no flight's queue is sorted in one task
+however long it grows.
 """
 
 from __future__ import annotations
@@ -26,17 +26,19 @@ def is_overbooked():
             & F.col("letter").isNull())
 
 
-def overbooking_queue(t: Tables, flights: DataFrame | None = None) -> DataFrame:
-    """Seatless economy bookings of every flight, or of those in ``flights``, ranked
-    oldest first by (datetime, id).  Ranked per (flight, minute) with running offsets,
-    so a flight with a very long queue is not sorted in one task."""
+def _queue(t: Tables, flights: DataFrame | None = None) -> DataFrame:
     waiting = t.booking.filter(is_overbooked()).select(
-        "flight_id", F.col("id").alias("booking_id"), "datetime")
+        "flight_id", F.col("id").alias("booking_id"), "pass_id", "datetime")
     if flights is not None:
         waiting = waiting.join(flights.select("flight_id"), "flight_id", "left_semi")
-    return (bucketed_row_number(waiting, ["flight_id"], "datetime", "booking_id", out="position",
-                                keys_nullable=False)
-            .select("flight_id", "booking_id", "position"))
+    return bucketed_row_number(waiting, ["flight_id"], "datetime", "booking_id", out="position",
+                               keys_nullable=False)
+
+
+def overbooking_queue(t: Tables, flights: DataFrame | None = None) -> DataFrame:
+    """Seatless economy bookings of every flight, or of those in ``flights``, ranked
+    oldest first by (datetime, id)."""
+    return _queue(t, flights).select("flight_id", "booking_id", "position")
 
 
 def _flight_state(t: Tables, flights: DataFrame | None = None) -> DataFrame:
@@ -56,7 +58,7 @@ def _flight_state(t: Tables, flights: DataFrame | None = None) -> DataFrame:
     departed = t.departure.select("flight_id").distinct().withColumn("departed", F.lit(True))
     planes = t.plane.select(F.col("tail_number").alias("plane"), "capacity_economy",
                             "capacity_business", "capacity_first")
-    f = (t.flight.select(F.col("id").alias("flight_id"), "plane")
+    f = (t.flight.select(F.col("id").alias("flight_id"), "plane", "s_dep")
          .join(planes, "plane", "left").join(counts, "flight_id", "left")
          .join(departed, "flight_id", "left"))
     waiting = F.coalesce(F.col("waiting"), F.lit(0)).cast("long")
@@ -75,6 +77,24 @@ def upgrade_eligibility(t: Tables, flights: DataFrame | None = None) -> DataFram
     return _flight_state(t, flights).select("flight_id", "waiting", "verdict")
 
 
+def _to_process(t: Tables, flights: DataFrame | None = None) -> DataFrame:
+    """The flights whose queue is to be cleared, with their free business and first seats."""
+    return (_flight_state(t, flights).filter(F.col("verdict") == "process")
+            .withColumn("free_b", F.greatest(F.lit(0), F.col("capacity_business") - F.col("n_business")))
+            .withColumn("free_f", F.greatest(F.lit(0), F.col("capacity_first") - F.col("n_first"))))
+
+
+def cabin_upgrade_candidates(t: Tables, flights: DataFrame | None = None) -> DataFrame:
+    """The waiting list for a desk that upgrades by hand: overbooked passengers of flights
+    still to depart, in order of booking, with the seats free in business and first.
+    Flights without a known plane, or with room in economy for everyone, are left out."""
+    f = _to_process(t, flights).filter(F.col("capacity_economy").isNotNull())
+    return _queue(t, f).join(f, "flight_id").select(
+        "flight_id", "s_dep", "position", "booking_id", "pass_id",
+        F.col("free_b").cast("long").alias("free_business"),
+        F.col("free_f").cast("long").alias("free_first"))
+
+
 def upgrade_overbooked(t: Tables, flights: DataFrame | None = None) -> DataFrame:
     """One row per overbooked booking on a processed flight, of all flights or of those
     in ``flights`` (a ``flight_id`` column): ``upgraded`` with its
@@ -82,9 +102,7 @@ def upgrade_overbooked(t: Tables, flights: DataFrame | None = None) -> DataFrame
     p <= b, to first while p <= b + f (b, f the free seats, floored at 0), and is
     removed beyond that.  Upgrades take consecutive seats after the cabin's current
     bookings."""
-    f = (_flight_state(t, flights).filter(F.col("verdict") == "process")
-         .withColumn("free_b", F.greatest(F.lit(0), F.col("capacity_business") - F.col("n_business")))
-         .withColumn("free_f", F.greatest(F.lit(0), F.col("capacity_first") - F.col("n_first"))))
+    f = _to_process(t, flights)
     q = overbooking_queue(t, f).join(f, "flight_id")
     p = F.col("position")
     to_b = p <= F.col("free_b")

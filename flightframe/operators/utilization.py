@@ -41,12 +41,12 @@ def bookings_per_flight(t: Tables) -> DataFrame:
     return t.booking.groupBy("flight_id").agg(F.count(F.lit(1)).alias("booked"))
 
 
-def _planned_flights(t: Tables, corrected: bool) -> DataFrame:
+def _planned_flights(t: Tables, all_cabins: bool = False, departed_only: bool = False) -> DataFrame:
     """Flights whose plane is known, with the report's capacity and booked count."""
-    p = t.plane.select(F.col("tail_number"), plane_capacity(corrected).alias("capacity"))
+    p = t.plane.select(F.col("tail_number"), plane_capacity(all_cabins).alias("capacity"))
     f = t.flight.select(F.col("id").alias("flight_id"), "airline",
                         F.col("plane").alias("tail_number"))
-    if corrected:
+    if departed_only:
         f = f.join(t.departure.select(F.col("flight_id")), "flight_id", "left_semi")
     return (f.join(p, "tail_number").join(bookings_per_flight(t), "flight_id", "left")
             .withColumn("booked", F.coalesce(F.col("booked"), F.lit(0)).cast("long")))
@@ -55,40 +55,41 @@ def _planned_flights(t: Tables, corrected: bool) -> DataFrame:
 def flight_load_factors(t: Tables) -> DataFrame:
     """Bookings as a percentage of the report's seats for flights with a known plane;
     NULL percentage when there are no seats."""
-    f = _planned_flights(t, corrected=False)
+    f = _planned_flights(t)
     pct = F.try_divide(F.col("booked").cast("double"), F.col("capacity").cast("double")) * 100
     return f.select("flight_id", "airline", "tail_number", "booked",
                     F.when(F.col("capacity") != 0, pct).alias("percentage"))
 
 
-def flight_load_bands(t: Tables) -> DataFrame:
+def flight_load_bands(t: Tables, bands=LOAD_BANDS) -> DataFrame:
     """Load-factor band of each flight with a known plane (NULL without seats)."""
-    f = _planned_flights(t, corrected=False)
-    return f.select("flight_id", "airline", "tail_number",
-                    load_band("booked", "capacity").alias("band"))
+    return _planned_flights(t).select("flight_id", "airline", "tail_number",
+                                      load_band("booked", "capacity", bands).alias("band"))
 
 
-def plane_load_histogram(t: Tables, corrected: bool = False) -> DataFrame:
-    """Per (operating airline, plane): flights in each load-factor band.
+def plane_load_histogram(t: Tables, all_cabins: bool = False, departed_only: bool = False,
+                         idle_planes: bool = False, bands=LOAD_BANDS) -> DataFrame:
+    """Per (operating airline, plane): flights in each load-factor band, one column a band.
 
     By default the original report: economy counted twice, business left out,
     every scheduled flight counted, and planes without a banded flight absent.
-    ``corrected`` counts all three cabins, departed flights only, and gives idle
-    planes a row of zeros under their owner."""
-    f = _planned_flights(t, corrected).withColumn("band", load_band("booked", "capacity")) \
-        .filter(F.col("band").isNotNull())
+    ``all_cabins`` counts the seats of all three cabins once, ``departed_only`` leaves out
+    flights that have not left, and ``idle_planes`` gives planes without a banded flight a
+    row of zeros under their owner."""
+    f = (_planned_flights(t, all_cabins, departed_only)
+         .withColumn("band", load_band("booked", "capacity", bands)).filter(F.col("band").isNotNull()))
     hist = f.groupBy("airline", "tail_number").agg(
-        *[F.count_if(F.col("band") == name).cast("long").alias(name) for name, _ in LOAD_BANDS])
-    if corrected:
+        *[F.count_if(F.col("band") == name).cast("long").alias(name) for name, _ in bands])
+    if idle_planes:
         idle = (t.plane.join(hist.select("tail_number"), "tail_number", "left_anti")
                 .select("airline", "tail_number",
-                        *[F.lit(0).cast("long").alias(name) for name, _ in LOAD_BANDS]))
+                        *[F.lit(0).cast("long").alias(name) for name, _ in bands]))
         hist = hist.unionByName(idle)
     return hist
 
 
 def plane_load_histogram_corrected(t: Tables) -> DataFrame:
-    return plane_load_histogram(t, corrected=True)
+    return plane_load_histogram(t, all_cabins=True, departed_only=True, idle_planes=True)
 
 
 def route_load_factors(t: Tables) -> DataFrame:

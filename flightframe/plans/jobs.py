@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightframe.operators import (flights, hops, passengers, refunds, routes, seating, upgrades,
-                                   utilization)
+from flightframe.operators import (disruptions, flights, hops, passengers, refunds, routes, seating,
+                                   upgrades, utilization)
 from flightframe.sources.schemas import BOOKING_SCHEMA, REPORT_SCHEMAS
 from flightframe.sources.tables import load_tables, table_row_counts
 
@@ -245,11 +245,29 @@ def upgrade_counts(spark, path):
     return upgrades.upgrade_counts(_t(spark, path, *_UPGRADE_TABLES))
 
 
+def cabin_upgrade_candidates(spark, path):
+    return upgrades.cabin_upgrade_candidates(_t(spark, path, *_UPGRADE_TABLES))
+
+
 def apply_upgrades(spark, path):
     return _written(spark, path, _UPGRADE_TABLES, "booking_after_upgrades",
                     upgrades.apply_upgrades(_t(spark, path, *_UPGRADE_TABLES)), BOOKING_SCHEMA)
 
 
+# -- consequences of delays ---------------------------------------------------------------------
+def airline_revenue_after_refunds(spark, path):
+    return refunds.airline_revenue_after_refunds(
+        _t(spark, path, "booking", "flight", "departure", "arrival", "airport"))
+
+
+def missed_connections(spark, path):
+    return disruptions.missed_connections(_t(spark, path, "booking", "flight", "departure", "arrival"))
+
+
+def aircraft_delay_chains(spark, path):
+    return disruptions.aircraft_delay_chains(_t(spark, path, "flight", "departure", "arrival"))
+
+
 # -- checks and statistics ------------------------------------------------------------------
 def validate_air_travel_tables(spark, path):
     from flightframe.operators.quality import validate_air_travel_tables as run

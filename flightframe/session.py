@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job relies on: adaptive execution (runtime broadcast
 # decisions from measured sizes, skew-join splitting, partition coalescing), UTC
-# for the few conversions that touch a zone, no web UI, and streaming state kept
+# for the few conversions that touch a zone, no web UI, saved stages deleted once no
+# plan refers to them, and streaming state kept
 # in RocksDB (off the JVM heap, one entry per flight or request for the life of a
 # stream) with changelog checkpoints, so each micro-batch uploads only its changes.
 DEFAULT_CONF = {
@@ -18,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -287,7 +287,7 @@ def streaming_book_seats(spark: SparkSession, path: str) -> DataFrame:
     (accepted so far and the largest id given), so a batch reads a table bounded by
     the cabins, not every decision made before it.
 
-    Decisions (whose accepted rows are the appended bookings) and the cabin rows
+    Decisions, the bookings they add (see :func:`current_bookings`) and the cabin rows
     are written to the batch's own folders, rewritten whole on a replay, and read
     below the batch's epoch, so no request is decided or booked twice."""
     out, ck = stream_dirs(spark, "streaming_book_seats", path)
@@ -302,6 +302,7 @@ def streaming_book_seats(spark: SparkSession, path: str) -> DataFrame:
     # Each request is decided once, so the decision log is only appended to.
     decided = UpsertLog(out, "decisions", ["request_id"], _decision_schema(), compact_every=0)
     added = UpsertLog(out, "cabin_additions", ["flight_id", "seat_class"], CABIN_ADDITIONS)
+    booked = _streamed_bookings(out)
     cabin = ["flight_id", "seat_class"]
 
     def decide(batch: DataFrame, epoch_id: int) -> None:
@@ -316,9 +317,9 @@ def streaming_book_seats(spark: SparkSession, path: str) -> DataFrame:
         decided.write(seating.book_seats(tt, fresh, order_col="received_at", cabin_counts=cabins,
                                          last_id=last_id), epoch_id)
         fresh.unpersist()
-        now = (decided.read_epoch(spark, epoch_id)
-               .filter(F.col("status").isin(*seating.ACCEPTED_STATUSES))
-               .groupBy(*cabin).agg(F.count(F.lit(1)).alias("n"), F.max("booking_id").alias("m")))
+        booked.write(seating.accepted_bookings(decided.read_epoch(spark, epoch_id)), epoch_id)
+        now = (booked.read_epoch(spark, epoch_id).groupBy(*cabin)
+               .agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")))
         added.write(now.join(prior, cabin, "left").select(
             *cabin, (F.coalesce(F.col("booked"), F.lit(0)) + F.col("n")).alias("booked"),
             F.greatest(F.col("m"), F.coalesce(F.col("max_id"), F.col("m"))).alias("max_id")),
@@ -329,6 +330,18 @@ def streaming_book_seats(spark: SparkSession, path: str) -> DataFrame:
     return decided.read(spark).select(*seating.DECISION_COLUMNS)
 
 
+def _streamed_bookings(out: str) -> UpsertLog:
+    return UpsertLog(out, "bookings", ["id"], BOOKING_SCHEMA, compact_every=0)
+
+
+def current_bookings(spark: SparkSession, path: str) -> DataFrame:
+    """The booking table as it stands: the snapshot and every booking that
+    :func:`streaming_book_seats` has accepted since."""
+    out, _ = stream_dirs(spark, "streaming_book_seats", path)
+    snapshot = load_tables(spark, path, ["booking"]).booking.select(*BOOKING_SCHEMA.names)
+    return snapshot.unionByName(_streamed_bookings(out).read(spark))
+
+
 def _decision_schema() -> StructType:
     b = {f.name: f.dataType for f in BOOKING_SCHEMA.fields}
     return _schema(("request_id", L), ("status", S), ("booking_id", L), ("pass_id", L),

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from flightframe.operators import (hops, passengers, refunds, routes, seating, upgrades,
+from flightframe.operators import (hops, passengers, refunds, risk, routes, seating, upgrades,
                                    utilization)
 from tests import fixture
 
@@ -66,6 +66,25 @@ def test_plane_load_histogram(t):
         ("SB", "P0003"): (0, 0, 0, 0, 0)}
 
 
+def test_plane_load_histogram_options(t):
+    def rows(**options):
+        return {tuple(r) for r in utilization.plane_load_histogram(t, **options).collect()}
+    halves = (("half_empty", 0), ("half_full", 50))
+    assert rows(bands=halves) == {("NA", "P0001", 3, 1), ("SB", "P0002", 3, 0)}
+    # Each correction alone: seats of all cabins, only flights that left, planes without flights.
+    assert rows(all_cabins=True) == {("NA", "P0001", 0, 2, 1, 0, 1), ("SB", "P0002", 2, 1, 0, 0, 0)}
+    assert rows(departed_only=True) == {("NA", "P0001", 0, 2, 1, 0, 0), ("SB", "P0002", 2, 1, 0, 0, 0)}
+    assert ("SB", "P0003", 0, 0, 0, 0, 0) in rows(idle_planes=True)
+
+
+def test_refund_exposure_of_the_one_flight_to_come(spark, t):
+    """Flight 6 crosses the border and has five bookings of 100: 0.2 * 0.35 * 500."""
+    scores = spark.createDataFrame([(n, 0.2) for n in range(1, 8)], "flight_id long, risk double")
+    row, = risk.refund_exposure_forecast(t, scores).collect()
+    assert (row.airline, row.name, row.flights, row.booked_revenue) == ("NA", "North Air", 1, 500.0)
+    assert abs(row.mean_risk - 0.2) < 1e-9 and abs(row.expected_refund - 35.0) < 1e-9
+
+
 def test_flight_capacity_switch(t):
     def cap(corrected):
         df = utilization.flight_capacity(t, corrected).filter(F.col("flight_id") == 1)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from flightframe.functions.ranking import bucketed_row_number
+from flightframe.functions.ranking import bucketed_row_number, range_buckets
 
 
 def _rows():
@@ -41,7 +41,7 @@ def test_matches_row_number(spark, keys_nullable):
 
 def test_global_rank(spark):
     df = spark.createDataFrame(_rows(), "id long, k string, t timestamp_ntz")
-    got = {r.id: r.rank for r in bucketed_row_number(df, [], "t", "id", unit="hour").collect()}
+    got = {r.id: r.rank for r in bucketed_row_number(df, [], "t", "id").collect()}
     w = Window.orderBy("t", "id")
     want = {r.id: r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
     assert got == want
@@ -59,3 +59,20 @@ def test_offsets_do_not_reshuffle_ranked_rows(spark):
     # sum, and matching the ranked rows' partitioning); with keys that are never
     # NULL the join reuses the window's partitioning instead of shuffling again.
     assert plain == 4 and null_safe == plain + 1
+
+
+def test_one_busy_minute_is_spread_over_tasks(spark):
+    """Rows of one key and one time; the offsets stay as few as the ranges."""
+    df = spark.range(20_000).selectExpr("id", "'hot' k", "timestamp_ntz'2022-09-30 08:00:00' t")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        sizes = [r["count"] for r in
+                 range_buckets(df, ["k", "t", "id"]).groupBy("_rank_bucket").count().collect()]
+        ranked = bucketed_row_number(df, ["k"], "t", "id", keys_nullable=False)
+        assert ranked.where("rank <> id + 1").count() == 0 and ranked.count() == 20_000
+    finally:
+        spark.conf.set(key, before)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(sizes) == partitions and max(sizes) < 2 * 20_000 / partitions

@@ -72,6 +72,9 @@ def test_book_seats_in_batches_equals_batch_by_receipt(spark, feeds, one_file_pe
     # A second run resumes from the checkpoint and decides nothing again.
     again = jobs.streaming_book_seats(spark, feeds).collect()
     assert not diff(again, want)
+    # The booking table holds the snapshot and each accepted request once.
+    booked = seating.apply_bookings(t, seating.book_seats(t, order_col="received_at")).collect()
+    assert not diff(jobs.current_bookings(spark, feeds).collect(), booked)
 
 
 def test_refunds_and_counts_in_batches(spark, feeds, one_file_per_batch):
