@@ -24,9 +24,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without text or letters."""
-    found = language_id.predict(docs, language_id.train(docs))
-    return _without(docs, found.where(F.col("lang_pred") == language_id.UNKNOWN))
+    """Drop documents in none of the languages that the corpus names: those without letters and
+    those that even the best language fits badly.  A corpus that names none stays whole."""
+    model = language_id.train(docs)
+    if model is None:
+        return docs
+    return _without(docs, language_id.in_no_language(saved(language_id.predict(docs, model))))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,9 @@ ORDER = 4
 # Training reads about this many bytes of each language, chosen by a hash of the text.
 TRAINING_BYTES = 1_000_000
 UNKNOWN = "und"
+# A text is in no language if its bytes cost more than those of 95 % of the texts that the same
+# language fits best, by over this many times the distance from their median to that quantile.
+RANGES = 2.0
 
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -181,24 +184,40 @@ def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
 
 
 def _predict(batch: pa.RecordBatch, model: Model) -> pa.RecordBatch:
-    bits = model.bits(*utf8(batch["text"]))
+    data, at = utf8(batch["text"])
+    bits = model.bits(data, at)
     chance = np.exp2(bits.min(axis=1, keepdims=True) - bits)
     best = bits.argmin(axis=1)
     letters = np.array([any(map(str.isalpha, t or "")) for t in batch["text"].to_pylist()], bool)
     lang = np.where(letters, np.array(model.languages, object)[best], UNKNOWN)
     return record(id=batch["id"], lang_pred=pa.array(lang, pa.string()),
-                  score=np.where(letters, 1 / chance.sum(axis=1), 0.0))
+                  score=np.where(letters, 1 / chance.sum(axis=1), 0.0),
+                  bits_per_byte=bits.min(axis=1) / np.maximum(np.diff(at), 1))
 
 
 def predict(docs: DataFrame, model: Model | None, id_column: str = "doc_id",
             text_column: str = "text") -> DataFrame:
-    """``id``, ``lang_pred`` and ``score``, the language's share when every language is as
-    likely as its code length says.  A text that is null or has no letter is ``und`` with
-    score 0, and so is every text if the model learned no language.  Equal code lengths go
-    to the first language in alphabetical order."""
+    """``id``, ``lang_pred``, ``score``, the language's share when every language is as
+    likely as its code length says, and ``bits_per_byte``, the shortest code length by size.
+    A text that is null or has no letter is ``und`` with score 0, and so is every text if
+    there is no model; its code length is null then.  Equal code lengths go to the first
+    language in alphabetical order."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     if model is None:
-        return rows.select("id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return rows.select("id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(None).cast("double").alias("bits_per_byte"))
     held = docs.sparkSession.sparkContext.broadcast(model)
-    schema = rows.select("id", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    schema = rows.select("id", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"),
+                         F.lit(0.0).alias("bits_per_byte")).schema
     return map_texts(rows, "text", lambda batch: _predict(batch, held.value), schema)
+
+
+def in_no_language(found: DataFrame) -> DataFrame:
+    """Those rows of a saved ``predict`` that no language fits: texts without letters, and texts
+    whose bytes cost far more than is usual for the language that fits them best."""
+    quantiles = F.percentile_approx("bits_per_byte", [0.5, 0.95], 10_000)
+    usual = (found.where(F.col("lang_pred") != UNKNOWN).groupBy("lang_pred").agg(quantiles.alias("q"))
+             .select("lang_pred", (F.col("q")[1] + RANGES * (F.col("q")[1] - F.col("q")[0])).alias("most")))
+    return (found.join(F.broadcast(usual), "lang_pred", "left")
+            .where((F.col("lang_pred") == UNKNOWN) | (F.col("bits_per_byte") > F.col("most")))
+            .select(found.columns))

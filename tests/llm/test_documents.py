@@ -184,6 +184,19 @@ def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, data_dir):
     assert corpus_pipeline.run(spark, path).select("doc_id").distinct().count() == docs.count()
 
 
+def test_language_stage_drops_letters_in_no_language(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    # Made up for this test: letters drawn at random, and no letters at all.
+    letters = "".join(map(chr, np.random.default_rng(1).choice([*range(65, 91), *range(97, 123)], 400)))
+    made_up = spark.createDataFrame([(-1, letters, None, None, 400), (-2, "12 34", None, None, 5)], docs.schema)
+    both = docs.unionByName(made_up)
+    kept = corpus_pipeline.identify_language(spark, both, "")
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() >= 0.95 * docs.count()
+    unnamed = both.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_language(spark, unnamed, "").count() == both.count()
+
+
 def test_pipeline_on_an_empty_table(spark, data_dir, tmp_path):
     spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(0).write.parquet(
         f"{tmp_path}/documents.parquet")
