@@ -21,16 +21,21 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# How far beyond the upper quartile a document may lie: this many interquartile ranges,
-# and at least the slack, which keeps measures that hardly vary from rejecting on a trifle.
+# How far beyond the upper quartile a document may lie, in interquartile ranges.
 RANGES = 3.0
-SLACK = {"word_length": 3.0, "symbol_share": 0.1, "dup_line_share": 0.5, "repeat_share": 0.25}
+# What a single oddity adds to each count: the letters of a long word, a symbol, a repeated line,
+# a window of words and its copy, a doubled word.  The sketches take every count with one more
+# oddity, so measures that are zero in most documents have a range too, which follows the sizes
+# of the group's texts; documents are judged with one less, so that none is rejected for one.
+ODDITY = {"word_length": 20, "symbol_share": 1, "dup_line_share": 1, "repeat_share": 2 * WINDOW,
+          "doubled_share": 1}
 # A group's own limits count from this many documents on.
 MIN_GROUP = 100
 # Limits of up to this many groups are sent to every task; more are joined by shuffling.
 BROADCAST_GROUPS = 50_000
 
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
+           "n_doubled_words")
 _MEASURES = "id long, lang string, source string, " + ", ".join(f"{c} long" for c in _COUNTS)
 
 
@@ -66,15 +71,19 @@ def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
     text_of = w.text_of
     n = max(0, len(text_of) - WINDOW + 1)
     inside = np.flatnonzero(text_of[:n] == text_of[len(text_of) - n:])
-    grams = gram_hashes(w.hashes(), WINDOW)[inside]
+    hashes = w.hashes()
+    grams = gram_hashes(hashes, WINDOW)[inside]
     repeated, _ = _again(mix(grams + text_of[inside].astype(np.uint64)))
     change = np.zeros(len(text_of) + 1, np.int64)
     change[inside[repeated]] += 1
     change[inside[repeated] + WINDOW] -= 1
     covered = np.cumsum(change)[:-1] > 0
+    doubled = np.zeros(len(text_of), bool)
+    doubled[1:] = (hashes[1:] == hashes[:-1]) & (text_of[1:] == text_of[:-1])
     return record(id=batch["id"], lang=batch["lang"], source=batch["source"], n_words=w.counts,
                   word_chars=np.diff(ink[w.at]), n_symbols=sums(SYMBOLS[w.data], w.at),
-                  n_lines=lines, n_dup_lines=dup_lines, n_repeat_words=sums(covered, w.first))
+                  n_lines=lines, n_dup_lines=dup_lines, n_repeat_words=sums(covered, w.first),
+                  n_doubled_words=sums(doubled, w.first))
 
 
 def measures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -91,19 +100,21 @@ def measures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
 
 
-def _shares() -> dict[str, Column]:
-    n = F.greatest(F.col("n_words"), F.lit(1))
-    return {"word_length": F.col("word_chars") / n, "symbol_share": F.col("n_symbols") / n,
-            "dup_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-            "repeat_share": F.col("n_repeat_words") / n}
+def _shares(oddities: int) -> dict[str, Column]:
+    """Each count by the words or lines of the text, with so many oddities more than it has."""
+    n, lines = (F.greatest(F.col(c), F.lit(1)) for c in ("n_words", "n_lines"))
+    counts = {"word_length": ("word_chars", n), "symbol_share": ("n_symbols", n),
+              "dup_line_share": ("n_dup_lines", lines), "repeat_share": ("n_repeat_words", n),
+              "doubled_share": ("n_doubled_words", n)}
+    return {name: (F.col(count) + oddities * ODDITY[name]) / of for name, (count, of) in counts.items()}
 
 
 def limits(measured: DataFrame) -> DataFrame:
     """The largest usual value of each measure per language and source, from sketches of the
     documents that pass the base rules."""
-    names = list(SLACK)
+    names = list(ODDITY)
     sketches = saved(
-        measured.where("not base_failed").withColumns(_shares()).groupBy("lang", "source")
+        measured.where("not base_failed").withColumns(_shares(1)).groupBy("lang", "source")
         .agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(c).alias(c) for c in names)))
 
     def merged(*keys: str) -> DataFrame:
@@ -113,7 +124,7 @@ def limits(measured: DataFrame) -> DataFrame:
             F.kll_sketch_get_quantile_double(c, F.array(F.lit(0.25), F.lit(0.75))).alias(c)
             for c in names))
         return quartiles.select(*keys, F.struct("n", *(
-            (F.col(c)[1] + F.greatest(RANGES * (F.col(c)[1] - F.col(c)[0]), F.lit(SLACK[c]))).alias(c)
+            (F.col(c)[1] + RANGES * (F.col(c)[1] - F.col(c)[0])).alias(c)
             for c in names)).alias("_".join(["of", *keys])))
 
     lang = F.col("lang").eqNullSafe(F.col("of_lang_key"))
@@ -135,7 +146,7 @@ def judge(docs: DataFrame, **columns: str) -> DataFrame:
     same = (F.col("lang").eqNullSafe(F.col("for_lang"))
             & F.col("source").eqNullSafe(F.col("for_source")))
     usual = F.lit(True)
-    for name, share in _shares().items():
+    for name, share in _shares(-1).items():
         usual = usual & (share <= F.col(f"limit.{name}"))
     return (measured.join(most, same, "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(True)))

@@ -22,13 +22,14 @@ def measured(text):
             repeated[j:j + 8] = [True] * 8
     lines = [x for x in (text or "").encode().split(b"\n") if x.split()]
     return (len(w), sum(len(x.decode()) for x in w), len(re.findall(r"[#*$%&|<>]", text or "")),
-            len(lines) - len(set(lines)), sum(repeated))
+            len(lines) - len(set(lines)), sum(repeated), sum(a == b for a, b in zip(w, w[1:])))
 
 
 def test_measures_equal_brute_force(make_docs):
     texts = [*ODD_TEXTS, "a b\na b\n a b\n\na b", "x\n\nx\n", "one two # three\n" * 12]
     for r in quality_rules.measures(make_docs(list(enumerate(texts)))).collect():
-        got = tuple(r[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
+        got = tuple(r[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                               "n_doubled_words"))
         assert got == measured(texts[r["id"]])
         assert r["base_failed"] == (got[0] < 20 or 100 * got[4] > 30 * got[0])
 
@@ -45,6 +46,17 @@ def test_limits_follow_language_and_source(make_docs):
     assert [i for i, kept in found.items() if not kept] == [5000]
 
 
+def test_words_said_over_and_over_are_unusual(make_docs):
+    """Where doubled words are rare, a text that says each word five times is rejected, and one
+    that doubles a single word is not.  All texts are made up for this test."""
+    words = [f"word{k}" for k in range(100, 400)]
+    rows = [(i, " ".join(words[i:i + 40 + i % 7]), "en", "news") for i in range(150)]
+    rows += [(1000, " ".join(w for w in words[:12] for _ in range(5)), "en", "news"),
+             (1001, " ".join([words[0], *words[:40]]), "en", "news")]
+    found = quality_rules.judge(make_docs(rows)).where("not kept").collect()
+    assert [(r["id"], r["base_failed"]) for r in found] == [(1000, False)]
+
+
 def test_quality_of_odd_and_no_texts(odd_docs, make_docs):
     assert quality_rules.judge(odd_docs).count() == len(ODD_TEXTS)
     assert quality_rules.judge(make_docs([])).count() == 0
