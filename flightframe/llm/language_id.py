@@ -18,17 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightframe.llm.text import map_texts, mix, record, utf8
+from flightframe.llm.selection import saved
+from flightframe.llm.text import map_texts, mix, range_hashes, record, utf8
 
 ORDER = 4
-# Training reads about this many bytes of each language, chosen by a hash of the text.
+# Training reads at most this many bytes of each language, in chunks chosen by their hashes.
 TRAINING_BYTES = 1_000_000
+CHUNK_BYTES = 2_000
 UNKNOWN = "und"
 # A text is in no language if its bytes cost more than those of 95 % of the texts that the same
 # language fits best, by over this many times the distance from their median to that quantile.
 RANGES = 2.0
 
 _EMPTY = np.uint64(2**64 - 1)
+_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def _grams(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
@@ -162,25 +165,59 @@ def build_model(counts: pd.DataFrame) -> Model:
     return Model(languages, costs, escapes)
 
 
-def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
-          training_bytes: int = TRAINING_BYTES) -> Model | None:
-    """Learn from about ``training_bytes`` of each language's texts, or from all where it has
-    fewer.  Rows without text or language teach nothing; None without any other row."""
+def _chunks(batch: pa.RecordBatch, last: dict[str, int] | None = None) -> pa.RecordBatch:
+    """Language, hash and size of each chunk of the texts; with ``last``, the text instead of the
+    size, of the chunks whose hashes go up to their language's value there."""
+    data, at = utf8(batch["text"])
+    n = -(-np.diff(at) // CHUNK_BYTES)
+    text = np.repeat(np.arange(len(n)), n)
+    start = at[text] + CHUNK_BYTES * (np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n))
+    for _ in range(3):  # back to the first byte of a character
+        start = start - ((data[start] & 0xC0) == 0x80)
+    end = np.append(start[1:], at[-1])[:len(start)]
+    hashes = (range_hashes(_CODES[data], start, end) >> np.uint64(1)).view(np.int64)
+    lang = batch["lang"].take(pa.array(text))
+    if last is None:
+        return record(lang=lang, hash=hashes, size=end - start)
+    most = np.array([last[x] for x in batch["lang"].to_pylist()], np.int64)
+    drawn = np.flatnonzero(hashes <= most[text])
+    found = [data[a:b].tobytes().decode() for a, b in zip(start[drawn], end[drawn])]
+    return record(lang=lang.take(pa.array(drawn)), hash=hashes[drawn], text=pa.array(found, pa.string()))
+
+
+def training_chunks(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
+                    training_bytes: int = TRAINING_BYTES) -> DataFrame | None:
+    """``lang`` and ``text`` of the distinct chunks with the lowest hashes of each language: as
+    many as ``training_bytes`` hold, and one at least.  None if no row has text and language."""
     rows = (labelled.select(F.col(text_column).alias("text"),
                             F.col(lang_column).cast("string").alias("lang"))
             .where("length(text) > 0 and lang is not null"))
-    sizes = {r["lang"]: r["size"] for r in
-             rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
+    chunks = saved(map_texts(rows, "text", _chunks, "lang string, hash long, size long")
+                   .groupBy("lang", "hash").agg(F.max("size").alias("size")))
+    sizes = {r["lang"]: r["size"] for r in chunks.groupBy("lang").agg(F.sum("size").alias("size")).collect()}
     if not sizes:
         return None
+    # Hashes are even, so this share of them holds several times the bytes that are wanted.
+    wanted = 4 * training_bytes + 64 * CHUNK_BYTES
     share = F.create_map(*(F.lit(x) for lang, size in sizes.items()
-                           for x in (lang, min(1.0, training_bytes / size))))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / F.lit(1_000_003.0)
-    sample = rows.where(draw <= F.greatest(share[F.col("lang")], F.lit(1e-6)))
+                           for x in (lang, min(2**63 - 1, 2**63 * wanted // size))))
+    low = chunks.where(F.col("hash") <= share[F.col("lang")]).toPandas().sort_values("hash")
+    last = {lang: int(of["hash"].iloc[max(1, int((of["size"].cumsum() <= training_bytes).sum())) - 1])
+            for lang, of in low.groupby("lang")}
+    return (map_texts(rows, "text", lambda batch: _chunks(batch, last), "lang string, hash long, text string")
+            .groupBy("lang", "hash").agg(F.first("text").alias("text")).select("lang", "text"))
+
+
+def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
+          training_bytes: int = TRAINING_BYTES) -> Model | None:
+    """Learn every language from up to ``training_bytes`` of its distinct text.  Rows without
+    text or language teach nothing; None without any other row."""
+    sample = training_chunks(labelled, text_column, lang_column, training_bytes)
+    if sample is None:
+        return None
     counts = (map_texts(sample, "text", _count_grams, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    counts = counts.toPandas()
-    return build_model(counts) if len(counts) else None
+    return build_model(counts.toPandas())
 
 
 def _predict(batch: pa.RecordBatch, model: Model) -> pa.RecordBatch:

@@ -122,6 +122,20 @@ def test_code_lengths_equal_a_plain_context_search(make_docs):
         assert model.bits(data, np.array([0, len(data)]))[0, column] == pytest.approx(bits, rel=1e-4)
 
 
+def test_every_language_is_learned_within_the_bound(make_docs):
+    """Few long texts, and one text in many copies, made up for this test."""
+    rng = np.random.default_rng(3)
+    long = ["".join(rng.choice([*"añoé   "], 60_000)) for _ in range(3)]
+    rows = [(i, t, "aa") for i, t in enumerate(long)] + [(10 + i, "many copies of one text", "bb") for i in range(500)]
+    found = {}
+    for r in language_id.training_chunks(make_docs(rows), training_bytes=20_000).collect():
+        found.setdefault(r["lang"], []).append(r["text"])
+    assert found["bb"] == ["many copies of one text"]
+    assert 17_000 < sum(len(t.encode()) for t in found["aa"]) <= 20_000
+    assert all(any(t in text for text in long) for t in found["aa"])
+    assert language_id.train(make_docs(rows), training_bytes=1).languages == ["aa", "bb"]
+
+
 def test_languages_of_odd_texts(odd_docs, make_docs):
     model = language_id.train(make_docs([(1, "some words", "en"), (2, None, "de"), (3, "autres mots", None)]))
     found = {r["id"]: (r["lang_pred"], r["score"]) for r in language_id.predict(odd_docs, model).collect()}
