@@ -4,14 +4,17 @@ Text of the same kind stands under the same path of tags from the root.  Per pat
 length and the punctuation of its blocks are summed; their ratios to the number of blocks,
 smoothed over paths that follow each other in the page and multiplied, tell prose from menus
 and labels.  The container of the strongest path, and other paths that come near it, hold the
-content.  Elements that never hold content are left out from the start.
+content.  Elements that never hold content are left out from the start, and so are those named
+as notices, unless the content lies in them.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +27,13 @@ from flightframe.llm.text import map_texts, record
 RAW = "script|style|template|textarea|noscript|iframe|svg|math|object|select|title|xmp"
 # Elements that frame the page around its content.
 FRAME = frozenset("head nav footer aside form button dialog menu".split())
-# Names of classes, ids and roles that say the same of other elements.
+# Whole names of classes, ids and roles that say the same of other elements.  Longer names with
+# such a word in them may tell of a layout or a subject (has-sidebar, related-work).
 NOTICE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|"
+    r"(?<!\S)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|"
     r"comments?|replies|respond|sidebar|menu|nav\w*|breadcrumbs?|footer|masthead|site-header|"
     r"share|sharing|social|related|recommended|newsletter|subscribe|pagination|search|"
-    r"complementary|contentinfo)(?:$|[\s_-])", re.I)
+    r"complementary|contentinfo)(?!\S)", re.I)
 # Elements within a line of text; every other tag ends a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr img".split())
@@ -45,11 +49,21 @@ SHARE = 0.5
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|$)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?。，！？]")
 
 
-def _opens(stack: list[tuple[str, bool]], tag: str) -> None:
+@dataclass
+class _Notice:
+    """An element named as a notice: the outermost container around it (0: none), those that lie
+    in it, and the length of its text."""
+
+    area: int
+    holds: set[int] = field(default_factory=set)
+    length: int = 0
+
+
+def _opens(stack: list[tuple], tag: str) -> None:
     """Close what an opening tag ends by itself."""
     closed, bounds = CLOSES.get(tag, ("p", "table button") if tag not in INLINE | VOID else ("", ""))
     closed, bounds = closed.split(), bounds.split()
@@ -61,23 +75,24 @@ def _opens(stack: list[tuple[str, bool]], tag: str) -> None:
             break
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """Path and text of each block that may hold content, in page order."""
-    stack: list[tuple[str, bool]] = []
+def _marked_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int, tuple[_Notice, ...]]]:
+    """Path, text, outermost container and notices of each block outside of frames, in page order."""
+    stack: list[tuple[str, bool, tuple[_Notice, ...]]] = []
     text: list[str] = []
     path: tuple[str, ...] = ()
-    at = 0
+    at = area = 0
 
-    def block() -> Iterator[tuple[tuple[str, ...], str]]:
+    def block() -> Iterator[tuple[tuple[str, ...], str, int, tuple[_Notice, ...]]]:
         found = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if found:
-            yield path, found
+            inside = any(t in CONTAINERS for t, *_ in stack)
+            yield path, found, area if inside else 0, stack[-1][2] if stack else ()
 
     for token in _TOKEN.finditer(page):
         if token.start() > at and not (stack and stack[-1][1]):
             if not text:
-                path = tuple(t for t, _ in stack if t not in INLINE)
+                path = tuple(t for t, *_ in stack if t not in INLINE)
             text.append(page[at:token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
@@ -94,21 +109,48 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         _opens(stack, tag)
         if tag in VOID:
             continue
-        names = " ".join(filter(None, (x for m in _NAMES.findall(token[4]) for x in m)))
-        inside = any(t in CONTAINERS for t, _ in stack)
-        out = (bool(stack) and stack[-1][1] or tag in FRAME or tag == "header" and not inside
-               or tag not in ("html", "body", *CONTAINERS) and bool(NOTICE.search(names))
-               or tag in CONTAINERS and inside and bool(NOTICE.search(names)))
-        stack.append((tag, out))
+        inside = any(t in CONTAINERS for t, *_ in stack)
+        out = bool(stack) and stack[-1][1] or tag in FRAME or tag == "header" and not inside
+        notices = stack[-1][2] if stack else ()
+        if tag in CONTAINERS and not inside and not out:
+            area += 1
+            for notice in notices:
+                notice.holds.add(area)
+        elif tag not in ("html", "body"):
+            # Within an article, ids name the subjects of its sections.
+            names = " ".join("".join(x) for kind, *x in _NAMES.findall(token[4])
+                             if not (inside and kind.lower() == "id"))
+            if NOTICE.search(names):
+                notices = (*notices, _Notice(area if inside else 0))
+        stack.append((tag, out, notices))
     if not (stack and stack[-1][1]):
-        path = path if text else tuple(t for t, _ in stack if t not in INLINE)
+        path = path if text else tuple(t for t, *_ in stack if t not in INLINE)
         text.append(page[at:])
     yield from block()
 
 
+def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
+    """Path and text of each block that may hold content, in page order.  A notice may if the
+    container with most text lies in it, or most text of the container around it, or of a page
+    without containers."""
+    found = [*_marked_blocks(page)]
+    length: Counter[int] = Counter()
+    for _, text, area, notices in found:
+        length[area] += len(text)
+        for notice in notices:
+            notice.length += len(text)
+    main = max(filter(None, length), key=length.get, default=0)
+
+    def content(notice: _Notice) -> bool:
+        return main in notice.holds or (
+            (notice.area > 0 or not main) and 2 * notice.length > length[notice.area])
+
+    return [(path, text) for path, text, _, notices in found if all(map(content, notices))]
+
+
 def main_text(page: str | None) -> str:
     """The blocks of the content, joined by one blank."""
-    found = [*blocks(page or "")]
+    found = blocks(page or "")
     if not found:
         return ""
     paths = list(dict.fromkeys(path for path, _ in found))

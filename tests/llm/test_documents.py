@@ -189,6 +189,12 @@ PAGES = [
     ("<body><header>Site</header><div id=content><h2>Head</h2><p>A long line, with marks. And more.</p>"
      "<script>if (a<b) x('</p>')</script><p>Next, please.</div><aside>More</aside><form>Name <input></form>",
      "Head A long line, with marks. And more. Next, please."),
+    ("<body><div class='site no-sidebar'><div class='sidebar'><article><p>One, two.</p><section id='related-work'>"
+     "<p>Three, four.</p></section><section id=search><p>Five, six.</p></section></article></div></div>"
+     "<div class='comments'><article><p>I agree, fully.</p></article></div>",
+     "One, two. Three, four. Five, six."),
+    ("<body><div class=social><p>A long line, with marks. And more.</p></div><div class=ad><p>Buy, now.</p></div>",
+     "A long line, with marks. And more."),
 ]
 
 
