@@ -18,9 +18,21 @@ from flightframe.llm.selection import join_ids, saved
 from flightframe.session import checkpoint_root
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    ids = saved(rejected.select(F.col("id").alias("doc_id")).distinct())
-    return join_ids(docs, ids, "left_anti").select(docs.columns)
+ROW = "corpus_row"
+
+
+def _numbered(docs: DataFrame, in_order: bool = False) -> DataFrame:
+    """The documents saved with a number for each row, since ids may be missing or shared.  With
+    ``in_order``, numbers rise with the ids, and rows without an id come last."""
+    if in_order:
+        order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text").asc()]
+        docs = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    numbers = saved(rejected.select(F.col("id").alias(ROW)))
+    return join_ids(rows, numbers, "left_anti").drop(ROW)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,25 +41,29 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = language_id.train(docs)
     if model is None:
         return docs
-    return _without(docs, language_id.in_no_language(saved(language_id.predict(docs, model))))
+    rows = _numbered(docs)
+    found = saved(language_id.predict(rows, model, id_column=ROW))
+    return _without(rows, language_id.in_no_language(found))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or lie far outside what is usual in their
     language and source."""
-    return _without(docs, quality_rules.judge(docs).where("not kept"))
+    rows = _numbered(docs)
+    return _without(rows, quality_rules.judge(rows, id_column=ROW).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, ngram_join.near_duplicates(docs).where("id <> component_id"))
+    rows = _numbered(docs, in_order=True)
+    return _without(rows, ngram_join.near_duplicates(rows, id_column=ROW).where("id <> component_id"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document has.  Other texts stay as
     they are."""
     others = [c for c in docs.columns if c != "text"]
-    found = substring_dedup.remove_repeated_passages(docs, carry=others)
+    found = substring_dedup.remove_repeated_passages(_numbered(docs, in_order=True), id_column=ROW, carry=others)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
     return found.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -229,6 +229,21 @@ def test_language_stage_drops_letters_in_no_language(spark, data_dir):
     assert corpus_pipeline.identify_language(spark, unnamed, "").count() == both.count()
 
 
+def test_stages_judge_rows_that_share_or_lack_an_id(make_docs):
+    one, two = (" ".join(f"{name}{k}" for k in range(80)) for name in ("word", "text"))
+    docs = make_docs([(1, one, "en"), (1, "12 34", "en"), (None, "12 34", "en"), (1, one, "en"), (None, one, "en"),
+                      (None, two, "en")])
+    for stage in (corpus_pipeline.identify_language, corpus_pipeline.apply_quality_rules):
+        kept = stage(None, docs, "")
+        assert sorted(r["text"] for r in kept.collect()) == [two, one, one, one]
+    kept = corpus_pipeline.drop_near_duplicates(None, kept, "")
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(1, one), (None, two)}
+    assert kept.count() == 2
+    again = make_docs([(1, one), (1, f"{two} {one}")]).withColumn("n_chars", F.length("text"))
+    texts = [r["text"] for r in corpus_pipeline.drop_repeated_passages(None, again, "").collect()]
+    assert sum(t.count("word7 ") for t in texts) == 1
+
+
 def test_pipeline_on_an_empty_table(spark, data_dir, tmp_path):
     spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(0).write.parquet(
         f"{tmp_path}/documents.parquet")
