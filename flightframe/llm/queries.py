@@ -4,12 +4,14 @@
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightframe.llm import (fingerprints, hilbert_shards, html_text, language_id, ngram_join, packing,
-                             quality_rules, sentence_pieces, substring_dedup, token_files)
+from flightframe.llm import (exact_dedup, filter_audit, fingerprints, hilbert_shards, html_text, language_id,
+                             ngram_join, packing, quality_rules, sentence_pieces, source_divergence,
+                             substring_dedup, token_files)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -20,6 +22,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def reference_sql(name: str) -> str:
+    """What a query returns, as DuckDB SQL over the tables under their own names."""
+    return (resources.files("flightframe.llm") / f"{name}.sql").read_text()
+
+
 def _documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/documents.parquet")
 
@@ -89,3 +96,20 @@ def encode_sentence_pieces(spark: SparkSession, path: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
     return sentence_pieces.encode_pieces(_documents(spark, path), tokenizer_file(PIECE_MODEL)).select(
         F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_pieces"), "ids", "round_trip")
+
+
+def measure_source_divergence(spark: SparkSession, path: str) -> DataFrame:
+    """How the words of every source differ from the other sources of its language."""
+    return source_divergence.divergence(_documents(spark, path))
+
+
+def find_exact_copies(spark: SparkSession, path: str) -> DataFrame:
+    """Documents with equal texts, and the one of each group that stays."""
+    return exact_dedup.find_copies(_documents(spark, path), hash_all=True).select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", "text_sha256")
+
+
+def audit_filters(spark: SparkSession, path: str) -> DataFrame:
+    """What five filters remove from every source, in each order in which they can be applied."""
+    labels = spark.read.parquet(f"{path}/labels.parquet")
+    return filter_audit.audit(filter_audit.failed_filters(_documents(spark, path)), labels)
