@@ -8,8 +8,6 @@ multiplied by their number.  Terms that a source does not have are the complemen
 
 from __future__ import annotations
 
-from string import ascii_letters, ascii_lowercase, ascii_uppercase
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flightframe.llm.positions import with_running_totals
 from flightframe.llm.selection import saved
-from flightframe.llm.text import record
+from flightframe.llm.text import map_texts, mix, record, words
 
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
@@ -27,7 +25,23 @@ SLAB = 4096
 # Bitmaps that are compared with all others at once.
 ROWS = 512
 
-_NO_TERM = "".join(chr(c) for c in range(128) if chr(c) not in ascii_letters)
+# What each byte is read as: A to Z as a to z, and other ASCII characters as a blank.
+_LETTERS = np.array([ord(chr(c).lower()) if c < 128 and chr(c).isalpha() else c if c > 127 else 32
+                     for c in range(256)], np.uint8)
+
+
+def _count(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The different terms of each group in a run of documents."""
+    w = words(batch["text"], read_as=_LETTERS)
+    hashes, text_of = w.hashes(), w.text_of
+    lang, source = (batch[c].dictionary_encode() for c in ("lang", "source"))
+    group = lang.indices.to_numpy().astype(np.uint64) * np.uint64(len(source.dictionary)) + source.indices.to_numpy()
+    _, at, term, n = np.unique(mix(hashes + group[text_of].astype(np.uint64)), return_index=True, return_inverse=True,
+                               return_counts=True)
+    _, once = np.unique(mix(hashes + text_of.astype(np.uint64)), return_index=True)
+    row = pa.array(text_of[at])
+    return record(lang=batch["lang"].take(row), source=batch["source"].take(row), term=w.strings(at), n=n,
+                  n_docs=np.bincount(term[once], minlength=len(at)))
 
 
 def term_counts(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
@@ -37,14 +51,9 @@ def term_counts(docs: DataFrame, text_column: str = "text", lang_column: str = "
     A term is a run of letters a to z and characters beyond ASCII; only A to Z are lower-cased.
     Nulls count as ''.
     """
-    text = F.translate(F.coalesce(F.col(text_column), F.lit("")), ascii_uppercase + _NO_TERM,
-                       ascii_lowercase + " " * len(_NO_TERM))
-    rows = docs.select(*_group(lang_column, source_column), F.split(text, " ").alias("terms"))
-    found = F.concat(F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(0).alias("first"))),
-                     F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(1).alias("first"))))
-    return (rows.select("lang", "source", F.explode(found).alias("t")).select("lang", "source", "t.*")
-            .where("term <> ''").groupBy("lang", "source", "term")
-            .agg(F.sum(1 - F.col("first")).alias("n"), F.sum("first").alias("n_docs")))
+    rows = docs.select(*_group(lang_column, source_column), F.col(text_column).alias("text"))
+    found = map_texts(rows, "text", _count, "lang string, source string, term string, n long, n_docs long")
+    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
 
 
 def _group(lang: str, source: str) -> list[Column]:

@@ -110,6 +110,13 @@ class Words:
         table = table[LOWER] if fold else table
         return range_hashes(table[self.data], self.start, self.end, family)
 
+    def strings(self, chosen: np.ndarray) -> pa.Array:
+        """The chosen words as an Arrow column."""
+        size = self.end[chosen] - self.start[chosen]
+        at = np.append(0, np.cumsum(size)).astype(np.int32)
+        data = self.data[np.repeat(self.start[chosen] - at[:-1], size) + np.arange(at[-1])]
+        return pa.StringArray.from_buffers(len(chosen), pa.py_buffer(at), pa.py_buffer(data))
+
     def bytes_of(self, i: int) -> bytes:
         return self.data[self.start[i]:self.end[i]].tobytes()
 
@@ -129,10 +136,13 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def words(texts: pa.Array | pa.ChunkedArray,
-          part: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> Words:
+          part: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+          read_as: np.ndarray | None = None) -> Words:
     """The words of all texts.  ``part`` may split words further: it tells, for each byte and
-    the next, whether a word ends between them."""
+    the next, whether a word ends between them.  ``read_as`` gives another byte for each of the 256."""
     data, at = utf8(texts)
+    if read_as is not None:
+        data = read_as[data]
     ink = ~SPACE[data]
     begins, ends = ink.copy(), ink.copy()
     parted = ~(ink[:-1] & ink[1:])
