@@ -6,25 +6,27 @@ Two sets that are similar enough share a known number of shingles (T).  The step
 2. Shingles are put in one order, the rarest first, by a counting sketch of fixed size.
    Similar sets then share at least ``COMMON`` shingles among their first few, the prefix.
    Only prefixes are indexed, and common passages do not appear in them.
-3. Each class is first compared with one other: of the smallest classes on its inverted lists
-   the one it meets most often.  That joins large groups of near copies without looking at all
-   their pairs.
-4. Then classes of different components that share enough of their prefixes are compared.
-5. A comparison is a DivideSkip search: short inverted lists are merged and counted, and long
-   ones are probed by binary search for the candidates that can still reach T.
+3. Every inverted list names ``HEADS`` of its classes.  Each class is compared with the head that it
+   meets most often, and if they are not similar, with the next ones.  That joins large groups
+   of near copies without looking at all their pairs.
+4. Then classes of different components that share enough of their prefixes, and whose sizes are
+   near enough, are compared.
+5. A comparison looks up the shingles of one class among those of the other by binary search,
+   those on short lists first; long lists are probed only for classes that can still reach T.
 
 The result is exact: no step drops a pair that is similar enough.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightframe.llm.components import components
@@ -34,6 +36,7 @@ from flightframe.llm.text import gram_hashes, map_texts, mix, pieces, record, wo
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 COMMON = 1
+HEADS = 3
 COUNTERS = 1 << 22
 _BLOCKS = 64
 
@@ -80,24 +83,22 @@ def _classes(rows: DataFrame, k: int) -> tuple[DataFrame, np.ndarray]:
                          block=np.arange(_BLOCKS, dtype=np.int32),
                          counts=[zlib.compress(c.tobytes(), 1) for c in np.split(counts, _BLOCKS)])
 
+    done = saved(rows.mapInArrow(run, _CLASSES))
+    usual = max(1, done.agg(F.sum("n")).first()[0] or 0) / COUNTERS
+
     def add(table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS // _BLOCKS, np.int64)
-        block = None
+        total, block = np.zeros(COUNTERS // _BLOCKS, np.int64), None
         for batch in table:
-            for k, c in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
-                block = k
+            for block, c in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
                 total += np.frombuffer(zlib.decompress(c), np.uint32)
-        yield record(block=np.array([block], np.int32), total=[total.tobytes()])
+        rank = np.clip(16 + np.round(8 * np.log2(np.maximum(total, 1) / usual)), 0, 63)
+        yield record(block=np.array([block], np.int32), rank=[rank.astype(np.uint8).tobytes()])
 
-    done = saved(rows.mapInArrow(run, _CLASSES))
-    sums = (done.where("block is not null").select("block", "counts").groupBy("block")
-            .applyInArrow(add, "block int, total binary").collect())
-    counts = np.zeros((_BLOCKS, COUNTERS // _BLOCKS))
-    for row in sums:
-        counts[row["block"]] = np.frombuffer(row["total"], np.int64)
-    times_usual = np.maximum(counts.ravel(), 1) / max(1, counts.mean())
-    rank = np.clip(16 + np.round(8 * np.log2(times_usual)), 0, 63).astype(np.uint8)
-    return done.where("block is null").select("id", "set_a", "set_b", "n"), rank
+    rank = np.zeros((_BLOCKS, COUNTERS // _BLOCKS), np.uint8)
+    for row in (done.where("block is not null").select("block", "counts").groupBy("block")
+                .applyInArrow(add, "block int, rank binary").collect()):
+        rank[row["block"]] = np.frombuffer(row["rank"], np.uint8)
+    return done.where("block is null").select("id", "set_a", "set_b", "n"), rank.ravel()
 
 
 def _prefixes(rows: DataFrame, k: int, percent: int, rank: np.ndarray) -> DataFrame:
@@ -210,32 +211,49 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                          .join(classes.select("set_a", "node", "n"), "set_a").select("shingle", "node", "n", "place"))
     # The first COMMON of T common shingles have all others behind them in both sets.
     needed = _needed("n_a", "n_b", percent)
-    early = (f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+    early = (f"(n_a, a) < (n_b, b) and 100 * n_a >= {percent} * n_b"
              f" and place_a < n_a - {needed} + {COMMON} and place_b < n_b - {needed} + {COMMON}")
 
     def counted(pairs: DataFrame) -> DataFrame:
         return (pairs.where(early).groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("common"))
                 .where(f"common >= least({COMMON}, {needed})"))
 
-    heads = index.groupBy("shingle").agg(F.min(F.struct("node", "n", "place")).alias("head"))
-    stars = saved(counted(index.join(heads, "shingle").where("node > head.node").select(
-        F.col("head.node").alias("a"), F.col("node").alias("b"), F.col("head.n").alias("n_a"),
-        F.col("n").alias("n_b"), F.col("head.place").alias("place_a"), F.col("place").alias("place_b")))
-        .groupBy("b").agg(F.max_by("a", F.struct("common", -F.col("a"))).alias("a")))
+    def side(df: DataFrame, name: str, *more: str) -> DataFrame:
+        return df.select(*more, F.col("node").alias(name), F.col("n").alias(f"n_{name}"),
+                         F.col("place").alias(f"place_{name}"))
+
+    head = F.struct("node", "n", "place")
+    heads = index.groupBy("shingle").agg(F.array_distinct(F.array(F.min(head), *(
+        F.min_by(head, F.xxhash64("node", F.lit(k))) for k in range(1, HEADS)))).alias("heads"))
+    heads = heads.select("shingle", F.explode("heads").alias("head")).select("shingle", "head.*")
+    met = side(index, "one", "shingle").join(side(heads, "two", "shingle"), "shingle").where("one <> two")
+    smaller = F.expr("(n_one, one) < (n_two, two)")
+    met = met.select("one", *(F.when(smaller, F.col(f"{c}{x}")).otherwise(F.col(f"{c}{y}")).alias(f"{c}{z}")
+                              for c in ("", "n_", "place_") for x, y, z in (("one", "two", "a"), ("two", "one", "b"))))
+    first = Window.partitionBy("one").orderBy(F.desc("common"), "a", "b")
+    tries = saved(met.where(early).groupBy("one", "a", "b").agg(F.count("*").alias("common"))
+                  .withColumn("turn", F.row_number().over(first)).where(f"turn <= {HEADS}"))
+    stars = tries.where("turn = 1").select("a", "b").distinct()
     links = _similar(stars, rows, shingle_words, percent)
-
-    joined = components(links)
-    placed = saved(index.join(joined.withColumnRenamed("id", "node"), "node", "left")
-                          .withColumn("component", F.coalesce("component", "node")))
-    groups = placed.select("shingle", "component").distinct()
-    meet = (groups.withColumnRenamed("component", "one").join(
-        groups.withColumnRenamed("component", "other"), "shingle").where("one < other"))
-    left, right = (placed.select("shingle", F.col("component").alias(group), *(
-        F.col(c).alias(new) for c, new in (("node", side), ("n", f"n_{side}"), ("place", f"place_{side}"))))
-        for group, side in (("one", "a"), ("other", "b")))
-    across = (counted(meet.join(left, ["shingle", "one"]).join(right, ["shingle", "other"]))
-              .select("a", "b").join(stars, ["a", "b"], "left_anti"))
-    links = links.unionByName(_similar(saved(across), rows, shingle_words, percent))
+    linked = links.select(F.explode(F.array("a", "b")).alias("one")).distinct()
+    more = saved(tries.where("turn > 1").join(linked, "one", "left_anti").select("a", "b").distinct()
+                 .join(stars, ["a", "b"], "left_anti"))
+    links = links.unionByName(_similar(more, rows, shingle_words, percent))
+
+    # Sets whose sizes allow a link lie in the same band of sizes or in neighbouring ones.
+    width = math.log(100 / percent) * (1 + 1e-9) + 1e-9
+    placed = saved(index.join(components(links).withColumnRenamed("id", "node"), "node", "left").select(
+        index["*"], F.coalesce("component", "node").alias("component"), F.floor(F.log("n") / width).alias("band")))
+    larger = placed.withColumnRenamed("component", "other")
+    smaller = (placed.where(f"place < n - {_needed('n', 'n', percent)} + {COMMON}").withColumnRenamed("component", "one")
+               .withColumn("band", F.explode(F.array("band", F.col("band") + 1))))
+    list_ = ["shingle", "band"]
+    meet = (smaller.select(*list_, "one").distinct().join(larger.select(*list_, "other").distinct(), list_)
+            .where("one <> other"))
+    across = saved(counted(meet.join(side(smaller, "a", *list_, "one"), [*list_, "one"])
+                           .join(side(larger, "b", *list_, "other"), [*list_, "other"]))
+                   .select("a", "b").join(stars.unionByName(more), ["a", "b"], "left_anti"))
+    links = links.unionByName(_similar(across, rows, shingle_words, percent))
     same_id = (sets.where("n > 0").join(classes, ["set_a", "set_b", "n"])
                .where("id <> node").select(F.col("id").alias("a"), F.col("node").alias("b")))
     found = components(links.unionByName(same_id))
