@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -216,6 +217,15 @@ def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, data_dir):
     assert corpus_pipeline.run(spark, path).select("doc_id").distinct().count() == docs.count()
 
 
+def test_finished_stages_leave_nothing_but_the_output(spark, data_dir):
+    """What earlier stages saved does not add up."""
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.glob("stage-*")) | set(root.glob("corpus-*/*"))
+    corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
+    left = (set(root.glob("stage-*")) | set(root.glob("corpus-*/*"))) - before
+    assert [folder.name for folder in left] == ["packing"]
+
+
 def test_language_stage_drops_letters_in_no_language(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     # Made up for this test: letters drawn at random, and no letters at all.
