@@ -11,6 +11,8 @@ To go on from a published snapshot, pass it in as the bundle's booking table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ REPORT_TABLES = (
     ("q5", "flight_hops", hops.flight_hops),
 )
 
+DAY_SCHEMA = ("day date, requests long, accepted long, upgraded long, removed long, bookings long,"
+              " last_booking_id long")
+
 
 def typed(df: DataFrame, schema) -> DataFrame:
     """Project and cast to a declared schema, in its column order."""
@@ -83,3 +88,39 @@ def upgrade_batch_run(t: Tables, root: str, version: str) -> DataFrame:
     publish(typed(upgrades.apply_upgrades(t, decisions), BOOKING_SCHEMA),
             root, "booking_upgraded", version)
     return upgrades.upgrade_outcomes(decisions)
+
+
+def daily_booking_cycle(t: Tables, root: str, version: str) -> DataFrame:
+    """Work through the requests day by day, from the first to the last day on which any were received.
+    Each day decides its requests against the bookings of the evening before and adds the
+    accepted ones; then it upgrades or removes the overbooked passengers of the next day's flights.
+
+    Every evening's bookings are published as a version of their own (``daily_booking``), and so are the
+    day's decisions.  A run that was stopped goes on after the last finished day, with the same
+    result.  Returns one row per day with its counts."""
+    spark = t.flight.sparkSession
+    received = F.to_date("received_at")
+    first, last = t.booking_requests.agg(F.min(received), F.max(received)).first()
+    days = [first + dt.timedelta(n) for n in range((last - first).days + 1)] if first else []
+    known = t.flight.join(t.plane.select(F.col("tail_number").alias("plane")), "plane", "left_semi")
+    summary = spark.createDataFrame([(day, 0, 0, 0, 0, 0, None) for day in days], DAY_SCHEMA)
+    for day in days:
+        this = f"{version}-{day}"
+        today = t.with_tables(booking_requests=t.booking_requests.where(received == F.lit(day)))
+        publish_built(spark, lambda: seating.book_seats(today), root, "daily_booking_decisions", this)
+        decided = read_published(spark, root, "daily_booking_decisions", this)
+        booked = t.with_tables(booking=seating.apply_bookings(t, decided))
+        leaving = known.where(F.to_date("s_dep") == F.lit(day + dt.timedelta(1))).select(F.col("id").alias("flight_id"))
+        publish_built(spark, lambda: upgrades.upgrade_overbooked(booked, leaving), root, "daily_upgrade_decisions", this)
+        upgraded = read_published(spark, root, "daily_upgrade_decisions", this)
+        publish_built(spark, lambda: typed(upgrades.apply_upgrades(booked, upgraded), BOOKING_SCHEMA),
+                      root, "daily_booking", this)
+        t = t.with_tables(booking=read_published(spark, root, "daily_booking", this))
+
+        accepted = F.col("status").isin(*seating.ACCEPTED_STATUSES)
+        for part in (decided.agg(F.count_distinct("request_id").alias("requests"), F.count_if(accepted).alias("accepted")),
+                     upgraded.agg(*(F.count_if(F.col("action") == a).alias(a) for a in ("upgraded", "removed"))),
+                     t.booking.agg(F.count("*").alias("bookings"), F.max("id").alias("last_booking_id"))):
+            summary = summary.unionByName(part.withColumn("day", F.lit(day)), allowMissingColumns=True)
+    counts = ("requests", "accepted", "upgraded", "removed", "bookings")
+    return summary.groupBy("day").agg(*(F.sum(c).alias(c) for c in counts), F.max("last_booking_id").alias("last_booking_id"))

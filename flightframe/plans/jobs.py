@@ -272,10 +272,10 @@ def aircraft_delay_chains(spark, path):
 def validate_air_travel_tables(spark, path):
     from flightframe.operators.quality import validate_air_travel_tables as run
     from flightframe.session import output_root
-    from flightframe.sources.store import input_fingerprint, publish, read_published
+    from flightframe.sources.store import publish, read_published
     t = _t(spark, path, "passenger", "plane", "flight", "airport", "departure", "arrival",
            "price", "booking", "booking_requests")
-    version = input_fingerprint(spark, [f"{path}/{n}.parquet" for n in t.names()])
+    version = _run_version(spark, path, t.names(), "validation")
     root = output_root(spark)
     publish(run(t), root, "validation_report", version)
     return read_published(spark, root, "validation_report", version)
@@ -304,7 +304,7 @@ def approx_delay_quantiles(spark, path):
 # -- publishing jobs --------------------------------------------------------------------------
 def _run_version(spark, path, names, job):
     from flightframe.sources.store import input_fingerprint
-    return job + "-" + input_fingerprint(spark, [f"{path}/{n}.parquet" for n in names])
+    return f"{job}-{RULES_VERSION}-" + input_fingerprint(spark, [f"{path}/{n}.parquet" for n in names])
 
 
 def report_tables_refresh(spark, path):
@@ -329,6 +329,23 @@ def upgrade_batch_run(spark, path):
                _run_version(spark, path, _UPGRADE_TABLES, "upgrade"))
 
 
+def daily_booking_cycle(spark, path):
+    from flightframe.plans.batch import daily_booking_cycle as run
+    from flightframe.session import output_root
+    names = (*_BOOKING_TABLES, "departure")
+    return run(_t(spark, path, *names), output_root(spark), _run_version(spark, path, names, "daily"))
+
+
+def rebook_removed_passengers(spark, path):
+    from flightframe.operators.rebooking import rebook_removed_passengers as run
+    return run(_t(spark, path, "booking", "departure", "arrival", "flight", "plane"))
+
+
+def final_bookings_forecast(spark, path):
+    from flightframe.operators.forecasts import final_bookings_forecast as run
+    return run(_t(spark, path, "flight", "plane", "booking", "departure"))
+
+
 # -- delay risk -------------------------------------------------------------------------------
 _RISK_TABLES = ("flight", "plane", "airport", "departure")
 
