@@ -30,14 +30,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightframe.llm.components import components
-from flightframe.llm.selection import join_ids, saved
+from flightframe.llm.selection import drop_finished_plans, join_ids, saved
 from flightframe.llm.text import gram_hashes, map_texts, mix, pieces, record, words
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 COMMON = 1
-HEADS = 3
+HEADS = 2
 COUNTERS = 1 << 22
+# Rows that are sent to a Python worker together: texts, and pairs of whole sets.
+TEXTS_AT_ONCE = 1000
+SETS_AT_ONCE = 100
 _BLOCKS = 64
 
 
@@ -186,22 +189,15 @@ def _similar(pairs: DataFrame, rows: DataFrame, k: int, percent: int) -> DataFra
                                    "id long, shingles binary"))
     with_sets = (pairs.join(found.select(F.col("id").alias("b"), F.col("shingles").alias("set_of_b")), "b")
                  .join(found.select(F.col("id").alias("a"), F.col("shingles").alias("set_of_a")), "a"))
-    with _batches_of(rows.sparkSession, 500):
-        return saved(with_sets.select("a", "b", "set_of_a", "set_of_b")
-                            .mapInArrow(search, "a long, b long"))
+    with _batches_of(rows.sparkSession, SETS_AT_ONCE):
+        found = saved(with_sets.select("a", "b", "set_of_a", "set_of_b").mapInArrow(search, "a long, b long"))
+    drop_finished_plans(rows.sparkSession)
+    return found
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """Link documents whose common shingles are at least ``percent`` of those of both together.
-
-    Returns ``id``, ``n_shingles`` and ``component_id``: the smallest id that the document is
-    linked with, directly or over others, itself included.  A null text, or one without words,
-    is linked with nothing.  Rows with a null id are left out; rows that share an id are one
-    document, which has the texts of all of them.
-    """
-    rows = docs.select(F.col(id_column).cast("long").alias("id"),
-                       F.col(text_column).alias("text")).where("id is not null")
+def _linked(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """:func:`near_duplicates` of rows with ``id`` and ``text``.  Everything that needs Python is
+    computed here; the result only joins saved tables."""
     sets, rank = _classes(rows, shingle_words)
     classes = saved(sets.where("n > 0").groupBy("set_a", "set_b", "n").agg(F.min("id").alias("node")))
     prefixes = _prefixes(rows, shingle_words, percent, rank)
@@ -259,3 +255,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     found = components(links.unionByName(same_id))
     return (sets.groupBy("id").agg(F.max("n").cast("long").alias("n_shingles")).join(found, "id", "left")
             .select("id", "n_shingles", F.coalesce("component", "id").alias("component_id")))
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Link documents whose common shingles are at least ``percent`` of those of both together.
+
+    Returns ``id``, ``n_shingles`` and ``component_id``: the smallest id that the document is
+    linked with, directly or over others, itself included.  A null text, or one without words,
+    is linked with nothing.  Rows with a null id are left out; rows that share an id are one
+    document, which has the texts of all of them.
+    """
+    rows = docs.select(F.col(id_column).cast("long").alias("id"),
+                       F.col(text_column).alias("text")).where("id is not null")
+    with _batches_of(docs.sparkSession, TEXTS_AT_ONCE):
+        return _linked(rows, shingle_words, percent)

@@ -48,10 +48,15 @@ def listing_saved() -> Iterator[list[str]]:
 
 
 def discard(spark: SparkSession, folders: list[str]) -> None:
-    """Delete folders that this process wrote and that no later plan reads, and let Spark drop the
-    shuffles and broadcasts of the plans that did."""
+    """Delete folders that this process wrote and that no later plan reads."""
     for folder in folders:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    drop_finished_plans(spark)
+
+
+def drop_finished_plans(spark: SparkSession) -> None:
+    """Free the memory, shuffles and broadcasts of plans that are no longer needed.  Spark drops them
+    when the session's JVM collects garbage, which may take half an hour to happen by itself."""
     gc.collect()  # plans that only Python still holds
     spark._jvm.System.gc()
