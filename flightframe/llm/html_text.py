@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from flightframe.llm.text import map_texts, record
 
 # Elements whose content is never text of the page.
-RAW = "script|style|template|textarea|noscript|iframe|svg|math|object|select|title|xmp"
+RAW = "script|style|template|textarea|noscript|iframe|svg|annotation|object|select|title|xmp"
 # Elements that frame the page around its content.
 FRAME = frozenset("head nav footer aside form button dialog menu".split())
 # Whole names of classes, ids and roles that say the same of other elements.  Longer names with
@@ -36,7 +36,8 @@ NOTICE = re.compile(
     r"complementary|contentinfo)(?!\S)", re.I)
 # Elements within a line of text; every other tag ends a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp "
-                   "small span strike strong sub sup time tt u var wbr img".split())
+                   "small span strike strong sub sup time tt u var wbr img math semantics mrow mi mo mn ms mtext "
+                   "mfrac msqrt mroot msup msub msubsup munder mover munderover".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # What an opening tag closes if it is still open, up to the nearest of the bounds.
 CLOSES = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"),
@@ -46,9 +47,10 @@ CONTAINERS = frozenset(("article", "main"))
 # A path outside the strongest one's container counts as content from this share of its score.
 SHARE = 0.5
 
+# A quote opens a value only after "=", and a tag that is not closed ends where the next begins.
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|$)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|(?=<)|$)", re.S | re.I)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?。，！？]")
 
@@ -63,21 +65,40 @@ class _Notice:
     length: int = 0
 
 
-def _opens(stack: list[tuple], tag: str) -> None:
+class _Stack(list):
+    """The open elements (tag, whether it lies in a frame, its notices, whether it lies in a container), with
+    a count of each tag, so that a tag which is not open is not searched for."""
+
+    def __init__(self):
+        super().__init__()
+        self.tags: Counter[str] = Counter()
+
+    def push(self, *element) -> None:
+        self.append(element)
+        self.tags[element[0]] += 1
+
+    def close(self, tags: list[str], bounds: list[str] = ()) -> None:
+        """Close the innermost element of ``tags`` and all in it, unless one of ``bounds`` lies between."""
+        if not any(self.tags[t] for t in tags):
+            return
+        for k in range(len(self) - 1, -1, -1):
+            if self[k][0] in bounds:
+                break
+            if self[k][0] in tags:
+                self.tags.subtract(t for t, *_ in self[k:])
+                del self[k:]
+                break
+
+
+def _opens(stack: _Stack, tag: str) -> None:
     """Close what an opening tag ends by itself."""
     closed, bounds = CLOSES.get(tag, ("p", "table button") if tag not in INLINE | VOID else ("", ""))
-    closed, bounds = closed.split(), bounds.split()
-    for k in range(len(stack) - 1, -1, -1):
-        if stack[k][0] in bounds:
-            break
-        if stack[k][0] in closed:
-            del stack[k:]
-            break
+    stack.close(closed.split(), bounds.split())
 
 
 def _marked_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int, tuple[_Notice, ...]]]:
     """Path, text, outermost container and notices of each block outside of frames, in page order."""
-    stack: list[tuple[str, bool, tuple[_Notice, ...]]] = []
+    stack = _Stack()
     text: list[str] = []
     path: tuple[str, ...] = ()
     at = area = 0
@@ -86,8 +107,7 @@ def _marked_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int, tuple
         found = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if found:
-            inside = any(t in CONTAINERS for t, *_ in stack)
-            yield path, found, area if inside else 0, stack[-1][2] if stack else ()
+            yield path, found, area if stack and stack[-1][3] else 0, stack[-1][2] if stack else ()
 
     for token in _TOKEN.finditer(page):
         if token.start() > at and not (stack and stack[-1][1]):
@@ -101,15 +121,12 @@ def _marked_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int, tuple
         if tag not in INLINE:
             yield from block()
         if token[2]:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
+            stack.close([tag])
             continue
         _opens(stack, tag)
         if tag in VOID:
             continue
-        inside = any(t in CONTAINERS for t, *_ in stack)
+        inside = bool(stack) and stack[-1][3]
         out = bool(stack) and stack[-1][1] or tag in FRAME or tag == "header" and not inside
         notices = stack[-1][2] if stack else ()
         if tag in CONTAINERS and not inside and not out:
@@ -122,7 +139,7 @@ def _marked_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int, tuple
                              if not (inside and kind.lower() == "id"))
             if NOTICE.search(names):
                 notices = (*notices, _Notice(area if inside else 0))
-        stack.append((tag, out, notices))
+        stack.push(tag, out, notices, inside or tag in CONTAINERS)
     if not (stack and stack[-1][1]):
         path = path if text else tuple(t for t, *_ in stack if t not in INLINE)
         text.append(page[at:])

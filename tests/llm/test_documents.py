@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -217,6 +218,25 @@ def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, data_dir):
     assert corpus_pipeline.run(spark, path).select("doc_id").distinct().count() == docs.count()
 
 
+def test_apostrophes_and_formulas_lose_no_text(spark):
+    """A made-up page with an unquoted apostrophe in a tag, a formula, and an unclosed tag."""
+    page = ("<html><body><article><p title=it's>First part, with a comma.</p><p>Energy is <math><mi>E</mi><mo>=</mo>"
+            "<mn>1</mn></math> here, it's said.</p><p>Last part, as <b well.</p></article></body></html>")
+    df = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert html_text.extract_text(df).first()["text"] == (
+        "First part, with a comma. Energy is E=1 here, it's said. Last part, as")
+
+
+@pytest.mark.parametrize("tag", ["<b ", "<div>", "<p x='"])
+def test_broken_pages_take_time_in_proportion(tag):
+    def seconds(n):
+        start = time.process_time()
+        list(html_text._marked_blocks(tag * n))
+        return time.process_time() - start
+
+    assert seconds(16_000) < 2
+
+
 def test_finished_stages_leave_nothing_but_the_output(spark, data_dir):
     """What earlier stages saved does not add up."""
     root = Path(spark.conf.get("spark.checkpoint.dir"))
