@@ -46,11 +46,13 @@ def judge_quality(spark: SparkSession, path: str) -> DataFrame:
 
 
 def shard_along_curve(spark: SparkSession, path: str) -> DataFrame:
-    """Eight shards of documents that lie together on a Hilbert curve through their metadata,
-    with numbers of rows that differ by one at most."""
-    return hilbert_shards.shard_documents(_documents(spark, path), 8).select(
-        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    """Write documents to eight shards that follow a Hilbert curve through their metadata, with
+    numbers of rows that differ by one at most, and read them back."""
+    shards = hilbert_shards.write_shards(_documents(spark, path), 8, token_files.new_folder(spark, "shards"))
+    text = F.coalesce("document.text", F.lit(""))
+    return shards.select("document.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+                         F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
 
 
 def link_near_duplicates(spark: SparkSession, path: str) -> DataFrame:

@@ -128,8 +128,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 
 def token_at(spark: SparkSession, path: str, doc: int, place: int) -> int | None:
-    """The id at a place of a stored document; only its own code is read.  None if there is
-    no such document or place."""
+    """The id at a place of a stored document; of the row groups that may hold the document, only
+    its own code is decoded.  None if there is no such document or place."""
     rows = (spark.read.schema(SEGMENTS).parquet(path).where((F.col("first") <= doc) & (F.col("last") >= doc))
             .where(F.array_contains("ids", doc)).collect())
     for row in rows:
@@ -139,6 +139,6 @@ def token_at(spark: SparkSession, path: str, doc: int, place: int) -> int | None
     return None
 
 
-def new_folder(spark: SparkSession) -> str:
+def new_folder(spark: SparkSession, kind: str = "tokens") -> str:
     """A folder of its own on the shared storage."""
-    return f"{checkpoint_root(spark)}/tokens-{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark)}/{kind}-{uuid.uuid4().hex}"
