@@ -13,7 +13,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +24,8 @@ ORDER = 4
 # Training reads at most this many bytes of each language, in chunks chosen by their hashes.
 TRAINING_BYTES = 1_000_000
 CHUNK_BYTES = 2_000
+# Scoring holds the costs of so many pairs of a byte and a language at a time.
+MOST_COSTS = 4_000_000
 UNKNOWN = "und"
 # A text is in no language if its bytes cost more than those of 95 % of the texts that the same
 # language fits best, by over this many times the distance from their median to that quantile.
@@ -47,22 +48,15 @@ def _grams(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     return out | np.uint64(length << 56)
 
 
-def _count_grams(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """How often each language has each run of 1 to ``ORDER`` + 1 bytes in these texts."""
-    langs = batch["lang"].dictionary_encode()
-    index = langs.indices.to_numpy()
-    out: dict[str, list] = {"lang": [], "gram": [], "n": []}
-    texts = batch["text"]
-    for k, lang in enumerate(langs.dictionary.to_pylist()):
-        data, at = utf8(texts.filter(pa.array(index == k)))
-        for length in range(1, ORDER + 2):
-            grams, n = np.unique(_grams(data, at, length), return_counts=True)
-            out["lang"] += [lang] * len(grams)
-            out["gram"].append(grams.view(np.int64))
-            out["n"].append(n)
-    return record(lang=pa.array(out["lang"], pa.string()),
-                  gram=np.concatenate(out["gram"] or [np.zeros(0, np.int64)]),
-                  n=np.concatenate(out["n"] or [np.zeros(0, np.int64)]))
+def _count_grams(texts: pa.Table) -> pa.Table:
+    """How often one language has each run of 1 to ``ORDER`` + 1 bytes in its texts, as one row
+    of packed numbers: a row a run would cost many times the memory wherever it is collected."""
+    data, at = utf8(texts["text"])
+    grams, counts = zip(*(np.unique(_grams(data, at, length), return_counts=True)
+                          for length in range(1, ORDER + 2)))
+    return pa.table({"lang": texts["lang"].slice(0, 1),
+                     "grams": pa.array([np.concatenate(grams).astype("<u8").tobytes()], pa.binary()),
+                     "counts": pa.array([np.concatenate(counts).astype("<i4").tobytes()], pa.binary())})
 
 
 class _Table:
@@ -106,8 +100,20 @@ class Model:
     escapes: dict[int, _Table]
 
     def bits(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Code length of each text in each language."""
-        total = np.zeros((len(data) + 1, len(self.languages)))
+        """Code length of each text in each language.  Bytes are scored in slices, since their costs
+        add up; a slice starts ``ORDER`` bytes early, for the contexts of its first bytes."""
+        out = np.zeros((len(at) - 1, len(self.languages)))
+        step = max(MOST_COSTS // len(self.languages), 1)
+        for start in range(0, len(data), step):
+            early, end = max(0, start - ORDER), min(start + step, len(data))
+            total = np.zeros((end - early + 1, len(self.languages)))
+            np.cumsum(self._costs(data[early:end], np.clip(at, early, end) - early), axis=0, out=total[1:])
+            bounds = np.clip(at, start, end) - early
+            out += total[bounds[1:]] - total[bounds[:-1]]
+        return out
+
+    def _costs(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Bits that each byte costs in each language."""
         left, cost = np.arange(len(data)), np.zeros((len(data), len(self.languages)), np.float32)
         grams = _grams(data, at, ORDER + 1)
         for length in range(ORDER + 1, 0, -1):
@@ -118,8 +124,7 @@ class Model:
             escapes = self.escapes[length - 1]
             cost[left] += escapes.rows[escapes.find(_context(keys, length))]
         cost[left] += 8
-        np.cumsum(cost, axis=0, out=total[1:])
-        return total[at[1:]] - total[at[:-1]]
+        return cost
 
 
 def _shorter(grams: np.ndarray, length: int) -> np.ndarray:
@@ -133,12 +138,12 @@ def _context(grams: np.ndarray, length: int) -> np.ndarray:
     return bare | np.uint64((length - 1) << 56)
 
 
-def build_model(counts: pd.DataFrame) -> Model:
-    """Costs from counts per ``lang`` and ``gram``.  The escape probability of a context is
-    the share of its distinct next bytes in these and all its occurrences together."""
-    languages = sorted(counts["lang"].unique())
-    column = counts["lang"].map({x: k for k, x in enumerate(languages)}).to_numpy()
-    gram, n = counts["gram"].to_numpy().view(np.uint64), counts["n"].to_numpy()
+def build_model(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> Model:
+    """Costs from each language's runs of bytes and their counts.  The escape probability of a
+    context is the share of its distinct next bytes in these and all its occurrences together."""
+    languages = sorted(counts)
+    column = np.repeat(np.arange(len(languages)), [len(counts[x][0]) for x in languages])
+    gram, n = (np.concatenate([counts[x][part] for x in languages]) for part in (0, 1))
     costs: dict[int, _Table] = {}
     escapes: dict[int, _Table] = {}
     for length in range(1, ORDER + 2):
@@ -215,9 +220,9 @@ def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
     sample = training_chunks(labelled, text_column, lang_column, training_bytes)
     if sample is None:
         return None
-    counts = (map_texts(sample, "text", _count_grams, "lang string, gram long, n long")
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    return build_model(counts.toPandas())
+    counts = sample.groupBy("lang").applyInArrow(_count_grams, "lang string, grams binary, counts binary")
+    return build_model({r["lang"]: (np.frombuffer(r["grams"], "<u8"), np.frombuffer(r["counts"], "<i4"))
+                        for r in counts.collect()})
 
 
 def _predict(batch: pa.RecordBatch, model: Model) -> pa.RecordBatch:
