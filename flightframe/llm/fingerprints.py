@@ -24,6 +24,9 @@ from flightframe.llm.selection import saved
 WINDOW = 7
 CHUNKS = 64
 SMALLEST_BLOCK = 3
+# A text that repeats itself may end a chunk every few bytes.  From here on, the last character of
+# its signature stands for all the rest.
+MOST_CHUNKS = 2 * CHUNKS
 # Signatures without so many equal characters in a row count as unrelated.
 COMMON_RUN = 4
 
@@ -42,7 +45,8 @@ def _rolling(data: np.ndarray) -> np.ndarray:
 
 def _signatures(data: np.ndarray, codes: np.ndarray, roll: np.ndarray, at: np.ndarray,
                 sizes: np.ndarray) -> list[str]:
-    """One character per chunk of each text, at the text's own block size."""
+    """One character per chunk of each text, at the text's own block size, and ``MOST_CHUNKS``
+    at most."""
     length = np.diff(at)
     block = np.repeat(sizes, length).astype(np.uint32)
     ends = roll % block == block - 1
@@ -53,6 +57,11 @@ def _signatures(data: np.ndarray, codes: np.ndarray, roll: np.ndarray, at: np.nd
     end = np.flatnonzero(ends) + 1
     bounds = np.searchsorted(end, at, "right")
     bounds[0] = 0
+    if np.diff(bounds).max(initial=0) > MOST_CHUNKS:
+        place = np.arange(len(end)) - np.repeat(bounds[:-1], np.diff(bounds))
+        stays = place < MOST_CHUNKS - 1
+        stays[bounds[1:][np.diff(bounds) > 0] - 1] = True
+        end, bounds = end[stays], np.append(0, np.cumsum(stays))[bounds]
     start = np.append(0, end[:-1])[:len(end)]
     chars = ALPHABET[(range_hashes(codes, start, end) >> np.uint64(58)).astype(np.int64)].tobytes()
     return [chars[a:b].decode() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
