@@ -16,8 +16,10 @@ import pyarrow as pa
 
 from flightframe.llm.text import Words, words
 
-# Words kept per process; beyond that the table starts anew.
+# Words and ids kept per process; beyond either the table starts anew.  Scripts without spaces
+# have words of hundreds of ids.
 TABLE_WORDS = 1_500_000
+TABLE_IDS = 8_000_000
 
 _PLAIN = re.compile("[a-zß-öø-ÿ]+")
 _LETTER = np.zeros(256, bool)
@@ -59,7 +61,7 @@ class WordTable:
     def look_up(self, w: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text begins and ends in them."""
         keys, first, of = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.keys) + len(keys) > TABLE_WORDS:
+        if len(self.keys) + len(keys) > TABLE_WORDS or self.used > TABLE_IDS:
             self.clear()
         new = ~np.isin(keys, self.keys, assume_unique=True)
         if new.any():
