@@ -1,8 +1,8 @@
 """Quality rules whose limits follow the data: one quantile sketch per language, source and
 measure gives the range that is usual there, and documents far outside it are rejected.
 
-The sketches merge, so a source with few documents borrows the limits of its language, and
-a language with few documents those of the whole corpus.
+The sketches merge, so a source with few documents leans on the limits of its language, and
+a language with few documents on those of the whole corpus.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ RANGES = 3.0
 # of the group's texts; documents are judged with one less, so that none is rejected for one.
 ODDITY = {"word_length": 20, "symbol_share": 1, "dup_line_share": 1, "repeat_share": 2 * WINDOW,
           "doubled_share": 1}
-# A group's own limits count from this many documents on.
-MIN_GROUP = 100
+# The limits of the wider group count as much as this many documents of the group itself.
+LENT = 20
 # Limits of up to this many groups are sent to every task; more are joined by shuffling.
 BROADCAST_GROUPS = 50_000
 
@@ -129,10 +129,15 @@ def limits(measured: DataFrame) -> DataFrame:
 
     lang = F.col("lang").eqNullSafe(F.col("of_lang_key"))
     by_lang = merged("lang").withColumnRenamed("lang", "of_lang_key")
-    enough = [F.when(F.col(f"{level}.n") >= MIN_GROUP, F.col(level))
-              for level in ("of_lang_source", "of_lang")]
+
+    def leaning(level: str, name: str, wider: Column) -> Column:
+        n = F.col(f"{level}.n")
+        return F.coalesce((n * F.col(f"{level}.{name}") + LENT * wider) / (n + LENT), wider)
+
     return (merged("lang", "source").join(by_lang, lang, "left").join(merged(), F.lit(True), "left")
-            .select("lang", "source", F.coalesce(*enough, F.col("of")).alias("limit")))
+            .select("lang", "source", F.struct(*(
+                leaning("of_lang_source", c, leaning("of_lang", c, F.col(f"of.{c}"))).alias(c)
+                for c in names)).alias("limit")))
 
 
 def judge(docs: DataFrame, **columns: str) -> DataFrame:
