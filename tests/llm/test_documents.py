@@ -3,15 +3,19 @@
 import hashlib
 import re
 import time
+import zlib
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flightframe.llm import fingerprints, hilbert_shards, html_text, language_id, quality_rules
+from flightframe.llm.text import mix, range_hashes
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -48,6 +52,20 @@ def test_limits_follow_language_and_source(make_docs):
     assert [i for i, kept in found.items() if not kept] == [5000]
 
 
+def test_limits_change_little_with_one_more_document(make_docs):
+    """A source of its own kind, made up for this test, grows past any number of documents."""
+    words = [f"word{k}" for k in range(400)]
+    other = [(i, " ".join(words[i:i + 40]), "en", "news") for i in range(150)]
+
+    def limit(n):
+        rows = other + [(1000 + i, " # ".join(words[i:i + 40]), "en", "code") for i in range(n)]
+        most = quality_rules.limits(quality_rules.measures(make_docs(rows))).where("source = 'code'").first()
+        return most["limit"]["symbol_share"]
+
+    found = [limit(n) for n in (5, 99, 100, 101)]
+    assert abs(found[2] - found[1]) < 0.02 and abs(found[3] - found[2]) < 0.02
+
+
 def test_words_said_over_and_over_are_unusual(make_docs):
     """Where doubled words are rare, a text that says each word five times is rejected, and one
     that doubles a single word is not.  All texts are made up for this test."""
@@ -73,20 +91,38 @@ def test_curve_visits_every_point_by_single_steps(dimensions, bits):
     assert (np.abs(np.diff(points[np.argsort(index)], axis=0)).sum(1) == 1).all()
 
 
-def test_shards_are_even_and_without_gaps(make_docs, spark, tmp_path):
-    rows = [(i, ODD_TEXTS[i % len(ODD_TEXTS)], "en", f"s{i % 3}") for i in range(101)]
-    docs = make_docs(rows)
-    placed = hilbert_shards.shard_documents(docs, 8)
-    shards = {}
-    for r in placed.collect():
-        shards.setdefault(r["shard"], []).append(r["slot"])
-        assert r["size"] == len((rows[r["id"]][1] or "").encode()) + 1
-    assert sorted(shards) == list(range(8))
-    assert {len(s) for s in shards.values()} == {12, 13}
-    assert all(sorted(s) == list(range(len(s))) for s in shards.values())
-    hilbert_shards.write_shards(docs, placed, f"{tmp_path}/shards")
-    assert spark.read.parquet(f"{tmp_path}/shards").count() == 101
-    assert hilbert_shards.shard_documents(make_docs([]), 8).count() == 0
+def test_shards_hold_every_row_in_curve_order(make_docs, tmp_path):
+    """Against all rows sorted in one list; some rows have no id and some share one."""
+    rows = [(None if i % 10 == 0 else i // 2, ODD_TEXTS[i % len(ODD_TEXTS)], "en", f"s{i % 3}") for i in range(101)]
+    docs = make_docs(rows).withColumn("shard", F.lit("taken")).withColumn("slot", F.lit(None).cast("string"))
+    found = hilbert_shards.write_shards(docs, 8, f"{tmp_path}/shards").collect()
+    assert Counter(tuple(r["document"][:4]) for r in found) == Counter(rows)
+    assert {r["document"]["shard"] for r in found} == {"taken"}
+
+    def key(r):
+        doc = r["document"]
+        return r["curve"], doc["doc_id"] is not None, doc["doc_id"] or 0, zlib.crc32((doc["text"] or "").encode())
+
+    found.sort(key=lambda r: (r["shard"], r["slot"]))
+    assert [*map(key, found)] == sorted(map(key, found))
+    starts = [-(-k * 101 // 8) for k in range(9)]
+    assert [(r["shard"], r["slot"]) for r in found] == [
+        (k, place) for k in range(8) for place in range(starts[k + 1] - starts[k])]
+    assert hilbert_shards.write_shards(make_docs([]), 8, f"{tmp_path}/none").count() == 0
+
+
+def test_filters_skip_shard_files(spark, data_dir, tmp_path):
+    """By the smallest and largest values that the files themselves state."""
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang is not null")
+    hilbert_shards.write_shards(docs, 8, f"{tmp_path}/shards")
+    ranges = []
+    for file in tmp_path.glob("shards/shard=*/*.parquet"):
+        group = pq.ParquetFile(file).metadata.row_group(0)
+        lang = next(c for c in map(group.column, range(group.num_columns)) if c.path_in_schema == "document.lang")
+        ranges.append((lang.statistics.min, lang.statistics.max))
+    langs = [r["lang"] for r in docs.select("lang").distinct().collect()]
+    read = [sum(low <= lang <= high for low, high in ranges) for lang in langs]
+    assert len(ranges) >= 8 and sum(read) <= 0.6 * len(langs) * len(ranges)
 
 
 def test_languages_on_held_out_documents(spark, data_dir):
@@ -124,6 +160,16 @@ def test_code_lengths_equal_a_plain_context_search(make_docs):
         assert model.bits(data, np.array([0, len(data)]))[0, column] == pytest.approx(bits, rel=1e-4)
 
 
+def test_slices_of_a_long_text_cost_what_the_whole_does(make_docs, monkeypatch):
+    model = language_id.train(make_docs([(1, "some words of a text", "en"), (2, "quelques mots d'un texte", "fr")]))
+    texts = [b"", b"of words", b"", b"x", b"d'un texte de quelques mots " * 40, b"some text"]
+    data, at = np.frombuffer(b"".join(texts), np.uint8), np.append(0, np.cumsum([*map(len, texts)]))
+    whole = model.bits(data, at)
+    for costs in (2, 14, 100):
+        monkeypatch.setattr(language_id, "MOST_COSTS", costs)
+        assert np.allclose(model.bits(data, at), whole)
+
+
 def test_every_language_is_learned_within_the_bound(make_docs):
     """Few long texts, and one text in many copies, made up for this test."""
     rng = np.random.default_rng(3)
@@ -162,6 +208,32 @@ def test_edit_distances_equal_the_plain_recurrence():
     assert fingerprints.edit_distances(a, b).tolist() == [distance(x, y) for x, y in zip(a, b)]
 
 
+def plain_signature(data, block):
+    """Chunk by chunk: the hash of the last bytes ends a chunk, and the last character takes the rest."""
+    codes = [int(x) >> 32 for x in mix(np.arange(1, 257, dtype=np.uint64))]
+    chunks, start = [], 0
+    for i in range(len(data)):
+        roll = sum(codes[data[i - back]] * pow(0x01000193, back, 2**32) for back in range(7) if i >= back) % 2**32
+        roll ^= roll >> 15
+        ends = i >= 6 and roll % block == block - 1 and len(chunks) < fingerprints.MOST_CHUNKS - 1
+        if ends or i == len(data) - 1:
+            chunks.append(data[start:i + 1])
+            start = i + 1
+    hashes = [range_hashes(np.frombuffer(c, np.uint8).astype(np.uint64) + np.uint64(1), np.array([0]), np.array([len(c)]))
+              for c in chunks]
+    return "".join(chr(fingerprints.ALPHABET[int(h[0]) >> 58]) for h in hashes)
+
+
+def test_signatures_equal_a_walk_over_the_bytes():
+    """Repetitive texts, made up for this test, end a chunk every few bytes."""
+    texts = [*(t or "" for t in ODD_TEXTS), "Es" * 3000, "abc" * 2000, "some words " * 300,
+             " ".join(f"word{k}" for k in range(900))]
+    for text, found in zip(texts, fingerprints.fingerprints(pa.array(texts))):
+        size, one, two = found.split(":")
+        assert (one, two) == tuple(plain_signature(text.encode(), int(size) * k) for k in (1, 2)), text[:20]
+        assert max(len(one), len(two)) <= fingerprints.MOST_CHUNKS
+
+
 def test_edited_texts_and_fingerprints(odd_docs, make_docs):
     found = {r["id"]: r for r in fingerprints.compare_with_edits(odd_docs).collect()}
     order = list(range(len(ODD_TEXTS)))[::-1]

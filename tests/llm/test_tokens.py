@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flightframe.llm import packing, sentence_pieces, token_files
+from flightframe.llm import packing, sentence_pieces, token_files, tokens
 from flightframe.llm.tokens import encoder
 from tests.llm.conftest import ODD_TEXTS
 
@@ -40,6 +40,16 @@ def test_ids_equal_the_library(words_file):
         assert ids[at[k]:at[k + 1]].tolist() == expected_ids(words_file, text), text
 
 
+def test_words_of_many_ids_do_not_pile_up(words_file, monkeypatch):
+    """Long runs of letters without blanks, made up for this test."""
+    monkeypatch.setattr(tokens, "TABLE_IDS", 5_000)
+    use = tokens.WordEncoder(words_file)
+    for k in range(12):
+        text = "".join(chr(0x4E00 + (k * 997 + j * 31) % 5000) for j in range(1500))
+        assert use.encode(pa.array([text]))[0].tolist() == expected_ids(words_file, text)
+        assert use.table.used < 5_000 + 6_000
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=st.sampled_from("abTé.,'’|<>-=1 \ń̸ßΣ日"), max_size=12))
 def test_any_text_has_the_library_ids(text):
