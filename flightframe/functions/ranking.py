@@ -56,3 +56,24 @@ def bucketed_row_number(df: DataFrame, keys: list[str], time_col: str, tie_col:
         joined = ranked.join(counts.select(*keys, _BUCKET, off), [*keys, _BUCKET])
     return (joined.withColumn(out, (F.col("_rank_off") + F.col("_rank_local")).cast("long"))
             .drop(_BUCKET, "_rank_local", "_rank_off"))
+
+
+def bucketed_running_sums(df: DataFrame, keys: list[str], order: list[str],
+                          sums: dict[str, str]) -> DataFrame:
+    """Add, for each ``new_column: column`` of ``sums``, the sum of ``column`` over the rows of
+    the same ``keys`` up to this one in ``order``.
+
+    ``keys`` must not be NULL and ``order`` must tell the rows of a key apart.  As with the
+    ranks, a hot key is spread over ranges, and ``df`` is read twice."""
+    d = range_buckets(df, [*keys, *order])
+    local = (Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = (Window.partitionBy(*keys).orderBy(_BUCKET)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (d.groupBy(*keys, _BUCKET).agg(*[F.sum(c).alias(n) for n, c in sums.items()])
+               .select(*keys, _BUCKET, *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"_off_{n}")
+                                         for n in sums]))
+    return (d.withColumns({n: F.sum(c).over(local) for n, c in sums.items()})
+            .join(offsets, [*keys, _BUCKET])
+            .withColumns({n: F.col(n) + F.col(f"_off_{n}") for n in sums})
+            .drop(_BUCKET, *[f"_off_{n}" for n in sums]))

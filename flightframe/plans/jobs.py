@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightframe.operators import (disruptions, flights, hops, passengers, refunds, routes, seating,
-                                   upgrades, utilization)
+from flightframe.operators import (disruptions, flights, hops, overlaps, passengers, refunds, routes,
+                                   seating, upgrades, utilization)
 from flightframe.sources.schemas import BOOKING_SCHEMA, REPORT_SCHEMAS
 from flightframe.sources.tables import load_tables, table_row_counts
 
@@ -268,6 +268,14 @@ def aircraft_delay_chains(spark, path):
     return disruptions.aircraft_delay_chains(_t(spark, path, "flight", "departure", "arrival"))
 
 
+def peak_planes_on_ground(spark, path):
+    return overlaps.peak_planes_on_ground(_t(spark, path, "flight"))
+
+
+def overlapping_bookings(spark, path):
+    return overlaps.overlapping_bookings(_t(spark, path, "booking", "flight"))
+
+
 # -- checks and statistics ------------------------------------------------------------------
 def validate_air_travel_tables(spark, path):
     from flightframe.operators.quality import validate_air_travel_tables as run
