@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from flightframe.functions.ranking import bucketed_row_number, range_buckets
+from flightframe.functions.ranking import bucketed_row_number, bucketed_running_sums, range_buckets
 
 
 def _rows():
@@ -76,3 +76,14 @@ def test_one_busy_minute_is_spread_over_tasks(spark):
         spark.conf.set(key, before)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert len(sizes) == partitions and max(sizes) < 2 * 20_000 / partitions
+
+
+def test_running_sums_match_a_window_per_key(spark):
+    rows = [r for r in _rows() if r[1] is not None]
+    df = (spark.createDataFrame(rows, "id long, k string, t timestamp_ntz").repartition(5)
+          .withColumn("x", F.col("id") % 7 - 3))
+    found = bucketed_running_sums(df, ["k"], ["t", "id"], {"total": "x", "ids": "id"})
+    w = Window.partitionBy("k").orderBy("t", "id")
+    want = df.withColumns({"total": F.sum("x").over(w), "ids": F.sum("id").over(w)})
+    assert sorted(found.select("id", "total", "ids").collect()) == sorted(want.select("id", "total", "ids").collect())
+    assert found.count() == len(rows)
