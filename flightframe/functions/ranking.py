@@ -77,3 +77,21 @@ def bucketed_running_sums(df: DataFrame, keys: list[str], order: list[str],
             .join(offsets, [*keys, _BUCKET])
             .withColumns({n: F.col(n) + F.col(f"_off_{n}") for n in sums})
             .drop(_BUCKET, *[f"_off_{n}" for n in sums]))
+
+
+def bucketed_lag(df: DataFrame, keys: list[str], order: list[str], values: dict[str, str]) -> DataFrame:
+    """Add, for each ``new_column: column`` of ``values``, the value of ``column`` in the row before
+    this one in ``order`` among those of the same ``keys``; NULL in the first.
+
+    The same holds for ``keys``, ``order`` and ``df`` as for the running sums.  The first row of a
+    range looks back to the last row of the key's range before it."""
+    d = range_buckets(df, [*keys, *order])
+    row = F.struct(*[F.col(c).alias(n) for n, c in values.items()])
+    last = d.groupBy(*keys, _BUCKET).agg(F.max_by(row, F.struct(*order)).alias("_last"))
+    earlier = last.select(*keys, _BUCKET, F.lag("_last").over(
+        Window.partitionBy(*keys).orderBy(_BUCKET)).alias("_earlier"))
+    local = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    return (d.withColumn("_before", F.lag(row).over(local)).join(earlier, [*keys, _BUCKET])
+            .withColumn("_before", F.coalesce("_before", "_earlier"))
+            .withColumns({n: F.col(f"_before.{n}") for n in values})
+            .drop(_BUCKET, "_before", "_earlier"))

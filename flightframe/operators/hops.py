@@ -232,6 +232,17 @@ def _on_some_path(flights: DataFrame, gap: int, origin_time) -> DataFrame:
     return marked(state).filter(F.col("_in_f") & F.col("_in_b")).drop("_in_f", "_in_b")
 
 
+def flights_within_day(t: Tables, day, gap: int) -> DataFrame:
+    """Flights on some itinerary that starts and ends on ``day``, connections at least
+    ``gap`` microseconds apart; ``is_source`` and ``is_target`` mark those that may be
+    its first and its last."""
+    d = F.lit(_day(day))
+    flagged = (t.flight.select("id", "outbound", "inbound", "s_dep", "s_arv")
+               .withColumn("is_source", F.to_date("s_dep") == d)
+               .withColumn("is_target", F.to_date("s_arv") == d))
+    return _on_some_path(flagged, gap, dt.datetime.combine(_day(day), dt.time()))
+
+
 def airport_pair_min_flights(t: Tables, day=DEFAULT_DAY, min_layover_min: int = 30) -> DataFrame:
     """For every ordered pair of airports joined by an itinerary that starts and ends
     on ``day`` (connections at least ``min_layover_min`` apart, any length), the
@@ -244,12 +255,8 @@ def airport_pair_min_flights(t: Tables, day=DEFAULT_DAY, min_layover_min: int =
     round improves no entry.  Candidates are first narrowed to flights lying on some
     source-to-target itinerary."""
     gap = minutes(min_layover_min)
-    d = F.lit(_day(day))
-    flights = t.flight.select("id", "outbound", "inbound", "s_dep", "s_arv")
     day_start = dt.datetime.combine(_day(day), dt.time())
-    flagged = (flights.withColumn("is_source", F.to_date("s_dep") == d)
-               .withColumn("is_target", F.to_date("s_arv") == d))
-    cand = checkpointed(_on_some_path(flagged, gap, day_start))
+    cand = checkpointed(flights_within_day(t, day, gap))
 
     level1 = cand.filter("is_source").select(F.col("outbound").alias("origin"), "id", "inbound",
                                             "s_arv", "is_target")

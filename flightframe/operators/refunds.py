@@ -154,3 +154,22 @@ def airline_revenue_after_refunds(t: Tables, tiers=DEFAULT_TIERS) -> DataFrame:
     return totals.select("airline", "month", "seat_class", "bookings", F.col("fares").cast("long"),
                          F.col("refunds").cast("double"),
                          (F.col("fares") - F.col("refunds")).cast("double").alias("net"))
+
+
+def refund_payments(t: Tables, tiers=DEFAULT_TIERS) -> DataFrame:
+    """Refunds to pay per monthly run and passenger: ``run_date``, ``pass_id``, the number of
+    ``bookings`` and their exact ``refund`` (decimal).
+
+    Runs take place on the first of each month at midnight.  A booking is paid in the first one
+    by which both the departure and the arrival of its flight have been recorded; later copies of
+    these events change nothing."""
+    def recorded(events: DataFrame, name: str) -> DataFrame:
+        return events.where("recorded_at is not null").groupBy("flight_id").agg(F.min("recorded_at").alias(name))
+
+    known = F.greatest("departure_known", "arrival_known")
+    flights = (_refundable(t, tiers).select("flight_id", "rate").join(recorded(t.departure, "departure_known"), "flight_id")
+               .join(recorded(t.arrival, "arrival_known"), "flight_id")
+               .select("flight_id", "rate", F.add_months(F.trunc(known, "month"), 1).alias("run_date")))
+    return (t.booking.select("flight_id", "pass_id", "price").join(flights, "flight_id").groupBy("run_date", "pass_id")
+            .agg(F.count("*").alias("bookings"),
+                 F.sum(F.col("rate") * F.col("price").cast("decimal(18,0)")).alias("refund")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flightframe.operators import hops, passengers, refunds, routes, seating, upgrades, utilization
 from flightframe.sources.schemas import BOOKING_SCHEMA, REPORT_SCHEMAS
-from flightframe.sources.store import publish, publish_built, read_published
+from flightframe.sources.store import exists, publish, publish_built, read_published
 from flightframe.sources.tables import Tables
 
 # The five report tables, by the names the original scripts gave them.
@@ -124,3 +124,20 @@ def daily_booking_cycle(t: Tables, root: str, version: str) -> DataFrame:
             summary = summary.unionByName(part.withColumn("day", F.lit(day)), allowMissingColumns=True)
     counts = ("requests", "accepted", "upgraded", "removed", "bookings")
     return summary.groupBy("day").agg(*(F.sum(c).alias(c) for c in counts), F.max("last_booking_id").alias("last_booking_id"))
+
+
+def refund_payment_run(t: Tables, path: str) -> DataFrame:
+    """Pay the refunds of all monthly runs that have not taken place yet, and return all payments made.
+
+    ``path`` holds the payments as a Parquet table partitioned by ``run_date``.  Each run's partition is
+    put in place whole, and those that are there are never written again.  So a start after a
+    stop makes only the missing runs, and what has been paid stays as it was."""
+    spark = t.booking.sparkSession
+    due = refunds.refund_payments(t).withColumn("refund", F.col("refund").cast("double"))
+    payments = spark.read.schema(due.schema)
+    if exists(spark, path):
+        made = [r.run_date for r in payments.parquet(path).select("run_date").distinct().collect()]  # one a month
+        due = due.where(~F.col("run_date").isin(made))
+    (due.repartition("run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(path))
+    return payments.parquet(path).select(due.columns)

@@ -8,6 +8,8 @@ their summary.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,6 +105,14 @@ def delay_refunds(spark, path):
                     REPORT_SCHEMAS["delay_refunds"])
 
 
+def refund_payment_run(spark, path):
+    """Payments are kept per input folder, so every folder has its own runs."""
+    from flightframe.plans.batch import refund_payment_run as run
+    from flightframe.session import output_root
+    folder = hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:10]
+    return run(_t(spark, path, *_REFUND_TABLES[:-1]), f"{output_root(spark)}/refund_payments/{folder}")
+
+
 # -- routes and itineraries ------------------------------------------------------------
 def city_pairs(spark, path):
     return routes.city_pairs(_t(spark, path, "airport"))
@@ -153,6 +163,21 @@ def airport_pair_min_flights(spark, path):
     return hops.airport_pair_min_flights(_t(spark, path, "flight"))
 
 
+def cheapest_fastest_itineraries(spark, path):
+    from flightframe.operators.itineraries import cheapest_fastest_itineraries as run
+    return run(_t(spark, path, "flight", "price"))
+
+
+def airport_closure_impact(spark, path):
+    from flightframe.operators.itineraries import airport_closure_impact as run
+    return run(_t(spark, path, "flight", "airport"))
+
+
+def journey_demand(spark, path):
+    from flightframe.operators.journeys import journey_demand as run
+    return run(_t(spark, path, "booking", "flight"))
+
+
 # -- utilisation -------------------------------------------------------------------------
 def scheduled_planes(spark, path):
     return utilization.scheduled_planes(_t(spark, path, "plane", "flight"))
