@@ -16,14 +16,10 @@ from pyspark.sql import functions as F
 from flightframe.operators import (disruptions, flights, hops, overlaps, passengers, refunds, routes,
                                    seating, upgrades, utilization)
 from flightframe.sources.schemas import BOOKING_SCHEMA, REPORT_SCHEMAS
+from flightframe.sources.store import RULES_VERSION
 from flightframe.sources.tables import load_tables, table_row_counts
 
 
-# Part of every published version's name.  Raise it when a query's rules or fixed
-# parameters change, so tables are built anew from unchanged inputs.
-RULES_VERSION = 2
-
-
 def _t(spark: SparkSession, path: str, *names: str):
     return load_tables(spark, path, names)
 
@@ -207,6 +203,11 @@ def plane_load_histogram_corrected(spark, path):
         _t(spark, path, "plane", "flight", "booking", "departure"))
 
 
+def plane_swap_plan(spark, path):
+    from flightframe.operators.plane_swaps import plane_swap_plan as run
+    return run(_t(spark, path, "flight", "plane", "booking", "departure", "arrival"))
+
+
 # -- booking -------------------------------------------------------------------------------
 _BOOKING_TABLES = ("booking_requests", "flight", "plane", "price", "passenger", "booking")
 

@@ -1,14 +1,10 @@
-"""Published tables: each version is written whole, then made current.
+"""Published tables: Parquet folders that the session's catalog names.
 
-A job writes a table version into its own folder ``<root>/<name>/v=<version>``;
-Spark's job commit leaves ``_SUCCESS`` there only when every task's output is in
-place.  The ``_CURRENT`` file then names that version and is replaced with an
-atomic rename, so a reader follows it to a complete version or to the previous
-one, never to a partial write.  A rerun with the same version id finds the version
-committed and does not write it again, which makes multi-step jobs restartable.
-
-File-system calls go through Hadoop's FileSystem API, so the same code works on
-HDFS, object stores and local disk.
+A job writes each version of its result to a folder of its own, and Spark's ``_SUCCESS``
+file shows there that all of it is in place.  Then the view ``flightframe_<name>`` is pointed at the new
+version, so readers see the previous table or the new one, never a part.  A rerun with the
+same version id finds the version complete and does not write it again, which makes jobs of
+several steps restartable.  With a metastore the views outlast the session.
 """
 
 from __future__ import annotations
@@ -17,8 +13,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-CURRENT = "_CURRENT"
+# Part of every published version's name.  Raise it when a query's rules or fixed
+# parameters change, so tables are built anew from unchanged inputs.
+RULES_VERSION = 3
 SUCCESS = "_SUCCESS"
+VIEW_PREFIX = "flightframe_"
 
 
 def _jpath(spark: SparkSession, path: str):
@@ -33,98 +32,43 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_jpath(spark, path)))
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path), _jpath(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
-
-
-def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file by writing a sibling and renaming it over ``path``."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    target = _jpath(spark, path)
-    tmp = _jpath(spark, f"{path}.tmp-{hashlib.sha1(text.encode()).hexdigest()[:12]}")
-    fs = target.getFileSystem(conf)
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
-    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
-    fc.rename(tmp, target, _rename_options(spark, rename.OVERWRITE))
-
-
-def _rename_options(spark: SparkSession, option):
-    gateway = spark.sparkContext._gateway
-    arr = gateway.new_array(getattr(spark._jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
-    arr[0] = option
-    return arr
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    if not exists(spark, path):
-        return None
-    fs, p = _fs(spark, path), _jpath(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+def is_folder(spark: SparkSession, path: str) -> bool:
+    return bool(_fs(spark, path).getFileStatus(_jpath(spark, path)).isDirectory())
 
 
 def version_path(root: str, name: str, version: str) -> str:
     return f"{root.rstrip('/')}/{name}/v={version}"
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    return exists(spark, f"{path}/{SUCCESS}")
-
-
 def publish(df: DataFrame, root: str, name: str, version: str) -> str:
     """Write ``df`` as version ``version`` of table ``name`` (unless that version is
-    already committed) and make it current.  Returns the version's path."""
+    complete already) and make it current.  Returns the version's path."""
     return publish_built(df.sparkSession, lambda: df, root, name, version)
 
 
 def publish_built(spark: SparkSession, build, root: str, name: str, version: str) -> str:
     """:func:`publish` for the table ``build()`` returns, calling it only when the
-    version is not committed yet, so builders that run Spark jobs when called
+    version is not complete yet, so builders that run Spark jobs when called
     (saved stages, fitted models) cost nothing on a restart.  A rerun never makes an
     older version current again."""
     path = version_path(root, name, version)
-    if not is_committed(spark, path):
+    missing = not exists(spark, f"{path}/{SUCCESS}")
+    if missing:
         build().write.mode("overwrite").parquet(path)
-    current = current_version(spark, root, name)
-    if current is None or (_committed_at(spark, version_path(root, name, current))
-                           < _committed_at(spark, path)):
-        write_text_atomic(spark, f"{root.rstrip('/')}/{name}/{CURRENT}", version)
+    view = VIEW_PREFIX + name
+    if missing or not spark.catalog.tableExists(view):
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
     return path
 
 
-def _committed_at(spark: SparkSession, path: str) -> int:
-    """When a committed version was completed, in milliseconds."""
-    marker = f"{path}/{SUCCESS}"
-    return _fs(spark, marker).getFileStatus(_jpath(spark, marker)).getModificationTime()
-
-
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    text = read_text(spark, f"{root.rstrip('/')}/{name}/{CURRENT}")
-    return text.strip() if text else None
+def read_published(spark: SparkSession, root: str, name: str, version: str) -> DataFrame:
+    """The given version of a published table."""
+    return spark.read.parquet(version_path(root, name, version))
 
 
-def read_published(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
-    """The current (or the given) committed version of a published table."""
-    v = version or current_version(spark, root, name)
-    if v is None:
-        raise FileNotFoundError(f"no published version of {name} under {root}")
-    return spark.read.parquet(version_path(root, name, v))
+def read_current(spark: SparkSession, name: str) -> DataFrame:
+    """The version of a table that was published last."""
+    return spark.table(VIEW_PREFIX + name)
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:

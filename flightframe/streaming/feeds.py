@@ -1,4 +1,4 @@
-"""Reading the raw feeds as streams, and the keyed upsert log the jobs write to."""
+"""Reading the raw feeds as streams, and the tables the jobs keep current."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from flightframe.session import checkpoint_root, output_root
 from flightframe.sources.schemas import TABLE_SCHEMAS
-from flightframe.sources.store import SUCCESS, exists, list_names, _fs, _jpath
+from flightframe.sources.store import exists, is_folder
 
 
 MAX_FILES_CONF = "spark.flightframe.stream.maxFilesPerTrigger"
@@ -29,7 +29,7 @@ def read_feed(spark: SparkSession, path: str, name: str,
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _fs(spark, location).getFileStatus(_jpath(spark, location)).isDirectory():
+    if is_folder(spark, location):
         return reader.parquet(location)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(path)
 
@@ -47,64 +47,37 @@ def run_available(writer) -> None:
     query.awaitTermination()
 
 
-class UpsertLog:
+class StreamTable:
     """A table kept current by key from a stream, with exactly-once results.
 
-    Each micro-batch writes its changed rows (absolute values, not increments) to
-    its own ``epoch=N`` folder, overwriting it if the epoch is replayed after a
-    failure; Spark's commit marker shows the folder is whole.  The current table is
-    the latest row per key over the committed folders.  Every ``compact_every``
-    epochs (never when 0, for logs that only add keys) the current table is
-    written as a base, and later reads start there.
-    """
+    It is a Parquet table partitioned by micro-batch (``epoch``).  Each batch writes its changed
+    rows, as absolute values and not as increments, to its own partition, which Spark puts in place
+    whole and replaces if the batch is repeated after a failure.  The current rows are the latest
+    of each key, so reading takes longer the more batches there have been."""
 
-    def __init__(self, root: str, name: str, keys: list[str], schema: StructType,
-                 compact_every: int = 50):
+    def __init__(self, root: str, name: str, keys: list[str], schema: StructType):
         self.path = f"{root.rstrip('/')}/{name}"
         self.keys = list(keys)
         self.schema = schema
-        self.compact_every = compact_every
 
-    def _committed(self, spark: SparkSession, prefix: str, below: int | None) -> list[int]:
-        out = []
-        for n in list_names(spark, self.path):
-            if n.startswith(prefix + "="):
-                e = int(n.split("=", 1)[1])
-                if (below is None or e < below) and exists(spark, f"{self.path}/{n}/{SUCCESS}"):
-                    out.append(e)
-        return sorted(out)
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        stored = StructType([*self.schema.fields, StructField("epoch", LongType())])
+        if not exists(spark, self.path):
+            return spark.createDataFrame([], stored)
+        return spark.read.schema(stored).parquet(self.path)
 
     def read(self, spark: SparkSession, below: int | None = None) -> DataFrame:
-        """Latest row per key over epochs before ``below`` (all when None)."""
-        bases = self._committed(spark, "base", below)
-        start = bases[-1] if bases else -1
-        paths = [f"{self.path}/base={start:012d}"] if bases else []
-        paths += [f"{self.path}/epoch={e:012d}"
-                  for e in self._committed(spark, "epoch", below) if e > start]
-        cols = [f.name for f in self.schema.fields]
-        if not paths:
-            return spark.createDataFrame([], self.schema)
-        rows = spark.read.schema(self._stored_schema()).parquet(*paths)
-        values = [c for c in cols if c not in self.keys]
-        if not values:
-            return rows.select(*cols).dropDuplicates(self.keys)
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("_epoch")).alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]) \
-            .select(*cols)
+        """Latest row per key over the batches before ``below`` (all when None)."""
+        rows = self._rows(spark)
+        if below is not None:
+            rows = rows.where(F.col("epoch") < below)
+        latest = F.max_by(F.struct(*self.schema.names), "epoch").alias("latest")
+        return rows.groupBy(*self.keys).agg(latest).select("latest.*")
 
     def read_epoch(self, spark: SparkSession, epoch_id: int) -> DataFrame:
-        """The rows one epoch wrote, as written."""
-        return spark.read.schema(self.schema).parquet(f"{self.path}/epoch={epoch_id:012d}")
-
-    def _stored_schema(self) -> StructType:
-        return StructType(self.schema.fields + [StructField("_epoch", LongType(), True)])
+        """The rows one batch wrote, as written."""
+        return self._rows(spark).where(F.col("epoch") == epoch_id).drop("epoch")
 
     def write(self, batch: DataFrame, epoch_id: int) -> None:
-        cols = [f.name for f in self.schema.fields]
-        (batch.select(*cols).withColumn("_epoch", F.lit(epoch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id:012d}"))
-        if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
-            spark = batch.sparkSession
-            (self.read(spark, below=epoch_id + 1).withColumn("_epoch", F.lit(epoch_id).cast("long"))
-             .write.mode("overwrite").parquet(f"{self.path}/base={epoch_id:012d}"))
+        (batch.select(*self.schema.names, F.lit(epoch_id).cast("long").alias("epoch"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(self.path))

@@ -19,10 +19,10 @@ from pyspark.sql.types import (DecimalType, DoubleType, LongType, StringType, St
 from flightframe.functions.columns import seconds_between
 from flightframe.operators import refunds, seating
 from flightframe.operators.passengers import passenger_name
-from flightframe.sources.schemas import BOOKING_SCHEMA, REPORT_SCHEMAS, TABLE_SCHEMAS
-from flightframe.sources.store import exists, input_fingerprint, publish, read_published
+from flightframe.sources.schemas import BOOKING_SCHEMA, TABLE_SCHEMAS
+from flightframe.sources.store import RULES_VERSION, exists, input_fingerprint, publish, read_published
 from flightframe.sources.tables import Tables, load_tables
-from flightframe.streaming.feeds import UpsertLog, read_feed, run_available, stream_dirs
+from flightframe.streaming.feeds import StreamTable, read_feed, run_available, stream_dirs
 
 
 def _schema(*fields) -> StructType:
@@ -61,6 +61,11 @@ def dedupe_booking_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS["booking_requests"]).parquet(f"{out}/clean")
 
 
+def _snapshot_version(spark: SparkSession, files: list[str]) -> str:
+    """Names what a stream saves of the tables it joins with."""
+    return f"{RULES_VERSION}-{input_fingerprint(spark, files)}"
+
+
 # -- flight status --------------------------------------------------------------------------
 STATUS_SCHEMA = _schema(("flight_id", L), ("status", S), ("departed_at", TS), ("arrived_at", TS),
                         ("dep_delay", L), ("arr_delay", L))
@@ -83,7 +88,7 @@ def live_flight_status(spark: SparkSession, path: str) -> DataFrame:
     flight, upserted by flight as departure and arrival events stream in."""
     out, ck = stream_dirs(spark, "live_flight_status", path)
     flights = load_tables(spark, path, ["flight"]).flight
-    log = UpsertLog(out, "status", ["flight_id"], STATUS_SCHEMA)
+    log = StreamTable(out, "status", ["flight_id"], STATUS_SCHEMA)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         # Only the flights this batch touched, and only known ones.
@@ -115,7 +120,7 @@ def hourly_departure_delays(spark: SparkSession, path: str) -> DataFrame:
                    F.max(delay).alias("max_delay_min"))
               .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "airport",
                       "departures", "avg_delay_min", "max_delay_min"))
-    log = UpsertLog(out, "hourly", ["window_start", "airport"], HOURLY_SCHEMA)
+    log = StreamTable(out, "hourly", ["window_start", "airport"], HOURLY_SCHEMA)
     run_available(hourly.writeStream.outputMode("update").foreachBatch(log.write)
                   .option("checkpointLocation", ck))
     return log.read(spark)
@@ -135,7 +140,7 @@ def recording_lag_monitor(spark: SparkSession, path: str) -> DataFrame:
     out, ck = stream_dirs(spark, "recording_lag_monitor", path)
     copies = (_events(spark, path).groupBy("event", "flight_id", "datetime", "recorded_at")
               .agg(F.count(F.lit(1)).alias("copies")))
-    log = UpsertLog(out, "row_counts", ["event", "flight_id", "datetime", "recorded_at"],
+    log = StreamTable(out, "row_counts", ["event", "flight_id", "datetime", "recorded_at"],
                     ROW_COUNTS)
     run_available(copies.writeStream.outputMode("update").foreachBatch(log.write)
                   .option("checkpointLocation", ck))
@@ -160,18 +165,18 @@ def streaming_delay_refunds(spark: SparkSession, path: str) -> DataFrame:
     The stream's aggregation state holds one row per flight with the events seen
     so far, and each micro-batch receives the flights it touched.  For those that
     have both events, the amount owed per booked class is written to the batch's
-    own folder (NULL only to cancel an earlier amount, so a changed flight leaves
+    own partition (NULL only to cancel an earlier amount, so a changed flight leaves
     no stale amount); totals are then summed over the latest amount per (flight,
     class) and published as a new version.  A replayed batch rewrites the same
-    folder and version, so nothing is counted twice, and a batch reads only the
+    partition and version, so nothing is counted twice, and a batch reads only the
     flights it touched plus the owed amounts, not every flight seen so far.  Fares
     per (flight, class) are summed once per run."""
     out, ck = stream_dirs(spark, "streaming_delay_refunds", path)
     t = load_tables(spark, path, ["flight", "airport", "booking", "airline"])
-    revenue_version = input_fingerprint(spark, [f"{path}/booking.parquet"])
+    revenue_version = _snapshot_version(spark, [f"{path}/booking.parquet"])
     publish(refunds.class_revenue(t), out, "class_revenue", revenue_version)
     revenue = read_published(spark, out, "class_revenue", revenue_version)
-    owed_log = UpsertLog(out, "owed", ["flight_id", "seat_class"], OWED)
+    owed_log = StreamTable(out, "owed", ["flight_id", "seat_class"], OWED)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         both = batch.filter(F.col("departed_at").isNotNull() & F.col("arrived_at").isNotNull())
@@ -190,15 +195,11 @@ def streaming_delay_refunds(spark: SparkSession, path: str) -> DataFrame:
             prior.select("flight_id", "seat_class"), ["flight_id", "seat_class"], "left_semi")
         owed_log.write(owed.filter(F.col("owed").isNotNull()).unionByName(cancelled), epoch_id)
         current = owed_log.read(spark, below=epoch_id + 1).filter(F.col("owed").isNotNull())
-        publish(refunds.refund_totals(current, t.airline), out, "refunds", f"e{epoch_id:012d}")
+        publish(refunds.refund_totals(current, t.airline), out, "live_delay_refunds", f"{epoch_id:012d}")
 
     run_available(_flight_events(spark, path).writeStream.outputMode("update")
                   .foreachBatch(upsert).option("checkpointLocation", ck))
-    schema = REPORT_SCHEMAS["delay_refunds"]
-    try:
-        return read_published(spark, out, "refunds")
-    except FileNotFoundError:
-        return spark.createDataFrame([], schema)
+    return refunds.refund_totals(owed_log.read(spark).filter(F.col("owed").isNotNull()), t.airline)
 
 
 # -- passenger airline counts -------------------------------------------------------------------
@@ -230,7 +231,7 @@ def streaming_passenger_airline_counts(spark: SparkSession, path: str) -> DataFr
     the true one."""
     out, ck = stream_dirs(spark, "streaming_passenger_airline_counts", path)
     t = load_tables(spark, path, ["passenger", "booking", "flight"])
-    version = input_fingerprint(spark, [f"{path}/booking.parquet", f"{path}/flight.parquet"])
+    version = _snapshot_version(spark, [f"{path}/booking.parquet", f"{path}/flight.parquet"])
     # Stored in arrival-day order (range-partitioned on day and flight, so a busy
     # day spreads over several files): a batch's day filter reaches the Parquet
     # scan, which skips the files and row groups of other days by their statistics.
@@ -240,7 +241,7 @@ def streaming_passenger_airline_counts(spark: SparkSession, path: str) -> DataFr
     arrival_days = t.flight.select(F.col("id").alias("flight_id"),
                                    F.to_date("s_arv").alias("arv_day"))
     pairs_dir = f"{out}/pairs"
-    counts_log = UpsertLog(out, "counts", ["pass_id"], COUNTS)
+    counts_log = StreamTable(out, "counts", ["pass_id"], COUNTS)
 
     def add_pairs(batch: DataFrame, epoch_id: int) -> None:
         flights = batch.join(arrival_days, "flight_id").persist()
@@ -288,11 +289,11 @@ def streaming_book_seats(spark: SparkSession, path: str) -> DataFrame:
     the cabins, not every decision made before it.
 
     Decisions, the bookings they add (see :func:`current_bookings`) and the cabin rows
-    are written to the batch's own folders, rewritten whole on a replay, and read
+    are written to the batch's own partitions, rewritten whole on a replay, and read
     below the batch's epoch, so no request is decided or booked twice."""
     out, ck = stream_dirs(spark, "streaming_book_seats", path)
     t = load_tables(spark, path, ["flight", "plane", "price", "passenger", "booking"])
-    version = input_fingerprint(spark, [f"{path}/booking.parquet"])
+    version = _snapshot_version(spark, [f"{path}/booking.parquet"])
     publish(seating.cabin_bookings(t).select("flight_id", "seat_class", "booked"),
             out, "snapshot_cabins", version)
     publish(t.booking.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("last_id")),
@@ -300,8 +301,8 @@ def streaming_book_seats(spark: SparkSession, path: str) -> DataFrame:
     base_cabins = read_published(spark, out, "snapshot_cabins", version)
     base_last = read_published(spark, out, "snapshot_last_id", version)
     # Each request is decided once, so the decision log is only appended to.
-    decided = UpsertLog(out, "decisions", ["request_id"], _decision_schema(), compact_every=0)
-    added = UpsertLog(out, "cabin_additions", ["flight_id", "seat_class"], CABIN_ADDITIONS)
+    decided = StreamTable(out, "decisions", ["request_id"], _decision_schema())
+    added = StreamTable(out, "cabin_additions", ["flight_id", "seat_class"], CABIN_ADDITIONS)
     booked = _streamed_bookings(out)
     cabin = ["flight_id", "seat_class"]
 
@@ -330,8 +331,8 @@ def streaming_book_seats(spark: SparkSession, path: str) -> DataFrame:
     return decided.read(spark).select(*seating.DECISION_COLUMNS)
 
 
-def _streamed_bookings(out: str) -> UpsertLog:
-    return UpsertLog(out, "bookings", ["id"], BOOKING_SCHEMA, compact_every=0)
+def _streamed_bookings(out: str) -> StreamTable:
+    return StreamTable(out, "bookings", ["id"], BOOKING_SCHEMA)
 
 
 def current_bookings(spark: SparkSession, path: str) -> DataFrame:

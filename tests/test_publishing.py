@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flightframe.operators import seating, upgrades
 from flightframe.plans import batch
-from flightframe.sources.store import publish, publish_built, read_published, version_path
+from flightframe.sources.store import publish, publish_built, read_current, read_published, version_path
 from flightframe.sources.tables import load_tables
 
 
@@ -18,9 +18,9 @@ def test_publish_skips_committed_version(spark):
     root = tempfile.mkdtemp(prefix="store-")
     publish(spark.range(3), root, "t", "v1")
     publish(spark.range(5), root, "t", "v1")
-    assert read_published(spark, root, "t").count() == 3
+    assert read_current(spark, "t").count() == 3
     publish(spark.range(5), root, "t", "v2")
-    assert read_published(spark, root, "t").count() == 5
+    assert read_current(spark, "t").count() == 5
     assert read_published(spark, root, "t", "v1").count() == 3
 
 
@@ -32,7 +32,7 @@ def test_committed_version_is_not_built_again(spark):
         raise AssertionError("a committed version was built again")
 
     publish_built(spark, must_not_run, root, "t", "v1")
-    assert read_published(spark, root, "t").count() == 3
+    assert read_current(spark, "t").count() == 3
 
 
 def test_booking_run_restarts_to_identical_outputs(spark, data_dir):
@@ -57,19 +57,19 @@ def test_a_rerun_does_not_bring_back_an_older_version(spark):
     publish(spark.range(3), root, "t", "v1")
     publish(spark.range(5), root, "t", "v2")
     publish(spark.range(3), root, "t", "v1")
-    assert read_published(spark, root, "t").count() == 5
+    assert read_current(spark, "t").count() == 5
 
 
 def test_booking_and_upgrade_runs_keep_their_own_snapshots(spark, data_dir):
     t = load_tables(spark, f"{data_dir}/sf0.001")
     root = tempfile.mkdtemp(prefix="run-")
     batch.booking_batch_run(t, root, "b").collect()
-    booked = _sorted(read_published(spark, root, "booking"))
+    booked = _sorted(read_current(spark, "booking"))
     batch.upgrade_batch_run(t, root, "u").collect()
-    upgraded = _sorted(read_published(spark, root, "booking_upgraded"))
+    upgraded = _sorted(read_current(spark, "booking_upgraded"))
     batch.booking_batch_run(t, root, "b").collect()
-    assert _sorted(read_published(spark, root, "booking")) == booked
-    assert _sorted(read_published(spark, root, "booking_upgraded")) == upgraded
+    assert _sorted(read_current(spark, "booking")) == booked
+    assert _sorted(read_current(spark, "booking_upgraded")) == upgraded
     assert len(booked) > t.booking.count() > len(upgraded)
 
 
