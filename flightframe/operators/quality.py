@@ -59,7 +59,7 @@ def validate_air_travel_tables(t: Tables) -> DataFrame:
     """Rule violations per (table, check), every listed check present, 0 if none."""
     dup = (t.passenger.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
            .agg(F.sum("n").alias("duplicate_id")))
-    codes = F.broadcast(t.airport.select(F.col("code")).distinct())
+    codes = t.airport.select(F.col("code")).distinct()
     fl = (t.flight
           .join(t.plane.select(F.col("tail_number").alias("plane"), F.lit(True).alias("_p"))
                 .dropDuplicates(["plane"]), "plane", "left")

@@ -51,16 +51,16 @@ def refund_rate(domestic: Column, dep_micros: Column, tiers=DEFAULT_TIERS) -> Co
     return expr
 
 
-def _airports(t: Tables, code: str, country: str) -> DataFrame:
-    # The airport table is fixed reference data (a few hundred rows): broadcast it.
-    return F.broadcast(t.airport.select(F.col("code").alias(code), F.col("country").alias(country)))
+def airport_countries(t: Tables, code: str, country: str) -> DataFrame:
+    """Airport codes and countries, under the given column names."""
+    return t.airport.select(F.col("code").alias(code), F.col("country").alias(country))
 
 
 def flight_scope(t: Tables) -> DataFrame:
     """Take-off and landing countries of completed flights, and whether equal."""
     return (completed_flights(t)
-            .join(_airports(t, "outbound", "takeoff"), "outbound")
-            .join(_airports(t, "inbound", "landing"), "inbound")
+            .join(airport_countries(t, "outbound", "takeoff"), "outbound")
+            .join(airport_countries(t, "inbound", "landing"), "inbound")
             .select(F.col("id").alias("flight_id"), "takeoff", "landing",
                     (F.col("takeoff") == F.col("landing")).alias("domestic")))
 
@@ -71,8 +71,8 @@ def _refundable(t: Tables, tiers) -> DataFrame:
     f = (t.flight.select(F.col("id").alias("flight_id"), "airline", "outbound", "inbound",
                          "s_dep", "s_arv")
          .join(dep, "flight_id").join(arr, "flight_id")
-         .join(_airports(t, "outbound", "takeoff"), "outbound")
-         .join(_airports(t, "inbound", "landing"), "inbound"))
+         .join(airport_countries(t, "outbound", "takeoff"), "outbound")
+         .join(airport_countries(t, "inbound", "landing"), "inbound"))
     dep_us = micros_between("s_dep", "departed_at")
     arr_us = micros_between("s_arv", "arrived_at")
     rated = f.select("flight_id", "airline", "arrived_at",
@@ -130,9 +130,9 @@ def delay_refunds(t: Tables, tiers=DEFAULT_TIERS, revenue: DataFrame | None = No
 
 def refund_totals(owed: DataFrame, airline: DataFrame) -> DataFrame:
     """Sum exact ``owed`` amounts per (airline, year, seat_class) and name the
-    airline (fixed reference data, broadcast); cast to double once, at the end."""
+    airline; cast to double once, at the end."""
     totals = owed.groupBy("airline", "year", "seat_class").agg(F.sum("owed").alias("refund"))
-    names = F.broadcast(airline.select(F.col("code").alias("airline"), "name"))
+    names = airline.select(F.col("code").alias("airline"), "name")
     return (totals.join(names, "airline")
             .select("airline", "name", "year", "seat_class",
                     F.col("refund").cast("double").alias("refund")))

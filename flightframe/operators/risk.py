@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flightframe.functions.columns import hours, micros_between
 from flightframe.operators.flights import event_times
-from flightframe.operators.refunds import DEFAULT_TIERS, class_revenue
+from flightframe.operators.refunds import DEFAULT_TIERS, airport_countries, class_revenue
 from flightframe.sources.tables import Tables
 
 LATE_HOURS = 5
@@ -29,50 +29,13 @@ MODEL_FEATURES = ("airline", "dep_hour_key", "dep_weekday_key")
 REGULARISATION = 0.05
 
 
-def flight_features(t: Tables) -> DataFrame:
-    """One row per flight with schedule, plane and airport features."""
-    planes = t.plane.select(F.col("tail_number").alias("plane"), F.col("airline").alias("owner"),
-                            F.col("capacity_economy").alias("cap_economy"),
-                            F.col("capacity_business").alias("cap_business"),
-                            F.col("capacity_first").alias("cap_first"))
-    ap = t.airport.select("code", "country")
-    f = (t.flight.join(planes, "plane", "left")
-         .join(F.broadcast(ap.select(F.col("code").alias("outbound"),
-                                     F.col("country").alias("takeoff"))), "outbound", "left")
-         .join(F.broadcast(ap.select(F.col("code").alias("inbound"),
-                                     F.col("country").alias("landing"))), "inbound", "left"))
-    return f.select(
-        F.col("id").alias("flight_id"), "airline", "outbound", "inbound",
-        F.coalesce("takeoff", F.lit("?")).alias("takeoff"),
-        F.coalesce("landing", F.lit("?")).alias("landing"),
-        F.coalesce("owner", F.lit("?")).alias("owner"),
-        F.hour("s_dep").cast("double").alias("dep_hour"),
-        F.dayofweek("s_dep").cast("double").alias("dep_weekday"),
-        F.month("s_dep").cast("double").alias("dep_month"),
-        (micros_between("s_dep", "s_arv") / 60_000_000.0).alias("duration_min"),
-        F.coalesce(F.col("cap_economy") + F.col("cap_business") + F.col("cap_first"), F.lit(0))
-        .cast("double").alias("capacity"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c)
-          for c in ("cap_economy", "cap_business", "cap_first")],
-        (F.col("takeoff") == F.col("landing")).cast("double").alias("domestic"),
-        (F.col("owner").isNotNull() & (F.col("owner") != F.col("airline"))).cast("double")
-        .alias("foreign_plane"),
-        F.col("plane").isNull().cast("double").alias("no_plane"),
-        (F.to_date("s_arv") != F.to_date("s_dep")).cast("double").alias("overnight"),
-        F.to_date("s_dep").between(F.lit("2021-04-28").cast("date"), F.lit("2021-05-03").cast("date"))
-        .cast("double").alias("busy_week"),
-        "s_dep")
-
-
 def labelled_flights(t: Tables) -> DataFrame:
-    """Features plus ``late`` (1.0 when the departure is at least five hours behind
-    schedule, NULL when the flight has no departure row)."""
-    dep = event_times(t.departure, "departed_at")
-    f = (flight_features(t).join(dep, "flight_id", "left")
-         .withColumn("dep_hour_key", F.col("dep_hour").cast("int").cast("string"))
-         .withColumn("dep_weekday_key", F.col("dep_weekday").cast("int").cast("string")))
+    """What the model knows of each flight, and ``late`` (1.0 when the departure is at least
+    five hours behind schedule, NULL when the flight has no departure row)."""
     late = (micros_between("s_dep", "departed_at") >= hours(LATE_HOURS)).cast("double")
-    return f.withColumn("late", late)
+    return (t.flight.join(event_times(t.departure, "departed_at"), t.flight["id"] == F.col("flight_id"), "left")
+            .select(t.flight["id"].alias("flight_id"), "airline", F.hour("s_dep").cast("string").alias("dep_hour_key"),
+                    F.dayofweek("s_dep").cast("string").alias("dep_weekday_key"), "departed_at", late.alias("late")))
 
 
 def is_held_out(col="flight_id"):
@@ -125,15 +88,17 @@ def refund_exposure_forecast(t: Tables, scores: DataFrame | None = None,
     refunds lost to delays made up in the air is not modelled."""
     s = scores if scores is not None else delay_risk_scores(t)
     departed = t.departure.select("flight_id").distinct()
-    upcoming = (flight_features(t).select("flight_id", "airline", "domestic")
-                .join(departed, "flight_id", "left_anti"))
+    upcoming = (t.flight.select(F.col("id").alias("flight_id"), "airline", "outbound", "inbound")
+                .join(departed, "flight_id", "left_anti")
+                .join(airport_countries(t, "outbound", "takeoff"), "outbound", "left")
+                .join(airport_countries(t, "inbound", "landing"), "inbound", "left"))
     low = {d: min(float(x.rate) for x in tiers if x.domestic == d) for d in (True, False)}
-    rate = F.when(F.col("domestic") == 1.0, F.lit(low[True])).otherwise(F.lit(low[False]))
+    rate = F.when(F.col("takeoff") == F.col("landing"), F.lit(low[True])).otherwise(F.lit(low[False]))
     paid = class_revenue(t).groupBy("flight_id").agg(F.sum("paid").cast("double").alias("paid"))
     rows = (upcoming.join(s, "flight_id").join(paid, "flight_id", "left")
             .withColumn("paid", F.coalesce("paid", F.lit(0.0)))
             .withColumn("expected_refund", F.col("risk") * rate * F.col("paid")))
-    names = F.broadcast(t.airline.select(F.col("code").alias("airline"), "name"))
+    names = t.airline.select(F.col("code").alias("airline"), "name")
     return (rows.groupBy("airline").agg(
                 F.count(F.lit(1)).cast("long").alias("flights"),
                 F.sum("paid").alias("booked_revenue"),

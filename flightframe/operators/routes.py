@@ -35,11 +35,9 @@ def _day(day) -> dt.date:
 
 
 def _country_airports(t: Tables, countries, prefix: str) -> DataFrame:
-    # Fixed reference data (a few hundred airports): broadcast.
-    return F.broadcast(t.airport.filter(F.col("country").isin(*countries))
-                       .select(F.col("code").alias(f"{prefix}_code"),
-                               F.col("city").alias(f"{prefix}_city"),
-                               F.col("country").alias(f"{prefix}_country")))
+    return (t.airport.filter(F.col("country").isin(*countries))
+            .select(F.col("code").alias(f"{prefix}_code"), F.col("city").alias(f"{prefix}_city"),
+                    F.col("country").alias(f"{prefix}_country")))
 
 
 def city_pairs(t: Tables, country_a: str = "Canada", country_b: str = "USA") -> DataFrame:
@@ -56,7 +54,7 @@ def city_pairs(t: Tables, country_a: str = "Canada", country_b: str = "USA") ->
             F.col("city").alias(role), F.col("n").alias(f"n_{role}"))
 
     def grid(src: str, dst: str) -> DataFrame:
-        return (side(src, "outbound").crossJoin(F.broadcast(side(dst, "inbound")))
+        return (side(src, "outbound").crossJoin(side(dst, "inbound"))
                 .select(F.lit(src).alias("from_country"), "outbound", "inbound",
                         (F.col("n_outbound") * F.col("n_inbound")).cast("long")
                         .alias("airport_pairs")))
