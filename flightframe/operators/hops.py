@@ -5,9 +5,10 @@ at the same airport at the same time have the same future.  Every step therefore
 carries states (airport, landing time, number of paths) and sums equal states, so
 the frontier never exceeds the number of distinct (airport, arrival) pairs.
 
-Connections of at most ``max_layover`` are joined on (airport, departure day) with
-each state offered to every day its window touches, so a hub's flights spread over
-one hash key per day instead of one key for the whole schedule.
+Who can board a flight is a running sum over the landings and departures of its
+airport, sorted by time (:func:`waiting`), so landings are never paired with flights.
+For connections of at most ``max_layover`` there is one sum per airport and day, to
+which each state is offered on every day its window touches: a hub is spread over its days.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -62,6 +63,33 @@ def _connect(states: DataFrame, flights: DataFrame, max_layover_h: float) -> Dat
             .filter((lay >= 0) & (lay <= int(max_layover_h * 3600 * 1_000_000))))
 
 
+def waiting(landings: DataFrame, departures: DataFrame, place: list[str]) -> DataFrame:
+    """How many of ``n`` wait at every time of ``departures`` (``place``, ``time``).
+
+    ``landings`` (``place``, ``time``, ``n``) add to those who wait from their time on, or take from
+    them where ``n`` is negative.  Returns ``place``, ``time``, ``n`` and ``n_now``, the part that
+    came at that very time, where anybody waits.  A task sorts one row per time of a place."""
+    events = (landings.withColumn("leaves", F.lit(False))
+              .unionByName(departures.distinct().withColumn("leaves", F.lit(True)), allowMissingColumns=True)
+              .groupBy(*place, "time").agg(F.sum("n").alias("n_now"), F.max("leaves").alias("leaves")))
+    so_far = Window.partitionBy(*place).orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    return events.withColumn("n", F.sum("n_now").over(so_far)).where("leaves and n > 0").drop("leaves")
+
+
+def _board(states: DataFrame, flights: DataFrame, max_layover_h: float) -> DataFrame:
+    """The flights that leave an airport 0 to ``max_layover_h`` hours after a state (``at``, ``t``,
+    ``n``) landed there, both ends included, with the sum ``n`` of those states."""
+    offered = _offer_days(states, max_layover_h)
+    until = F.col("t") + _interval_hours(max_layover_h)
+    begin = offered.select("at", "dep_day", F.greatest("t", F.col("dep_day").cast("timestamp_ntz")).alias("time"), "n")
+    end = offered.where(F.to_date(until) == F.col("dep_day")).select(
+        "at", "dep_day", (until + F.expr("INTERVAL 0.000001 SECONDS")).alias("time"), (-F.col("n")).alias("n"))
+    there = flights.select(F.col("outbound").alias("at"), "dep_day", F.col("s_dep").alias("time"))
+    ready = waiting(begin.unionByName(end), there, ["at", "dep_day"])
+    return flights.join(ready.select(F.col("at").alias("outbound"), F.col("time").alias("s_dep"), "n"),
+                        ["outbound", "s_dep"])
+
+
 def hop_path_counts(t: Tables, origin: str = DEFAULT_ORIGIN, day=DEFAULT_DAY, n: int = 3,
                     max_layover_h: float = DEFAULT_MAX_LAYOVER_H,
                     exact: bool = False) -> DataFrame:
@@ -124,49 +152,73 @@ def flight_hops(t: Tables, origin: str = DEFAULT_ORIGIN, day=DEFAULT_DAY, n: int
         .select("destination", "num_flights")
 
 
+def _last_landings(flights: DataFrame, origin: str) -> dict:
+    """When the last flight lands at each airport that routes lead to from ``origin``.  There are
+    at most as many routes as pairs of airports."""
+    routes = {}
+    for r in flights.groupBy("outbound", "inbound").agg(F.max("s_arv").alias("last")).collect():
+        routes.setdefault(r.outbound, []).append((r.inbound, r.last))
+    last, todo, seen = {}, [origin], {origin}
+    while todo:
+        for airport, landing in routes.get(todo.pop(), []):
+            if landing is not None:
+                last[airport] = max(last.get(airport, landing), landing)
+            if airport not in seen:
+                seen.add(airport)
+                todo.append(airport)
+    return last
+
+
+def _backwards(flights: DataFrame) -> list[tuple]:
+    """Landing and take-off of flights keyed to land before they leave, one row for each hour that has any."""
+    return sorted(tuple(r) for r in flights.where("s_arv < s_dep").groupBy(F.date_trunc("hour", "s_arv").alias("hour"))
+                  .agg(F.min("s_arv").alias("landed"), F.max("s_dep").alias("left")).select("landed", "left").collect())
+
+
 def earliest_arrivals_from_hub(t: Tables, origin: str = DEFAULT_ORIGIN, day=DEFAULT_DAY,
                                max_layover_h: float = DEFAULT_MAX_LAYOVER_H) -> DataFrame:
     """Earliest arrival and fewest flights to each airport from ``origin``, starting
     on ``day``, with any number of connections of 0 to ``max_layover_h`` hours.
 
-    A breadth-first search over flights: a flight is reached at the first level any
-    itinerary reaches it, and only flights reached for the first time are expanded
-    further (their futures depend only on where and when they land).  The search
-    stops when a level reaches nothing new.
-
-    Every flight of the next level leaves between the frontier's earliest landing
-    and its latest landing plus ``max_layover_h``.  Those two scalars (one small job
-    over the saved frontier, which also shows when it is empty) confine the scan of
-    the flights and the check against flights already reached to that window, so
-    a level's work follows the frontier, not the whole schedule or everything
-    reached so far."""
-    flights = _departures_by_day(t)
-    first = checkpointed(
-        flights.filter((F.col("outbound") == origin) & (F.col("dep_day") == F.lit(_day(day))))
-        .select("id", "inbound", "s_dep", "s_arv", F.lit(1).alias("level")))
-    reach_window = _interval_hours(max_layover_h)
-
-    def bounds(frontier: DataFrame):
-        return frontier.agg(F.min("s_arv"), F.max("s_arv")).first()
+    A breadth-first search over landings (airport and time): each is reached at the
+    first level any itinerary reaches it, and only new ones are followed further.
 
-    reached, frontier, level = first, first, 1
-    lo, hi = bounds(first)
-    while lo is not None:
+    A landing is followed only while it may still lead to an airport not reached yet, or
+    to one sooner than before.  That ends with the latest of the earliest arrivals; for an airport not
+    reached yet, with the last flight there.  Only flights keyed to land before they
+    leave lead back in time, so the end is moved past those that cross it.  A level reads
+    only the flights that leave in the window of the landings it follows."""
+    flights = _departures_by_day(t)
+    last, backwards = _last_landings(flights, origin), _backwards(flights)
+    found = flights.filter((F.col("outbound") == origin) & (F.col("dep_day") == F.lit(_day(day))))
+    reached, best, level = None, {}, 0
+    while True:
         level += 1
-        window = ((F.col("s_dep") >= ntz_literal(lo))
-                  & (F.col("s_dep") <= ntz_literal(hi) + reach_window))
-        states = frontier.select(F.col("inbound").alias("at"), F.col("s_arv").alias("t")).distinct()
-        frontier = checkpointed(
-            _connect(states, flights.filter(window), max_layover_h)
-            .select("id", "inbound", "s_dep", "s_arv").distinct()
-            .join(reached.filter(window).select("id"), "id", "left_anti")
-            .withColumn("level", F.lit(level)))
-        reached = reached.unionByName(frontier)
+        new = found.select(F.col("inbound").alias("at"), F.col("s_arv").alias("t")).distinct()
+        if reached is not None:
+            new = new.join(reached, ["at", "t"], "left_anti")
+        new = checkpointed(new.withColumn("level", F.lit(level)))
+        reached = new if reached is None else reached.unionByName(new)
         if level % CHECKPOINT_EVERY == 0:
             reached = checkpointed(reached)
-        lo, hi = bounds(frontier)
-    return (reached.groupBy(F.col("inbound").alias("airport"))
-            .agg(F.min("s_arv").alias("earliest_arrival"),
+        landed = (new.where("t is not null").groupBy("at")
+                  .agg(F.min("t").alias("lo"), F.max("t").alias("hi")).collect())  # one row an airport
+        for r in landed:
+            best[r["at"]] = min(best.get(r["at"], r.lo), r.lo)
+        end = max((best.get(airport, landing) for airport, landing in last.items()), default=None)
+        for landing, left in backwards:
+            if end is not None and landing <= end:
+                end = max(end, left)
+        lo = min((r.lo for r in landed), default=None)
+        if lo is None or end is None or lo > end:
+            break
+        hi = min(end, max(r.hi for r in landed))
+        going = new.where(F.col("t") <= ntz_literal(end))
+        window = ((F.col("s_dep") >= ntz_literal(lo))
+                  & (F.col("s_dep") <= ntz_literal(hi) + _interval_hours(max_layover_h)))
+        found = _board(going.select("at", "t", F.lit(1).cast("long").alias("n")), flights.filter(window), max_layover_h)
+    return (reached.groupBy(F.col("at").alias("airport"))
+            .agg(F.min("t").alias("earliest_arrival"),
                  F.min("level").cast("int").alias("min_flights")))
 
 

@@ -98,3 +98,19 @@ def test_earliest_arrivals_match_search(spark, seed):
     rows = _schedule(seed)
     got = sorted(tuple(r) for r in hops.earliest_arrivals_from_hub(_tables(spark, rows)).collect())
     assert got == _hub_brute(rows)
+
+
+def test_hub_search_ends_with_its_answer(spark, monkeypatch):
+    """Flights that go on for a month after every airport has been reached are not followed."""
+    rows = _schedule(4)
+    start = dt.datetime(2021, 5, 3)
+    for n in range(60):
+        a, b = ("YYZ", "YUL") if n % 2 else ("YUL", "YYZ")
+        dep = start + dt.timedelta(hours=12 * n)
+        rows.append((2000 + n, "NA", None, a, b, dep, dep + dt.timedelta(hours=1)))
+    saves = []
+    save = hops.checkpointed
+    monkeypatch.setattr(hops, "checkpointed", lambda df: saves.append(1) or save(df))
+    got = sorted(tuple(r) for r in hops.earliest_arrivals_from_hub(_tables(spark, rows)).collect())
+    assert got == _hub_brute(rows)
+    assert len(saves) < 20
