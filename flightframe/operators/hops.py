@@ -105,9 +105,9 @@ def hop_path_counts(t: Tables, origin: str = DEFAULT_ORIGIN, day=DEFAULT_DAY, n:
               .agg(F.count(F.lit(1)).cast(ptype).alias("paths")))
     levels = [states.withColumn("num_flights", F.lit(1))]
     for i in range(2, max(n, 1) + 1):
-        states = (_connect(states, flights, max_layover_h)
+        states = (_board(states.withColumnRenamed("paths", "n"), flights, max_layover_h)
                   .groupBy(F.col("inbound").alias("at"), F.col("s_arv").alias("t"))
-                  .agg(F.sum("paths").cast(ptype).alias("paths")))
+                  .agg(F.sum("n").cast(ptype).alias("paths")))
         # Saved every level: the next level and the final union both read it.
         states = checkpointed(states)
         levels.append(states.withColumn("num_flights", F.lit(i)))
