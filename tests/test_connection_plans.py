@@ -22,3 +22,7 @@ def _pairs_flights(df) -> bool:
 
 def test_path_counts_pair_no_flights(tables):
     assert not _pairs_flights(hops.hop_path_counts(tables, n=3))
+
+
+def test_two_stop_routes_pair_no_flights(tables):
+    assert not _pairs_flights(routes.two_stop_routes(tables))
