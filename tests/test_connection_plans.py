@@ -26,3 +26,7 @@ def test_path_counts_pair_no_flights(tables):
 
 def test_two_stop_routes_pair_no_flights(tables):
     assert not _pairs_flights(routes.two_stop_routes(tables))
+
+
+def test_corrected_city_pairs_pair_no_flights(tables):
+    assert not _pairs_flights(routes.city_pair_connections_corrected(tables))
