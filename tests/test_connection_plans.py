@@ -32,5 +32,9 @@ def test_corrected_city_pairs_pair_no_flights(tables):
     assert not _pairs_flights(routes.city_pair_connections_corrected(tables))
 
 
+def test_city_pairs_pair_no_flights(tables):
+    assert not _pairs_flights(routes.city_pair_connections(tables))
+
+
 def test_one_stop_routes_pair_no_flights(tables):
     assert not _pairs_flights(routes.one_stop_routes(tables))
