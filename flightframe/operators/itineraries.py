@@ -90,6 +90,16 @@ def _until_settled(state: DataFrame, advance) -> DataFrame:
         before, state = now, advance(state)
 
 
+def _unbeaten(legs: DataFrame) -> DataFrame:
+    """The legs of each route that no other beats by leaving later and landing no later.  Where any wait is
+    allowed, they lead everywhere as soon as all legs do.  Each departure time keeps its first
+    landing before times are sorted, so a busy route has no more rows than the day has minutes."""
+    route = ["outbound", "inbound", "is_source", "ends"]
+    later = Window.partitionBy(*route).orderBy(F.desc("s_dep")).rowsBetween(Window.unboundedPreceding, -1)
+    return (legs.groupBy(*route, "s_dep").agg(F.min("s_arv").alias("s_arv"))
+            .withColumn("sooner", F.min("s_arv").over(later)).where("sooner is null or s_arv < sooner").drop("sooner"))
+
+
 def airport_closure_impact(t: Tables, day=DEFAULT_DAY, min_layover_min: int = 30) -> DataFrame:
     """For every row of ``airport``, how many pairs of airports lose their last itinerary within
     ``day`` if it closes: ``own_pairs`` begin or end there, ``cut_pairs`` lie between others.
@@ -100,8 +110,8 @@ def airport_closure_impact(t: Tables, day=DEFAULT_DAY, min_layover_min: int = 30
     gap = minutes(min_layover_min)
     # The last flight must land on the day, others need not: ``ends`` marks the arrivals that may be last.
     ends = F.when(F.col("is_target"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    legs = checkpointed(flights_within_day(t, day, gap).select(
-        "outbound", "inbound", "s_dep", "s_arv", "is_source", F.explode(ends).alias("ends")))
+    legs = checkpointed(_unbeaten(flights_within_day(t, day, gap).select(
+        "outbound", "inbound", "s_dep", "s_arv", "is_source", F.explode(ends).alias("ends"))))
     place = ["origin", "at", "ends"]
 
     def onward(state: DataFrame, *kept: str) -> DataFrame:

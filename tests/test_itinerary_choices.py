@@ -63,3 +63,13 @@ def test_closures_equal_removing_each_airport(spark, seed, size):
     t = _tables(spark, flight=flights, airport=[(a, a, "Canada") for a, _, _ in want])
     assert sum(cut for *_, cut in want) > 0
     assert sorted(map(tuple, itineraries.airport_closure_impact(t).collect())) == sorted(want)
+
+
+def test_unbeaten_legs_leave_later_or_land_sooner(spark):
+    from flightframe.operators.itineraries import _unbeaten
+    legs = spark.sql("""
+        select 'A' outbound, 'B' inbound, true is_source, ends, timestamp_ntz'2021-04-30 00:00:00' + make_dt_interval(0, dep) s_dep,
+               timestamp_ntz'2021-04-30 00:00:00' + make_dt_interval(0, arv) s_arv
+        from values (false, 6, 9), (false, 7, 9), (false, 7, 10), (false, 8, 12), (true, 6, 9) as legs(ends, dep, arv)""")
+    kept = sorted((r.ends, r.s_dep.hour, r.s_arv.hour) for r in _unbeaten(legs).collect())
+    assert kept == [(False, 7, 9), (False, 8, 12), (True, 6, 9)]
