@@ -4,13 +4,14 @@ Two sets that are similar enough share a known number of shingles (T).  The step
 
 1. Documents with equal sets become one class, so copies are never compared.
 2. Shingles are put in one order, the rarest first, by a counting sketch of fixed size.
-   Similar sets then share at least ``COMMON`` shingles among their first few, the prefix.
+   Similar sets then share a shingle among their first few, the prefix.
    Only prefixes are indexed, and common passages do not appear in them.
 3. Every inverted list names ``HEADS`` of its classes.  Each class is compared with the head that it
    meets most often, and if they are not similar, with the next ones.  That joins large groups
    of near copies without looking at all their pairs.
-4. Then classes of different components that share enough of their prefixes, and whose sizes are
-   near enough, are compared.
+4. Then classes of different components that meet in a list, and whose sizes are near enough, are
+   compared.  Copies of a text share many shingles, whose lists are alike: lists with the same classes
+   count as one, so a pair is not found again for each shingle.
 5. A comparison looks up the shingles of one class among those of the other by binary search,
    those on short lists first; long lists are probed only for classes that can still reach T.
 
@@ -26,7 +27,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightframe.llm.components import components
@@ -35,8 +36,9 @@ from flightframe.llm.text import gram_hashes, map_texts, mix, pieces, record, wo
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-COMMON = 1
 HEADS = 2
+# Into how many bands the sizes are dealt that may link with one size and are larger.
+SIZE_BANDS = 8
 COUNTERS = 1 << 22
 # Rows that are sent to a Python worker together: texts, and pairs of whole sets.
 TEXTS_AT_ONCE = 1000
@@ -81,10 +83,10 @@ def _classes(rows: DataFrame, k: int) -> tuple[DataFrame, np.ndarray]:
                 yield record(id=piece["id"], set_a=a, set_b=b, n=np.array([*map(len, sets)], np.int32),
                              block=pa.nulls(n, pa.int32()), counts=pa.nulls(n, pa.binary()))
         if counts.any():
-            none = pa.nulls(_BLOCKS, pa.int64())
-            yield record(id=none, set_a=none, set_b=none, n=pa.nulls(_BLOCKS, pa.int32()),
-                         block=np.arange(_BLOCKS, dtype=np.int32),
-                         counts=[zlib.compress(c.tobytes(), 1) for c in np.split(counts, _BLOCKS)])
+            none = pa.nulls(1, pa.int64())
+            for block, c in enumerate(np.split(counts, _BLOCKS)):  # one by one, so no copy of all exists
+                yield record(id=none, set_a=none, set_b=none, n=pa.nulls(1, pa.int32()),
+                             block=np.array([block], np.int32), counts=[zlib.compress(c, 1)])
 
     done = saved(rows.mapInArrow(run, _CLASSES))
     usual = max(1, done.agg(F.sum("n")).first()[0] or 0) / COUNTERS
@@ -106,7 +108,7 @@ def _classes(rows: DataFrame, k: int) -> tuple[DataFrame, np.ndarray]:
 
 def _prefixes(rows: DataFrame, k: int, percent: int, rank: np.ndarray) -> DataFrame:
     """The first shingles of every distinct set: at most ``n`` less the share it must have in
-    common with a similar set, and ``COMMON`` more."""
+    common with a similar set, and one more."""
     held = rows.sparkSession.sparkContext.broadcast(rank)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -117,7 +119,7 @@ def _prefixes(rows: DataFrame, k: int, percent: int, rank: np.ndarray) -> DataFr
         first = [np.zeros(0, np.uint64)]
         for s in found.values():
             order = held.value[_counter(s)].astype(np.uint64) << np.uint64(58) | s >> np.uint64(6)
-            size = min(len(s), len(s) - -(-percent * len(s) // 100) + COMMON)
+            size = min(len(s), len(s) - -(-percent * len(s) // 100) + 1)
             first.append(s[np.argsort(order, kind="stable")[:size]])
         keys = np.fromiter([0, *found], np.uint64, len(first)).view(np.int64)
         return record(shingle=np.concatenate(first).view(np.int64),
@@ -195,6 +197,39 @@ def _similar(pairs: DataFrame, rows: DataFrame, k: int, percent: int) -> DataFra
     return found
 
 
+def _different_lists(index: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The lists of ``index`` that name several components, as the smaller sets of possible pairs (with their
+    component ``one``) and the larger ones (``other``).
+
+    A shingle in its place leaves room for links with sets of certain sizes only.  So each set stands
+    under its own band of sizes and every band that its place leaves room for.  Of lists with the same
+    sets, only that of the first shingle stays, as it leaves the most room.
+    """
+    width = math.log(100 / percent) / SIZE_BANDS + 1e-3
+
+    def bands(low: str, high: str) -> Column:
+        return F.explode(F.sequence(*(F.floor(F.log(F.expr(size)) / width) for size in (low, high))))
+
+    placed = index.withColumn("room", F.expr(f"(n - place) * {100 + percent} div {percent} - n"))
+    own = F.floor(F.log("n") / width)
+    smaller = (placed.where("room >= n").withColumnRenamed("component", "one").withColumn("band_a", own)
+               .withColumn("band_b", bands("n", f"least(room, 100 * n div {percent})")))
+    larger = (placed.withColumnRenamed("component", "other").withColumn("band_b", own)
+              .withColumn("band_a", bands(f"({percent} * n + 99) div 100", "least(room, n)")))
+    list_ = ["shingle", "band_a", "band_b"]
+
+    def content(sets: DataFrame, name: str, component: str) -> DataFrame:
+        return sets.groupBy(*list_).agg(
+            F.sum(F.col("set_a").cast("decimal(38)")).alias(f"all_{name}"), F.min(component).alias(f"low_{name}"),
+            F.max(component).alias(f"high_{name}"), F.min(F.struct("set_a", "place")).alias(f"first_{name}"))
+
+    lists = saved(content(smaller, "a", "one").join(content(larger, "b", "other"), list_)
+                  .where("least(low_a, low_b) < greatest(high_a, high_b)")
+                  .groupBy("band_a", "band_b", "all_a", "all_b")
+                  .agg(F.min_by("shingle", "first_a.place").alias("shingle")).select(*list_))
+    return tuple(saved(sets.join(lists, list_, "left_semi")) for sets in (smaller, larger))
+
+
 def _linked(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """:func:`near_duplicates` of rows with ``id`` and ``text``.  Everything that needs Python is
     computed here; the result only joins saved tables."""
@@ -204,15 +239,11 @@ def _linked(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     shared = (prefixes.groupBy("shingle").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high"))
               .where("low < high").select("shingle"))
     index = saved(prefixes.join(shared, "shingle", "left_semi").distinct()
-                         .join(classes.select("set_a", "node", "n"), "set_a").select("shingle", "node", "n", "place"))
-    # The first COMMON of T common shingles have all others behind them in both sets.
+                         .join(classes.select("set_a", "node", "n"), "set_a").select("shingle", "set_a", "node", "n", "place"))
+    # The first of T common shingles has all others behind it in both sets.
     needed = _needed("n_a", "n_b", percent)
     early = (f"(n_a, a) < (n_b, b) and 100 * n_a >= {percent} * n_b"
-             f" and place_a < n_a - {needed} + {COMMON} and place_b < n_b - {needed} + {COMMON}")
-
-    def counted(pairs: DataFrame) -> DataFrame:
-        return (pairs.where(early).groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("common"))
-                .where(f"common >= least({COMMON}, {needed})"))
+             f" and place_a <= n_a - {needed} and place_b <= n_b - {needed}")
 
     def side(df: DataFrame, name: str, *more: str) -> DataFrame:
         return df.select(*more, F.col("node").alias(name), F.col("n").alias(f"n_{name}"),
@@ -236,19 +267,15 @@ def _linked(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
                  .join(stars, ["a", "b"], "left_anti"))
     links = links.unionByName(_similar(more, rows, shingle_words, percent))
 
-    # Sets whose sizes allow a link lie in the same band of sizes or in neighbouring ones.
-    width = math.log(100 / percent) * (1 + 1e-9) + 1e-9
     placed = saved(index.join(components(links).withColumnRenamed("id", "node"), "node", "left").select(
-        index["*"], F.coalesce("component", "node").alias("component"), F.floor(F.log("n") / width).alias("band")))
-    larger = placed.withColumnRenamed("component", "other")
-    smaller = (placed.where(f"place < n - {_needed('n', 'n', percent)} + {COMMON}").withColumnRenamed("component", "one")
-               .withColumn("band", F.explode(F.array("band", F.col("band") + 1))))
-    list_ = ["shingle", "band"]
+        index["*"], F.coalesce("component", "node").alias("component")))
+    list_ = ["shingle", "band_a", "band_b"]
+    smaller, larger = _different_lists(placed, percent)
     meet = (smaller.select(*list_, "one").distinct().join(larger.select(*list_, "other").distinct(), list_)
             .where("one <> other"))
-    across = saved(counted(meet.join(side(smaller, "a", *list_, "one"), [*list_, "one"])
-                           .join(side(larger, "b", *list_, "other"), [*list_, "other"]))
-                   .select("a", "b").join(stars.unionByName(more), ["a", "b"], "left_anti"))
+    across = saved(meet.join(side(smaller, "a", *list_, "one"), [*list_, "one"])
+                   .join(side(larger, "b", *list_, "other"), [*list_, "other"]).where(early)
+                   .select("a", "b").distinct().join(stars.unionByName(more), ["a", "b"], "left_anti"))
     links = links.unionByName(_similar(across, rows, shingle_words, percent))
     same_id = (sets.where("n > 0").join(classes, ["set_a", "set_b", "n"])
                .where("id <> node").select(F.col("id").alias("a"), F.col("node").alias("b")))

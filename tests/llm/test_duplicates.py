@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from flightframe.llm.components import components
-from flightframe.llm.ngram_join import near_duplicates, occurrence_search
+from flightframe.llm.ngram_join import _different_lists, near_duplicates, occurrence_search
 from flightframe.llm.substring_dedup import remove_repeated_passages
 from tests.llm.conftest import ODD_TEXTS
 
@@ -127,6 +127,13 @@ def test_near_copies_of_odd_texts(odd_docs, make_docs):
     assert near_duplicates(make_docs([])).count() == 0
 
 
+def test_near_copies_meet_once_and_not_for_each_shingle(spark):
+    index = spark.createDataFrame([(shingle, node, node, 200, shingle, node) for shingle in range(15) for node in range(30)],
+                                  "shingle long, set_a long, node long, n int, place int, component long")
+    for sets in _different_lists(index, 85):
+        assert sorted((r["node"], r["place"]) for r in sets.where("band_a = band_b").collect()) == [(n, 0) for n in range(30)]
+
+
 def test_occurrence_search_counts_long_and_short_lists():
     rng = np.random.default_rng(5)
     query = np.unique(rng.integers(0, 400, 150)).astype(np.uint64)
