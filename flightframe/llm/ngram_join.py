@@ -38,7 +38,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 HEADS = 2
 # Into how many bands the sizes are dealt that may link with one size and are larger.
-SIZE_BANDS = 8
+SIZE_BANDS = 4
 COUNTERS = 1 << 22
 # Rows that are sent to a Python worker together: texts, and pairs of whole sets.
 TEXTS_AT_ONCE = 1000
@@ -210,6 +210,9 @@ def _different_lists(index: DataFrame, percent: int) -> tuple[DataFrame, DataFra
     def bands(low: str, high: str) -> Column:
         return F.explode(F.sequence(*(F.floor(F.log(F.expr(size)) / width) for size in (low, high))))
 
+    several = (index.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("shingle"))
+    index = saved(index.join(several, "shingle", "left_semi"))
     placed = index.withColumn("room", F.expr(f"(n - place) * {100 + percent} div {percent} - n"))
     own = F.floor(F.log("n") / width)
     smaller = (placed.where("room >= n").withColumnRenamed("component", "one").withColumn("band_a", own)
