@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from flightframe.functions.columns import is_seat_class
 from flightframe.sources.tables import Tables
 
+# About how many bookings a task compares when it looks for seats held twice.
+SEATS_PER_TASK = 250_000
+
 # (table, check) pairs the validation report always lists, in report order.
 CHECKS = (
     ("passenger", "duplicate_id"),
@@ -95,7 +98,12 @@ def validate_air_travel_tables(t: Tables) -> DataFrame:
 
 
 def duplicate_seat_check(t: Tables) -> DataFrame:
-    """Seats (flight, row, letter) held by more than one booking."""
+    """Seats (flight, row, letter) held by more than one booking.
+
+    Nearly every booking has a seat of its own, so a task holds a group for each of its rows.
+    The number of tasks therefore follows the number of bookings."""
+    seat = ["flight_id", "row", "letter"]
+    tasks = -(-t.booking.count() // SEATS_PER_TASK) or 1
     return (t.booking.filter(F.col("row").isNotNull() & F.col("letter").isNotNull())
-            .groupBy("flight_id", "row", "letter").agg(F.count(F.lit(1)).alias("bookings"))
+            .select(*seat).repartition(tasks, *seat).groupBy(*seat).agg(F.count(F.lit(1)).alias("bookings"))
             .filter(F.col("bookings") > 1))
