@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightframe.functions.columns import minutes
-from flightframe.operators.hops import repeat_rows, waiting
+from flightframe.operators.hops import repeat_rows
 from flightframe.session import checkpointed
 from flightframe.sources.tables import Tables
 
@@ -93,6 +93,7 @@ def direct_routes(t: Tables, day=DEFAULT_DAY, countries=DEFAULT_COUNTRIES) -> Da
 
 
 _ORIGIN = ["from_country", "origin"]
+_ABROAD = "from_country <> d_country"
 
 
 def _seconds(gap: int):
@@ -115,17 +116,25 @@ def _last_flights(t: Tables, day, countries) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("flights")))
 
 
-def _board(states: DataFrame, flights: DataFrame, gap: int) -> DataFrame:
+def _board(states: DataFrame, flights: DataFrame, gap: int, wanted: str = "true") -> DataFrame:
     """``flights`` (``at``, ``dep``, ``flights``, ...) once for every origin with states that landed there
     at least ``gap`` before, with the number ``n`` of routes that this makes, and ``n_exact``,
-    those with a layover of exactly ``gap``."""
+    those with a layover of exactly ``gap``.  Only what is ``wanted`` of an origin and a flight is made.
+
+    Flights are dealt out evenly before they are repeated for the origins, of which an airport has
+    at most one a city: by airport, a hub's would all be repeated in one task."""
     place = [*_ORIGIN, "at"]
     landed = states.select(*place, (F.col("t") + _seconds(gap)).alias("time"), "n")
-    leaving = flights.select("at", F.col("dep").alias("time")).distinct()
-    ready = waiting(landed, states.select(*place).distinct().join(leaving, "at").select(*place, "time"), place)
-    return (ready.withColumnRenamed("time", "dep").join(flights, ["at", "dep"])
-            .withColumn("n", F.col("n") * F.col("flights"))
-            .withColumn("n_exact", F.coalesce("n_now", F.lit(0)) * F.col("flights")).drop("n_now", "flights"))
+    since = landed.groupBy(*place).agg(F.min("time").alias("since"))
+    tasks = int(states.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leaving = (flights.repartition(tasks).join(F.broadcast(since), "at")
+               .where(f"dep >= since AND {wanted}").withColumn("time", F.col("dep")).drop("since"))
+    now = Window.partitionBy(*place).orderBy("time").rangeBetween(Window.currentRow, Window.currentRow)
+    so_far = now.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (landed.unionByName(leaving, allowMissingColumns=True)
+            .withColumns({"n": F.sum("n").over(so_far), "n_exact": F.coalesce(F.sum("n").over(now), F.lit(0))})
+            .where("flights IS NOT NULL")
+            .withColumns({c: F.col(c) * F.col("flights") for c in ("n", "n_exact")}).drop("time", "flights"))
 
 
 def _reported(countries, exact_layover_from_first: bool):
@@ -136,9 +145,9 @@ def _reported(countries, exact_layover_from_first: bool):
 
 
 def _listed(routes: DataFrame) -> DataFrame:
-    """One row per route between the two countries, from rows that count ``n`` of them."""
+    """One row per route, from rows that count ``n`` of them."""
     row = _route_row(F.col("from_country"), F.col("origin"), F.col("d_city"), F.col("arv"))
-    counted = (routes.where((F.col("from_country") != F.col("d_country")) & (F.col("n") > 0))
+    counted = (routes.where(F.col("n") > 0)
                .groupBy(*row).agg(F.sum("n").alias("n")))
     return repeat_rows(counted, "n")
 
@@ -151,7 +160,8 @@ def one_stop_routes(t: Tables, day=DEFAULT_DAY, countries=DEFAULT_COUNTRIES,
     With ``exact_layover_from_first`` (the original rule) routes from the first
     country need a layover of exactly ``min_layover_min``; all others need at least
     that much."""
-    routes = _board(_first_states(t, day, countries), _last_flights(t, day, countries), minutes(min_layover_min))
+    routes = _board(_first_states(t, day, countries), _last_flights(t, day, countries),
+                    minutes(min_layover_min), _ABROAD)
     return _listed(routes.withColumn("n", _reported(countries, exact_layover_from_first)))
 
 
@@ -175,7 +185,7 @@ def two_stop_routes(t: Tables, day=DEFAULT_DAY, countries=DEFAULT_COUNTRIES,
     """One row per three-flight route between the two countries."""
     gap = minutes(min_layover_min)
     first, last = _first_states(t, day, countries), _last_flights(t, day, countries)
-    return _listed(_board(_second_states(t, day, first, last, gap), last, gap))
+    return _listed(_board(_second_states(t, day, first, last, gap), last, gap, _ABROAD))
 
 
 def _route_counts(t: Tables, day, countries, min_layover_min: int,
@@ -202,7 +212,7 @@ def _route_counts(t: Tables, day, countries, min_layover_min: int,
                       .withColumn("n_report", _reported(countries, exact_layover_from_first)))
     one = finish(s2, "n_report", "one_con")
     # The last flight must land at the other country on the day.
-    two = (_board(s2, last, gap).filter(F.col("from_country") != F.col("d_country"))
+    two = (_board(s2, last, gap, _ABROAD)
            .groupBy("from_country", "origin", F.col("d_city").alias("dest"))
            .agg(F.sum("n").alias("two_con"), F.min("arv").alias("two_con_earliest")))
 

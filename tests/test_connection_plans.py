@@ -2,6 +2,8 @@
 square of the flights at an airport.  Waiting times between two flights are only
 computed where pairs are compared, so they show in a plan."""
 
+import re
+
 import pytest
 
 from flightframe.operators import hops, routes
@@ -38,3 +40,14 @@ def test_city_pairs_pair_no_flights(tables):
 
 def test_one_stop_routes_pair_no_flights(tables):
     assert not _pairs_flights(routes.one_stop_routes(tables))
+
+
+def _repeats_flights_by_airport(df) -> bool:
+    """Whether flights meet the origins in a join by airport alone, which puts all of a hub's into one task."""
+    joins = re.findall(r"Join Inner.*at#\d+ = at#\d+.*", df._jdf.queryExecution().optimizedPlan().toString())
+    assert joins
+    return any("dep#" not in join and "strategy=broadcast" not in join for join in joins)
+
+
+def test_corrected_city_pairs_spread_a_hubs_flights(tables):
+    assert not _repeats_flights_by_airport(routes.city_pair_connections_corrected(tables))
