@@ -51,3 +51,7 @@ def _repeats_flights_by_airport(df) -> bool:
 
 def test_corrected_city_pairs_spread_a_hubs_flights(tables):
     assert not _repeats_flights_by_airport(routes.city_pair_connections_corrected(tables))
+
+
+def test_city_pairs_spread_a_hubs_flights(tables):
+    assert not _repeats_flights_by_airport(routes.city_pair_connections(tables))
