@@ -55,3 +55,7 @@ def test_corrected_city_pairs_spread_a_hubs_flights(tables):
 
 def test_city_pairs_spread_a_hubs_flights(tables):
     assert not _repeats_flights_by_airport(routes.city_pair_connections(tables))
+
+
+def test_one_stop_routes_spread_a_hubs_flights(tables):
+    assert not _repeats_flights_by_airport(routes.one_stop_routes(tables))
