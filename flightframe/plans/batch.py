@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightframe.operators import hops, passengers, refunds, routes, seating, upgrades, utilization
+from flightframe.session import checkpointed
 from flightframe.sources.schemas import BOOKING_SCHEMA, REPORT_SCHEMAS
 from flightframe.sources.store import exists, publish, publish_built, read_published
 from flightframe.sources.tables import Tables
@@ -90,6 +91,13 @@ def upgrade_batch_run(t: Tables, root: str, version: str) -> DataFrame:
     return upgrades.upgrade_outcomes(decisions)
 
 
+def _upgrade(t: Tables, leaving: DataFrame) -> DataFrame:
+    """The upgrade decisions for one day's flights.  Their bookings are picked out and saved first, as the
+    decisions read them several times: all bookings are scanned once and not shuffled."""
+    theirs = checkpointed(t.booking.join(F.broadcast(leaving), "flight_id", "left_semi"))
+    return upgrades.upgrade_overbooked(t.with_tables(booking=theirs), leaving)
+
+
 def daily_booking_cycle(t: Tables, root: str, version: str) -> DataFrame:
     """Work through the requests day by day, from the first to the last day on which any were received.
     Each day decides its requests against the bookings of the evening before and adds the
@@ -111,7 +119,7 @@ def daily_booking_cycle(t: Tables, root: str, version: str) -> DataFrame:
         decided = read_published(spark, root, "daily_booking_decisions", this)
         booked = t.with_tables(booking=seating.apply_bookings(t, decided))
         leaving = known.where(F.to_date("s_dep") == F.lit(day + dt.timedelta(1))).select(F.col("id").alias("flight_id"))
-        publish_built(spark, lambda: upgrades.upgrade_overbooked(booked, leaving), root, "daily_upgrade_decisions", this)
+        publish_built(spark, lambda: _upgrade(booked, leaving), root, "daily_upgrade_decisions", this)
         upgraded = read_published(spark, root, "daily_upgrade_decisions", this)
         publish_built(spark, lambda: typed(upgrades.apply_upgrades(booked, upgraded), BOOKING_SCHEMA),
                       root, "daily_booking", this)

@@ -85,6 +85,19 @@ def test_daily_cycle_goes_on_after_a_stop(spark, data_dir):
     assert evening[0] == evening[1]
 
 
+def test_daily_cycle_upgrades_from_the_bookings_of_the_next_days_flights_only(spark, data_dir, monkeypatch):
+    t, decide, others = load_tables(spark, f"{data_dir}/sf0.001"), upgrades.upgrade_overbooked, []
+
+    def watched(tables, flights):
+        others.append(tables.booking.join(flights, "flight_id", "left_anti").count())
+        return decide(tables, flights)
+
+    monkeypatch.setattr(upgrades, "upgrade_overbooked", watched)
+    one = t.with_tables(booking_requests=t.booking_requests.limit(1))
+    batch.daily_booking_cycle(one, tempfile.mkdtemp(prefix="daily-"), "r")
+    assert others == [0]
+
+
 def test_daily_cycle_without_requests(spark, data_dir):
     t = load_tables(spark, f"{data_dir}/sf0.001")
     none = t.with_tables(booking_requests=t.booking_requests.limit(0))
