@@ -65,6 +65,10 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (mix(shingles + np.uint64(1)) % np.uint64(COUNTERS)).astype(np.int64)
 
 
+# A list of sets with a common shingle, and what tells its sets apart when components meet there.
+_LIST = ["shingle", "band_a", "band_b"]
+_OF_A, _OF_B = [*_LIST, "one", "n_a", "place_a"], [*_LIST, "other", "n_b", "place_b"]
+
 _CLASSES = "id long, set_a long, set_b long, n int, block int, counts binary"
 
 
@@ -157,6 +161,14 @@ def _needed(n: str, m: str, percent: int) -> str:
     return f"(({percent} * ({n} + {m}) + {99 + percent}) div {100 + percent})"
 
 
+def _room(percent: int) -> str:
+    """SQL for whether sets with a common shingle can be similar.  The first of T common
+    shingles has all others behind it in both sets."""
+    needed = _needed("n_a", "n_b", percent)
+    return (f"n_a <= n_b and 100 * n_a >= {percent} * n_b"
+            f" and place_a <= n_a - {needed} and place_b <= n_b - {needed}")
+
+
 @contextmanager
 def _batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
     """Rows that carry whole sets go to Python in small batches."""
@@ -219,18 +231,25 @@ def _different_lists(index: DataFrame, percent: int) -> tuple[DataFrame, DataFra
                .withColumn("band_b", bands("n", f"least(room, 100 * n div {percent})")))
     larger = (placed.withColumnRenamed("component", "other").withColumn("band_b", own)
               .withColumn("band_a", bands(f"({percent} * n + 99) div 100", "least(room, n)")))
-    list_ = ["shingle", "band_a", "band_b"]
 
     def content(sets: DataFrame, name: str, component: str) -> DataFrame:
-        return sets.groupBy(*list_).agg(
+        return sets.groupBy(*_LIST).agg(
             F.sum(F.col("set_a").cast("decimal(38)")).alias(f"all_{name}"), F.min(component).alias(f"low_{name}"),
             F.max(component).alias(f"high_{name}"), F.min(F.struct("set_a", "place")).alias(f"first_{name}"))
 
-    lists = saved(content(smaller, "a", "one").join(content(larger, "b", "other"), list_)
+    lists = saved(content(smaller, "a", "one").join(content(larger, "b", "other"), _LIST)
                   .where("least(low_a, low_b) < greatest(high_a, high_b)")
                   .groupBy("band_a", "band_b", "all_a", "all_b")
-                  .agg(F.min_by("shingle", "first_a.place").alias("shingle")).select(*list_))
-    return tuple(saved(sets.join(lists, list_, "left_semi")) for sets in (smaller, larger))
+                  .agg(F.min_by("shingle", "first_a.place").alias("shingle")).select(*_LIST))
+    return tuple(saved(sets.join(lists, _LIST, "left_semi")) for sets in (smaller, larger))
+
+
+def _meeting(smaller: DataFrame, larger: DataFrame, percent: int) -> DataFrame:
+    """Sizes and places of different components in a list that leave room for a link.
+
+    Near copies have few different ones, so a large component counts here by those and not by its sets."""
+    return (smaller.select(*_OF_A).distinct().join(larger.select(*_OF_B).distinct(), _LIST)
+            .where(f"one <> other and {_room(percent)}"))
 
 
 def _linked(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -243,10 +262,7 @@ def _linked(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
               .where("low < high").select("shingle"))
     index = saved(prefixes.join(shared, "shingle", "left_semi").distinct()
                          .join(classes.select("set_a", "node", "n"), "set_a").select("shingle", "set_a", "node", "n", "place"))
-    # The first of T common shingles has all others behind it in both sets.
-    needed = _needed("n_a", "n_b", percent)
-    early = (f"(n_a, a) < (n_b, b) and 100 * n_a >= {percent} * n_b"
-             f" and place_a <= n_a - {needed} and place_b <= n_b - {needed}")
+    early = f"(n_a, a) < (n_b, b) and {_room(percent)}"
 
     def side(df: DataFrame, name: str, *more: str) -> DataFrame:
         return df.select(*more, F.col("node").alias(name), F.col("n").alias(f"n_{name}"),
@@ -272,12 +288,9 @@ def _linked(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 
     placed = saved(index.join(components(links).withColumnRenamed("id", "node"), "node", "left").select(
         index["*"], F.coalesce("component", "node").alias("component")))
-    list_ = ["shingle", "band_a", "band_b"]
     smaller, larger = _different_lists(placed, percent)
-    meet = (smaller.select(*list_, "one").distinct().join(larger.select(*list_, "other").distinct(), list_)
-            .where("one <> other"))
-    across = saved(meet.join(side(smaller, "a", *list_, "one"), [*list_, "one"])
-                   .join(side(larger, "b", *list_, "other"), [*list_, "other"]).where(early)
+    smaller, larger = side(smaller, "a", *_LIST, "one"), side(larger, "b", *_LIST, "other")
+    across = saved(_meeting(smaller, larger, percent).join(smaller, _OF_A).join(larger, _OF_B).where(early)
                    .select("a", "b").distinct().join(stars.unionByName(more), ["a", "b"], "left_anti"))
     links = links.unionByName(_similar(across, rows, shingle_words, percent))
     same_id = (sets.where("n > 0").join(classes, ["set_a", "set_b", "n"])

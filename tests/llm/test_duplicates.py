@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from flightframe.llm.components import components
-from flightframe.llm.ngram_join import _different_lists, near_duplicates, occurrence_search
+from flightframe.llm.ngram_join import _different_lists, _meeting, near_duplicates, occurrence_search
 from flightframe.llm.substring_dedup import remove_repeated_passages
 from tests.llm.conftest import ODD_TEXTS
 
@@ -153,3 +153,13 @@ def test_components_of_chains_and_stars(spark):
     for i, c in found.items():
         groups[c].add(i)
     assert groups == {10: set(range(11, 41)), 3: set(range(100, 130))}
+
+
+def test_large_groups_meet_by_sizes_and_places(spark):
+    """A group of 100 near copies of one size meets two texts with room for a link once each."""
+    place = "shingle long, band_a long, band_b long, "
+    smaller = spark.createDataFrame([(1, 0, 0, 7, a, 100, 3) for a in range(100)], place + "one long, a long, n_a int, place_a int")
+    larger = spark.createDataFrame([(1, 0, 0, 8, 200, 100, 5), (1, 0, 0, 9, 300, 101, 5), (1, 0, 0, 9, 301, 100, 90),
+                                    (1, 0, 0, 7, 1, 100, 3)], place + "other long, b long, n_b int, place_b int")
+    found = _meeting(smaller, larger, 85).select("one", "other", "n_b", "place_b").collect()
+    assert sorted(map(tuple, found)) == [(7, 8, 100, 5), (7, 9, 101, 5)]
